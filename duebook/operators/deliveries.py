@@ -1,0 +1,18 @@
+"""Tables cut into the deliveries they arrived in."""
+
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duebook.functions.dates import new_year
+
+
+def yearly_deliveries(*tables: DataFrame) -> Iterator[tuple[int, list[DataFrame]]]:
+    """Each year in which any row was received, oldest first, with every table's rows of that year."""
+    received = F.col("received_at")
+    years = reduce(DataFrame.union, (table.select(F.year(received)) for table in tables)).distinct()
+    for year in sorted(row[0] for row in years.collect()):
+        in_year = (received >= new_year(year)) & (received < new_year(year + 1))
+        yield year, [table.where(in_year) for table in tables]

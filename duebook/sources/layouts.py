@@ -1,0 +1,101 @@
+"""The record layouts of the delivered feeds, shared by their text and Avro forms."""
+
+import json
+from dataclasses import dataclass
+from enum import Enum, auto
+
+from duebook.domain import BALANCE, CATEGORIES, DUE, PAID, SPEND, TIERS
+
+
+class Kind(Enum):
+    """What a field holds, which decides how it is checked and typed."""
+
+    ID = auto()
+    TEXT = auto()
+    COUNT = auto()
+    MONEY = auto()
+    DATE = auto()
+    MONTH = auto()
+
+
+@dataclass(frozen=True)
+class Field:
+    """One field of a feed. Text with ``symbols`` is an enum in Avro."""
+
+    name: str
+    kind: Kind
+    symbols: tuple[str, ...] = ()
+
+    @property
+    def is_integer(self) -> bool:
+        return self.kind in (Kind.COUNT, Kind.MONEY)
+
+    @property
+    def avro_type(self) -> str | dict:
+        if self.symbols:
+            return {"type": "enum", "name": self.name, "symbols": list(self.symbols)}
+        return "int" if self.is_integer else "string"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A feed's name, its Avro record name and its fields in order."""
+
+    feed: str
+    record_name: str
+    fields: tuple[Field, ...]
+
+    @property
+    def names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def header(self) -> str:
+        """The first line of each of the feed's CSV files."""
+        return ", ".join(self.names)
+
+    @property
+    def delivered_schema(self) -> str:
+        """The Spark schema of the fields as they are sent, with dates still text."""
+        return ", ".join(f"{field.name} {'int' if field.is_integer else 'string'}" for field in self.fields)
+
+    @property
+    def avro_schema(self) -> str:
+        """The Avro schema, in which no field is nullable."""
+        fields = [{"name": field.name, "type": field.avro_type} for field in self.fields]
+        return json.dumps({"type": "record", "name": self.record_name, "fields": fields})
+
+
+_CUSTOMER = (Field("customer_id", Kind.ID), Field("first_name", Kind.TEXT), Field("last_name", Kind.TEXT))
+
+CUSTOMERS = Layout("customers", "Borrower", _CUSTOMER)
+
+CALENDAR = Layout("dates", "Month", (Field("month", Kind.MONTH),))
+
+LOANS = Layout(
+    "loans",
+    "Loan",
+    (
+        *_CUSTOMER,
+        Field("loan_id", Kind.ID),
+        Field("loan_category", Kind.TEXT, CATEGORIES),
+        Field("nr_of_months", Kind.COUNT),
+        Field(DUE, Kind.MONEY),
+        Field("due_date", Kind.DATE),
+        Field("payment_date", Kind.DATE),
+        Field(PAID, Kind.MONEY),
+    ),
+)
+
+SPENDING = Layout(
+    "spend",
+    "Customer",
+    (
+        *_CUSTOMER,
+        Field("spend_rate", Kind.TEXT, TIERS),
+        Field("available_money_rate", Kind.TEXT, TIERS),
+        Field(SPEND, Kind.MONEY),
+        Field(BALANCE, Kind.MONEY),
+        Field("month", Kind.MONTH),
+    ),
+)
