@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.domain import BALANCE
-from duebook.jobs.loads import screened_records
+from duebook.jobs.loads import screen_avro_files
 from duebook.operators import cleaning, feeds, quality, report, scoring
 from duebook.operators.ranking import with_rank
 from duebook.operators.rules import AS_CODED, Rules
@@ -60,7 +60,7 @@ def avro_penalty_report(
 
         def records(source: str, layout: Layout) -> DataFrame:
             refusals = f"{folder}/refused_files/feed={layout.feed}"
-            return screened_records(spark, source, layout, refusals, SCORED_FIELDS[layout])[0]
+            return screen_avro_files(spark, source, layout, refusals, SCORED_FIELDS[layout]).accepted
 
         installments = cleaning.complete_installments(records(loans, LOANS))
         return _write_report(installments, cleaning.dated_statements(records(spend, SPENDING)), folder, rules)

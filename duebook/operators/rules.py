@@ -1,6 +1,6 @@
 """The four penalty rules, their settings, and the two ways to add a rule of your own."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Literal
 
@@ -87,9 +87,6 @@ class Rules:
                 raise ValueError(f"{setting} must be one of {allowed}, not {getattr(self, setting)!r}")
         if self.shortfalls_per_point < 1:
             raise ValueError("shortfalls_per_point must be at least 1")
-        names = [*CAUSES, *(rule.name for rule in self.custom)]
-        if len(set(names)) < len(names):
-            raise ValueError(f"Every rule needs a name of its own: {names}")
 
     def plus(self, *rules: RowRule | HistoryRule) -> "Rules":
         """These rules and some more."""
@@ -108,6 +105,14 @@ class Rules:
         if self.custom or self.count_shortfalls_by != "month":
             raise ValueError("Only the built-in rules, with shortfalls counted by month, can be used here")
 
+    def require_free_names(self, taken: Iterable[str]) -> None:
+        """Refuse custom rules and measures that would hide a column in use, or each other."""
+        names = [rule.name for rule in self.custom] + [name for rule in self.history_rules for name in rule.measures]
+        reserved = {*CAUSES, "sum_points", *taken}
+        for name in names:
+            if name in reserved or names.count(name) > 1:
+                raise ValueError(f"The name {name!r} is already in use")
+
     def funding_needed(self) -> Column:
         """For a short payment, the amount that a balance must exceed to have funded it; else null."""
         return F.when(is_short(), F.col(PAID if self.balance_must_exceed == "payment" else DUE))

@@ -77,6 +77,7 @@ def month_facts(
 
 def customer_counters(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
     """``COUNTERS`` over each customer's whole history, with whatever the custom rules measure."""
+    rules.require_free_names([*installments.columns, *COUNTERS, "funding_needed", BALANCE])
     earned = {rule.name: rule.earned() for rule in rules.row_rules}
     measures = [value.alias(name) for rule in rules.history_rules for name, value in rule.measures.items()]
     months = month_facts(installments.withColumns(earned), statements, rules, sums(*earned))

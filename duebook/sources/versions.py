@@ -8,6 +8,7 @@ is ever deleted or overwritten. One job at a time may write to a folder.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        if any(character in self.path for character in "*?[]{}\\"):
+            raise ValueError(f"Spark would read the output folder {self.path} as a pattern")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,7 +48,7 @@ class VersionedFolder:
         for marker in self.matching(f"version=*/{_MARKER}.*"):
             *_, folder, name = marker.split("/")
             _, extent, label = name.split(".", 2)
-            versions.append(Version(_number(folder), f"{self.path}/{folder}", extent == "full", label))
+            versions.append(Version(_number(folder), f"{self.path}/{folder}", extent == "full", unquote(label)))
         return sorted(versions, key=lambda version: version.number)
 
     def current(self) -> str:
@@ -61,7 +64,7 @@ class VersionedFolder:
         number = 1 + max(map(_number, self.matching("version=*")), default=0)
         path = f"{self.path}/version={number}"
         yield path
-        marker = f"{path}/{_MARKER}.{'full' if is_full else 'partial'}.{label}"
+        marker = f"{path}/{_MARKER}.{'full' if is_full else 'partial'}.{quote(label, safe='')}"
         self._files.create(self._hadoop_path(marker), False).close()
 
     def make_folder(self, path: str) -> None:
