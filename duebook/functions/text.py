@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\r\f\v"
 INTEGER = r"\A[+-]?[0-9]{1,9}\z"
 
-# One field and the comma after it. Possessive quantifiers keep matching linear on very long lines.
-_QUOTE_AWARE_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
-_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
+# One field and the comma after it: either quoted whole, or as it stands. Possessive quantifiers keep matching
+# linear on very long lines.
+_CSV_FIELD = r'\s*+"((?:[^"]++|"")*+)"\s*+,|((?:[^,"]++|"[^"]*+")*+),'
 
 
 def trim(text: Column | str) -> Column:
@@ -21,28 +21,30 @@ def is_blank(line: Column | str) -> Column:
     return ~F.rlike(line, F.lit(r"\S"))
 
 
-def split_and_trim(line: Column | str) -> Column:
-    """The trimmed fields between all commas; quotes are ordinary characters."""
-    return F.transform(F.split(line, ","), trim)
+def split_plain(line: Column | str) -> Column:
+    """The fields between all commas; quotes are ordinary characters."""
+    return F.split(line, ",")
 
 
 def split_csv(line: Column | str) -> Column:
-    """The trimmed fields of one CSV record, or no fields if a quote is left open.
+    """The fields of one CSV record, or no fields if a quote is left open.
 
-    Double quotes around a field protect its commas, and a doubled quote inside them is one quote.
+    Double quotes around a field protect its commas, and a doubled quote is one quote. The few lines with
+    quotes get their separators replaced by line feeds first, which keeps it all within generated code.
     """
     quote = F.lit('"')
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_QUOTE_AWARE_FIELD))
+    separated = F.regexp_replace(F.concat(line, F.lit(",")), _CSV_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), quote)
     return (
-        F.when(~F.contains(line, quote), split_and_trim(line))
-        .when(F.regexp_count(line, quote) % 2 == 0, F.transform(F.transform(fields, trim), _unquote))
+        F.when(~F.contains(line, quote), split_plain(line))
+        .when(F.regexp_count(line, quote) % 2 == 0, F.split(unquoted, "\n"))
         .otherwise(F.array())
     )
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike(_QUOTED), trim(F.replace(inside, F.lit('""'), F.lit('"')))).otherwise(field)
+def trim_all(fields: Column) -> Column:
+    """Every field of an array, trimmed."""
+    return F.transform(fields, trim)
 
 
 def parse_integer(text: Column) -> Column:

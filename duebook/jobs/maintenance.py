@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_month
 from duebook.operators import cleaning, corrections, score_analysis, sketches
-from duebook.operators.calendar import months_in
 from duebook.operators.deliveries import yearly_deliveries
 from duebook.operators.rules import AS_CODED, CAUSES, Rules
 from duebook.sources.book import SCHEMAS
@@ -40,7 +39,7 @@ class InstallmentTable:
         label = f"delivery-{delivery}"
         self.quarantine.append(changes.where(~corrections.is_known_change()), label)
         decisions = corrections.deciding_corrections(changes)
-        stored = self._records.lookup(changes.select("record_id")).select(
+        stored = self._records.read(like=changes.select("record_id")).select(
             "record_id", "origin", F.col("correction_id").alias("applied_id")
         )
         newer = decisions.join(stored, "record_id", "left").where(
@@ -55,26 +54,21 @@ class InstallmentTable:
 
 
 class StatementTable:
-    """The newest statement of each customer and month, partitioned by month."""
+    """The newest statement of each customer and month. An older one never wins by coming later."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
             "customer_id string, month date, statement_id bigint, spend_rate string, available_money_rate string, "
             "spend_money_in_usd bigint, available_money_in_usd bigint"
         )
-        self._statements = MonthlyTable(spark, f"{path}/statements", schema, "month")
+        self._statements = KeyedTable(spark, f"{path}/statements", schema, ["customer_id", "month"], "statement_id")
         self.quarantine = LogTable(spark, f"{path}/quarantine", SCHEMAS["account_months"])
 
     def upsert(self, delivered: DataFrame, delivery: str) -> None:
-        """Apply a delivery once, rewriting only the months it touches. Rows without a month are quarantined."""
+        """Apply a delivery, unless it is finished already. Rows without a valid month are quarantined."""
         label = f"delivery-{delivery}"
-        if self._statements.has(label):
-            return
         self.quarantine.append(delivered.where(parse_month("month").isNull()), label)
-        arrived = cleaning.dated_statements(delivered).select(*self._statements.columns)
-        months = months_in(arrived, "month")
-        merged = cleaning.current_statements(self._statements.read(months).union(arrived))
-        self._statements.replace_months(merged, months, label)
+        self._statements.upsert(cleaning.current_statements(cleaning.dated_statements(delivered)), label)
 
     def read(self) -> DataFrame:
         return self._statements.read()

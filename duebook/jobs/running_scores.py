@@ -41,7 +41,7 @@ class RunningScores:
         if self._changes.has(label):
             return
         activity = self._activity.append(scoring.month_activity(installments, statements, self._rules), label)
-        stored = self._scores.lookup(activity.select("customer_id"), before=label)
+        stored = self._scores.read(before=label, like=activity)
         rescored = self._scores.upsert(self._rescore(self._increments(activity, label), stored), label)
         changed = rescored.where(~F.col("sum_points").eqNullSafe(F.col("previous_points")))
         self._changes.append(changed.withColumn("delivery", F.lit(delivery)), label)

@@ -22,11 +22,12 @@ def forecast_balances(statements: DataFrame, cutoff: datetime.date) -> DataFrame
     """
     order, earlier = months.in_order("customer_id", "month"), months.all_earlier("customer_id", "month")
     actual, previous = F.col("actual"), F.col("previous")
-    levels = {"level": _USUAL_RANGE} | {f"{tier}_level": band for tier, band in TIER_BANDS.items()}
+    bands = {"level": _USUAL_RANGE} | {f"{tier}_level": band for tier, band in TIER_BANDS.items()}
+    levels = {name: F.avg(F.when(actual.between(*band), actual)).over(earlier) for name, band in bands.items()}
     history = (
         statements.select("customer_id", "month", F.col(BALANCE).alias("actual"))
         .dropna(subset="actual")
-        .withColumns({name: F.avg(F.when(actual.between(*band), actual)).over(earlier) for name, band in levels.items()})
+        .withColumns(levels)
         .withColumns({"previous": F.lag(actual).over(order), "previous_month": F.lag("month").over(order)})
         .where(months_apart("month", "previous_month") == 1)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.domain import BALANCE, DUE, PAID, SPEND
 from duebook.functions.dates import month_start, parse_day_first, parse_month
-from duebook.operators.relational import latest, with_columns_once
+from duebook.operators.relational import latest, matching, with_columns_once
 
 # What an installment needs in order to be scored.
 PAYMENT_COLUMNS = (DUE, "due_date", "payment_date", PAID)
@@ -51,7 +51,7 @@ def current_installments(installments: DataFrame) -> DataFrame:
 
 def registered_only(rows: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Rows whose customer id is in the register, compared exactly."""
-    return rows.join(borrowers, "customer_id", "left_semi")
+    return matching(rows, borrowers, ["customer_id"])
 
 
 def typed_statements(delivered: DataFrame) -> DataFrame:

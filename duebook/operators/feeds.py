@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_day_first, parse_month
-from duebook.functions.text import is_blank, null_if_empty, parse_integer, split_and_trim, split_csv
-from duebook.operators.relational import lookup_join, with_columns_once
+from duebook.functions.text import is_blank, null_if_empty, parse_integer, split_csv, split_plain, trim, trim_all
+from duebook.operators.relational import with_columns_once
 from duebook.sources.layouts import Kind, Layout
+from duebook.workspace import materialize
 
 _PARSERS = {
     Kind.ID: null_if_empty,
@@ -46,9 +47,10 @@ def parse_lines(
         required: The fields whose faults reject a line, by default every id, number and date returned.
     """
     fields = {index: field for index, field in enumerate(layout.fields) if only is None or field.name in only}
-    split = with_columns_once(lines, values=(split_csv if quoted else split_and_trim)("raw_line"))
-    typed = with_columns_once(
-        split, **{field.name: _PARSERS[field.kind](F.get("values", index)) for index, field in fields.items()}
+    typed = (
+        lines.withColumn("values", split_csv("raw_line") if quoted else split_plain("raw_line"))
+        .withColumns({field.name: trim(F.get("values", index)) for index, field in fields.items()})
+        .withColumns({field.name: _PARSERS[field.kind](F.col(field.name)) for field in fields.values()})
     )
     failures = (
         F.when(F.col(field.name).isNull(), reason)
@@ -79,10 +81,12 @@ def infer_columns(numbered_lines: DataFrame) -> DataFrame:
     Columns named ``*_id`` stay text, which keeps leading zeros. Repeated headers and lines with another
     number of fields than the header are not data.
     """
-    records = with_columns_once(numbered_lines, values=split_csv("raw_line"))
-    headers = records.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("values").alias("header"))
+    records = with_columns_once(numbered_lines, values=trim_all(split_csv("raw_line")))
+    first_lines = records.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("values").alias("header"))
+    # Once their size is known, the headers are broadcast if they are small, and the lines are not shuffled.
+    headers = materialize(first_lines, "headers")
     cells = (
-        lookup_join(records, headers, ["file_name"], "inner")
+        records.join(headers, "file_name")
         .where((F.size("values") == F.size("header")) & (F.col("values") != F.col("header")))
         .select("file_name", F.posexplode("values").alias("position", "value"))
         .where(F.col("value") != "")

@@ -47,11 +47,14 @@ def repair_ids(installments: DataFrame, borrowers: DataFrame) -> DataFrame:
     """
     ids = installments.groupBy("customer_id").agg(F.count("*").alias("installment_rows"))
     invalid = with_columns_once(ids, valid=is_valid(F.col("customer_id"))).where(~F.col("valid"))
-    guesses = invalid.withColumn("guess", F.explode_outer(F.filter(single_edits(F.col("customer_id")), is_valid)))
+    # One null guess keeps the ids without any candidate.
+    edits = F.array_append(single_edits(F.col("customer_id")), F.lit(None).cast("string"))
+    guess = F.col("guess")
+    guesses = invalid.withColumn("guess", F.explode_outer(edits)).where(guess.isNull() | is_valid(guess))
     register = borrowers.select(F.col("customer_id").alias("registered")).distinct()
     candidates = F.count("registered")
     return (
-        guesses.join(register, F.col("guess") == F.col("registered"), "left")
+        guesses.join(register, guess == F.col("registered"), "left")
         .groupBy("customer_id")
         .agg(
             candidates.alias("candidates"),
@@ -61,6 +64,12 @@ def repair_ids(installments: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
+def replace_ids(rows: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The rows under other customer ids, given a table of distinct old ids and their new ones."""
+    replaced = lookup_join(rows, replacements.toDF("customer_id", "new_id"), ["customer_id"])
+    return replaced.withColumn("customer_id", F.coalesce("new_id", "customer_id")).select(*rows.columns)
+
+
 def name_conflicts(*tables: DataFrame) -> DataFrame:
     """Customers whose name is spelt in several ways across the tables, with the most common spelling."""
     as_stored = _stack(tables, *_NAMED).dropna().groupBy(*_NAMED).count()

@@ -37,6 +37,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(with_columns_once(lookup, **{key: F.col(key) for key in keys}), list(keys), how)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``. A key may be hot on either side."""
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that total each named column under its own name."""
     return [F.sum(name).alias(name) for name in names]

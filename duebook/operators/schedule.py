@@ -47,7 +47,9 @@ def owed_months(contracts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def installment_schedule(contracts: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per installment owed under the contracts without a defect."""
-    return owed_months(contracts.where(contract_defect().isNull()), calendar).select(
+    # A contract becomes dozens of rows, so the contracts are spread over the tasks while they are still few.
+    usable = contracts.where(contract_defect().isNull()).repartition("loan_id")
+    return owed_months(usable, calendar).select(
         "loan_id",
         "installment_no",
         "customer_id",

@@ -1,5 +1,6 @@
 """Estimates from summaries of fixed size, where exact answers would shuffle every customer or value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -49,17 +50,22 @@ def monthly_quantiles(
     return months.select("measure", "month", "value_count", *quantiles)
 
 
-def heavy_hitters(rows: DataFrame, key: str, share: float = 0.005) -> DataFrame:
+def heavy_hitters(rows: DataFrame, key: str, share: float = 0.005, lanes: int = 64) -> DataFrame:
     """The keys that hold at least ``share`` of all rows.
 
-    A frequent-items summary names about ``1 / share`` candidates, which include every heavy key. A second
-    scan counts only those, so nothing that grows with the number of keys is shuffled.
+    The scan's partitions are dealt into ``lanes``, so that no task has to merge all their frequent-items
+    sketches. A heavy key is heavy in some lane, and so among that lane's ``2 / share`` candidates. A second
+    scan counts only the candidates: nothing that grows with the number of keys is shuffled or broadcast.
     """
-    summary = rows.freqItems([key], support=share)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    counts = rows.join(F.broadcast(candidates), F.col(key) == F.col("candidate"), "left").groupBy("candidate").count()
+    per_lane = math.ceil(2 / share)
+    leaders = F.expr(f"approx_top_k(`{key}`, {per_lane}, {8 * per_lane})")["item"]
+    by_lane = rows.select(key, (F.spark_partition_id() % lanes).alias("lane")).groupBy("lane")
+    candidates = by_lane.agg(leaders.alias("leaders")).select(F.explode("leaders").alias("candidate")).distinct()
+    tagged = rows.join(F.broadcast(candidates), F.col(key) == F.col("candidate"), "left")
     return (
-        counts.withColumn("total_rows", F.sum("count").over(Window.partitionBy()))
+        tagged.groupBy("candidate")
+        .count()
+        .withColumn("total_rows", F.sum("count").over(Window.partitionBy()))
         .where(F.col("candidate").isNotNull() & (F.col("count") / F.col("total_rows") >= share))
         .toDF(key, "estimated_rows", "total_rows")
     )

@@ -82,7 +82,8 @@ SELECT * FROM (SELECT {LOAN_FIELDS} FROM installments WHERE loan_category IN ('P
 WHERE COLUMNS(*) IS NOT NULL"""
 
 EXPORT_ACCOUNT_MONTHS_AVRO = f"""
-SELECT * FROM (SELECT {SPEND_FIELDS} FROM account_months WHERE spend_rate IN {TIERS} AND available_money_rate IN {TIERS})
+SELECT * FROM (
+    SELECT {SPEND_FIELDS} FROM account_months WHERE spend_rate IN {TIERS} AND available_money_rate IN {TIERS})
 WHERE COLUMNS(*) IS NOT NULL"""
 
 EXPORT_DIMENSION_TEXT = rf"""

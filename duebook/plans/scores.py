@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.arithmetic import row_total
-from duebook.operators import cleaning, corrections, report, score_analysis, scoring, single_rules
+from duebook.operators import cleaning, corrections, identity, report, score_analysis, scoring, single_rules
 from duebook.operators.extra_rules import chronic_shortfall, late_and_well_short
 from duebook.operators.rules import AS_CODED, CAUSES, DOCUMENTED, RowRule, Rules
 from duebook.sources.book import Book
+from duebook.workspace import materialize
 
 
 def _scores(book: Book, rules: Rules = AS_CODED) -> DataFrame:
     return scoring.scorecard(book.installments(), book.statements(), rules)
 
 
+def _scores_under_other_ids(book: Book, replacements: DataFrame) -> DataFrame:
+    stored = materialize(replacements, "id-replacements")
+    return scoring.scorecard(*(identity.replace_ids(rows, stored) for rows in (book.installments(), book.statements())))
+
+
 def _base_and_custom(scores: DataFrame, *measures: str) -> DataFrame:
     base_points = row_total(map(F.col, CAUSES)).alias("base_points")
     return scores.select("customer_id", base_points, *measures, "custom_points", "sum_points")
@@ -33,12 +39,27 @@ def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard without the points that copies, superseded records and unregistered ids bring."""
     book = Book(spark, data_dir)
     installments = (
-        book.table("installments")
-        .transform(cleaning.complete_installments)
-        .transform(cleaning.current_installments)
-        .transform(cleaning.registered_only, book.table("borrowers"))
+        book.table("installments").transform(cleaning.complete_installments).transform(cleaning.current_installments)
+    )
+    statements = (
+        book.table("account_months").transform(cleaning.dated_statements).transform(cleaning.current_statements)
     )
-    return scoring.scorecard(installments, book.current_statements())
+    # The register keeps or drops whole customers, so it is cheapest to apply when each is a single row.
+    return scoring.scorecard(installments, statements).transform(cleaning.registered_only, book.table("borrowers"))
+
+
+def repaired_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard with each mistyped id's records moved to the one registered id it can stand for."""
+    book = Book(spark, data_dir)
+    repairs = identity.repair_ids(book.table("installments"), book.table("borrowers"))
+    return _scores_under_other_ids(book, repairs.select("customer_id", "repaired_id").dropna())
+
+
+def linked_group_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard with customers who share loans scored as one, under their group's smallest id."""
+    book = Book(spark, data_dir)
+    groups = identity.linked_groups(book.table("installments"), book.table("loan_contracts"))
+    return _scores_under_other_ids(book, groups.select("customer_id", "group_id"))
 
 
 def loan_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

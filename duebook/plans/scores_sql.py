@@ -1,6 +1,20 @@
 """The results of ``plans.scores`` in DuckDB SQL."""
 
 from duebook.plans.book_sql import COMPLETE, WITH_BOOK, points, trimmed, typed
+from duebook.plans.quality_sql import LINKED_CUSTOMER_GROUPS, REPAIR_CUSTOMER_IDS
+
+
+def _scores_under_other_ids(replacements: str, new_id: str) -> str:
+    return f"""{WITH_BOOK},
+replacements AS ({replacements}),
+moved AS (
+    SELECT coalesce({new_id}, customer_id) AS customer_id, due, paid, due_on, paid_on, due_month
+    FROM complete LEFT JOIN replacements USING (customer_id)),
+pooled AS (
+    SELECT coalesce({new_id}, customer_id) AS customer_id, due_month, max(balance) AS balance
+    FROM balances LEFT JOIN replacements USING (customer_id) GROUP BY 1, 2)
+{points("moved LEFT JOIN pooled USING (customer_id, due_month)")}"""
+
 
 REPORT_OF_SCORES = """
 SELECT customer_id, sum_points AS total_points,
@@ -37,6 +51,10 @@ cleaned AS (
     WHERE k.customer_id IN (SELECT customer_id FROM borrowers))
 {points("cleaned")}"""
 
+REPAIRED_SCORECARD = _scores_under_other_ids(REPAIR_CUSTOMER_IDS, "repaired_id")
+
+LINKED_GROUP_SCORECARD = _scores_under_other_ids(LINKED_CUSTOMER_GROUPS, "group_id")
+
 LOAN_SCORECARD = WITH_BOOK + points("judged", "customer_id, loan_id")
 
 PENALTY_REPORT = WITH_BOOK + REPORT_OF_SCORES

@@ -5,7 +5,7 @@ several tables therefore resumes after a stop simply by repeating its last step.
 """
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.calendar import months_in
-from duebook.operators.relational import latest
+from duebook.operators.relational import latest, matching
 from duebook.sources.versions import Version, VersionedFolder
 
 
@@ -71,21 +71,29 @@ class LogTable(_Table):
         earlier = self.read(before=label)
         if not self._live(before=label):
             return earlier
-        return earlier.where(F.col(month).isin(months_in(like, month))).join(like, list(keys), "left_semi")
+        return matching(earlier.where(F.col(month).isin(months_in(like, month))), like, keys)
 
 
 class KeyedTable(_Table):
-    """A table with one row per key. An upsert writes only the changed rows.
+    """A table with one row per key, in which an upsert costs no more than its own rows.
 
-    Reading lays the changes over the last full version, and after ``max_changes`` of them a new full
-    version is written.
+    Of a key's rows, the one with the highest ``precedence`` counts; by default that is the last one written.
+    Reading resolves the upserts since the last full version, and after ``max_changes`` of them the table is
+    compacted into a new full version.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        precedence: str = "version",
+        max_changes: int = 20,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.precedence = precedence
         self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
@@ -94,20 +102,13 @@ class KeyedTable(_Table):
             self._commit(self.read(), f"before-{label}", is_full=True)
         return self._commit(rows, label)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table now, or as it was before a label."""
-        versions = self._live(before)
-        base = self._scan(versions[:1])
-        if len(versions) > 1:
-            changes = latest(self._scan(versions[1:]), self.keys, "version")
-            base = base.join(changes, self.keys, "left_anti").unionByName(changes)
-        return base.select(*self.columns)
-
-    def lookup(self, like: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose keys occur in ``like``. Other keys are dropped before anything is resolved."""
+    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The table now or as it was before a label, whole or only the keys that occur in ``like``."""
         versions = self._live(before)
-        found = self._scan(versions).join(like, self.keys, "left_semi")
-        return (latest(found, self.keys, "version") if len(versions) > 1 else found).select(*self.columns)
+        rows = self._scan(versions)
+        if like is not None:
+            rows = matching(rows, like, self.keys)
+        return (latest(rows, self.keys, self.precedence) if len(versions) > 1 else rows).select(*self.columns)
 
 
 class MonthlyTable(_Table):
@@ -117,22 +118,24 @@ class MonthlyTable(_Table):
         super().__init__(spark, path, schema)
         self.month = month
 
-    def replace_months(self, rows: DataFrame, months: Sequence[datetime.date] | None, label: str = "run") -> None:
+    def replace_months(self, rows: DataFrame, months: Sequence[datetime.date] | None) -> None:
         """Replace the given months, or with ``None`` the whole table, by the rows of those months."""
         if months is not None:
             rows = rows.where(F.col(self.month).isin(list(months)))
-        with self._folder.new_version(months is None, label) as path:
+        with self._folder.new_version(is_full=months is None) as path:
             rows.select(*self.columns).hint("rebalance", self.month).write.partitionBy(self.month).parquet(path)
             # A month that has lost all its rows needs a folder too, or its old rows would show through.
             for month in months or ():
                 self._folder.make_folder(f"{path}/{self.month}={month}")
 
-    def read(self, months: Iterable[datetime.date] | None = None) -> DataFrame:
-        """The given months or all, each from the newest version that has it."""
+    def read(self) -> DataFrame:
+        """Every month from the newest version that has it."""
+        versions = self._live()
+        if len(versions) < 2:
+            return self._scan(versions).select(*self.columns)
         newest = {
             path.rpartition("=")[2]: path
-            for version in self._live()
+            for version in versions
             for path in self._folder.matching(f"version={version.number}/{self.month}=*")
         }
-        wanted = newest.keys() if months is None else newest.keys() & set(map(str, months))
-        return self._scan_paths([newest[month] for month in sorted(wanted)]).select(*self.columns)
+        return self._scan_paths(list(newest.values())).select(*self.columns)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from duebook.functions.text import WHITE_SPACE, split_csv
-from duebook.operators.relational import lookup_join
+from duebook.functions.text import WHITE_SPACE, is_blank, split_csv, trim_all
+from duebook.workspace import materialize
 
 # Only Spark's CSV source skips and writes a header per file. Setting all its special characters to the
 # line feed, which no line contains, makes it carry whole lines unchanged.
@@ -50,7 +50,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"))
     )
-    return lookup_join(lines, shifts, split).select(
+    return lines.join(materialize(shifts, "line-offsets"), split).select(
         file_name("file_path").alias("file_name"), (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
     )
 
@@ -62,7 +62,8 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
 
 def check_header(spark: SparkSession, path: str, names: Sequence[str]) -> None:
     """Refuse a feed whose first header, trimmed, has other names, as when two feeds are mixed up."""
-    first = data_lines(spark.read, path, header=False).select(split_csv("raw_line")).first()
+    file_starts = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    first = file_starts.where(~is_blank("value")).select(trim_all(split_csv("value"))).first()
     if first is not None and first[0] != list(names):
         raise ValueError(f"{path} has the columns {first[0]}, not {list(names)}")
 

@@ -11,7 +11,7 @@ from duebook.operators import cleaning
 from duebook.operators.relational import sums
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.sources.tables import KeyedTable, LogTable
-from duebook.streaming.job import StreamJob, replay_state
+from duebook.streaming.job import StreamJob, first_arrivals, replay_state
 from duebook.workspace import materialize
 
 
@@ -44,18 +44,19 @@ class SkipperAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         misses = "missed_payments bigint, new_misses bigint, first_dates array<date>, last_miss_date date"
+        alert = "batch_id bigint, customer_id string, missed_payments bigint"
         self._misses = KeyedTable(spark, f"{folder}/misses", f"customer_id string, {misses}", ["customer_id"])
-        self._alerts = LogTable(spark, f"{folder}/alerts", "batch_id bigint, customer_id string, missed_payments bigint")
+        self._alerts = LogTable(spark, f"{folder}/alerts", alert)
 
     def writer(self, installments: DataFrame) -> DataStreamWriter:
         misses = cleaning.complete_installments(installments.where(is_missed()))
-        first_arrivals = misses.select("record_id", "customer_id", "due_date").dropDuplicates(["record_id"])
-        return first_arrivals.writeStream.foreachBatch(self._count)
+        distinct_misses = first_arrivals(misses.select("record_id", "customer_id", "due_date"), "record_id")
+        return distinct_misses.writeStream.foreachBatch(self._count)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         arrived = materialize(self._summarize_days(batch), "misses")
-        stored = self._misses.lookup(arrived, before=label).withColumn("new_misses", F.lit(0))
+        stored = self._misses.read(before=label, like=arrived).withColumn("new_misses", F.lit(0))
         updated = self._misses.upsert(self._merge(arrived.unionByName(stored)), label)
         total = F.col("missed_payments")
         crossed = updated.where((total >= self.ALERT_AT) & (total - F.col("new_misses") < self.ALERT_AT))

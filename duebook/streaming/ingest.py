@@ -12,7 +12,7 @@ from duebook.operators.corrections import RECORD_COLUMNS
 from duebook.sources import text
 from duebook.sources.layouts import LOANS
 from duebook.sources.quarantine import Sifted, split_outcomes, with_outcome
-from duebook.streaming.job import StreamJob
+from duebook.streaming.job import StreamJob, first_arrivals
 
 _PAYMENT = "due_amount_in_usd bigint, due_date date, payment_date date, payment_amount_in_usd bigint"
 
@@ -78,10 +78,10 @@ class InstallmentDedup(_SiftingJob):
     evidence = ("raw_due_date", "raw_payment_date")
 
     def judge(self, installments: DataFrame) -> DataFrame:
-        first_arrivals = installments.select(*RECORD_COLUMNS).dropDuplicates(["record_id"])
+        records = first_arrivals(installments.select(*RECORD_COLUMNS), "record_id")
         raw_dates = {name: F.col(name.removeprefix("raw_")) for name in self.evidence}
         gaps = (F.when(F.col(name).isNull(), f"no valid {name}") for name in cleaning.PAYMENT_COLUMNS)
-        typed = cleaning.typed_installments(first_arrivals.withColumns(raw_dates))
+        typed = cleaning.typed_installments(records.withColumns(raw_dates))
         return typed.withColumn("reason", F.coalesce(*gaps))
 
     def result(self) -> DataFrame:

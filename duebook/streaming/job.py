@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,6 +47,21 @@ class StreamJob(ABC):
         return self.result()
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row, however much later its copies come. The key is an integer that is never null.
+
+    Streaming deduplication has no map-side step, so all copies of a key would travel to a single task.
+    They are thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_positions = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_positions)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def replay_state(batch: DataFrame) -> None:
     """Run a stateful batch whose output is already stored, since Spark saves state only as it is read."""
     batch.write.format("noop").mode("append").save()

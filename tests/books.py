@@ -101,7 +101,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         lateness = timedelta(days=mostly(0, [-40, 90, 91, 400, 1100], 0.2), microseconds=mostly(0, [1], 0.3))
         return datetime(year, month, 28) + lateness
 
-    def date(day: int, month: int, year: int) -> str | None:
+    def date(day: int, year: int, month: int) -> str | None:
         return mostly(rng.choice(["{}-{}-{}", "{:02}-{:02}-{}"]).format(day, month, year), BAD_DATES)
 
     def year_and_month(index: int) -> tuple[int, int]:
@@ -125,7 +125,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             | names()
             | {
                 "customer_id": holder,
-                "start_month": date(rng.choice([1, 28]), *reversed(year_and_month(start))),
+                "start_month": date(rng.choice([1, 28]), *year_and_month(start)),
                 "nr_of_months": mostly(term, [None, 0, -1, term - 1, 2**31 - 1, -(2**31)], 0.2),
                 "due_amount_in_usd": mostly(due, ODD_AMOUNTS, 0.1),
                 "due_day": mostly(22, [None, 0, 1, 30, 31, 32], 0.3),
@@ -139,8 +139,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                     "loan_category": mostly(terms["loan_category"], [None, "auto", "Student "]),
                     "nr_of_months": mostly(term, [None, 51], 0.01),
                     "due_amount_in_usd": mostly(due, ODD_AMOUNTS),
-                    "due_date": date(mostly(22, [1, 26, 30]), month, year),
-                    "payment_date": date(rng.choice([3, 22, 23, 26, 30]), *reversed(year_and_month(mostly(index, [9])))),
+                    "due_date": date(mostly(22, [1, 26, 30]), year, month),
+                    "payment_date": date(rng.choice([3, 22, 23, 26, 30]), *year_and_month(mostly(index, [9]))),
                     "payment_amount_in_usd": mostly(rng.choice([0, due // 2, due - 10, due, due + 30]), ODD_AMOUNTS),
                     "received_at": arrival(year, month),
                 }
@@ -157,7 +157,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                     "available_money_rate": mostly("Medium", [None, "Low", "n/a"], 0.3),
                     "spend_money_in_usd": mostly(rng.choice([9, 10, 100, 300, 500, 501, 2001]), ODD_AMOUNTS),
                     "available_money_in_usd": mostly(rng.choice([50, 90, 100, 205, 2000, 10001]), ODD_AMOUNTS, 0.2),
-                    "month": date(mostly(1, [15]), month, year),
+                    "month": date(mostly(1, [15]), year, month),
                     "received_at": arrival(year, month),
                 }
                 statements.append(statement(customer) | names() | values)

@@ -18,6 +18,10 @@ def apply(spark, function, values) -> list:
     return [row[0] for row in frame.select(function(F.col("value"))).collect()]
 
 
+def trimmed_csv(line):
+    return text.trim_all(text.split_csv(line))
+
+
 def plain_date(value):
     match = re.fullmatch(r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", value or "")
     try:
@@ -55,11 +59,11 @@ def test_split_csv(spark):
         "": [""],
         '"' + '"",' * 20_000 + '",x': ['",' * 20_000, "x"],
     }
-    assert apply(spark, text.split_csv, cases) == list(cases.values())
+    assert apply(spark, trimmed_csv, cases) == list(cases.values())
 
 
 def test_plain_split_ignores_quotes(spark):
-    assert apply(spark, text.split_and_trim, ['"a, b"\t,\v']) == [['"a', 'b"', ""]]
+    assert apply(spark, lambda line: text.trim_all(text.split_plain(line)), ['"a, b"\t,\v']) == [['"a', 'b"', ""]]
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -68,12 +72,12 @@ def test_split_csv_reads_what_a_csv_writer_writes(spark, records):
     buffer = io.StringIO()
     csv.writer(buffer, lineterminator="\n").writerows(records)
     expected = [[field.strip(" \t") for field in record] for record in records]
-    assert apply(spark, text.split_csv, buffer.getvalue().splitlines()) == expected
+    assert apply(spark, trimmed_csv, buffer.getvalue().splitlines()) == expected
 
 
 def test_check_character(spark):
-    cases = {valid_id(6): True, valid_id(123456789): True, "000000006x": False, "0000000060": False, "X000000001": False}
-    assert apply(spark, identifiers.is_valid, cases) == list(cases.values())
+    assert all(apply(spark, identifiers.is_valid, ["000000006X", "0000000019", valid_id(123456789)]))
+    assert not any(apply(spark, identifiers.is_valid, ["000000006x", "0000000060", "X000000001", "000000019"]))
 
 
 def test_single_edits_reach_only_texts_of_an_ids_length(spark):

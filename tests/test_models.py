@@ -90,36 +90,35 @@ def test_without_both_outcomes_the_chance_is_their_smoothed_share(spark, tmp_pat
     assert rows(result, "probability") == [(pytest.approx(expected),)]
 
 
-def test_estimates_do_not_depend_on_their_own_or_later_months(spark, sample_book):
-    book, cutoff = Book(spark, sample_book), date(2024, 1, 1)
+def zeroed(table, amount: str, condition):
+    return table.withColumn(amount, F.col(amount) * F.when(condition, 0).otherwise(1))
 
-    def zeroed_from(month: date):
-        def zeroed(table, month_column, amount):
-            return table.withColumn(amount, F.when(F.col(month_column) >= month, F.col(amount) * 0).otherwise(F.col(amount)))
 
-        return zeroed(book.current_installments(), "due_month", PAID), zeroed(book.current_statements(), "month", BALANCE)
+def assert_same_estimates(honest, altered):
+    honest, altered = ({row[0]: row[-1] for row in rows(frame)} for frame in (honest, altered))
+    assert honest
+    assert altered == pytest.approx(honest, rel=1e-4)
 
-    def estimates(frame, keep):
-        return {row[0]: row[-1] for row in rows(frame) if keep(row)}
 
-    def for_cutoff_month(installments, statements):
-        frames = risk.predict_missed_payments(installments, statements, cutoff), forecast.forecast_balances(statements, cutoff)
-        return [estimates(frame, lambda row: row[1] == cutoff) for frame in frames]
+def test_a_months_estimates_do_not_depend_on_that_month_or_later_ones(spark, sample_book):
+    book, cutoff = Book(spark, sample_book), date(2024, 1, 1)
+    due_month, month = F.col("due_month"), F.col("month")
+    honest = book.current_installments(), book.current_statements()
+    altered = zeroed(honest[0], PAID, due_month >= cutoff), zeroed(honest[1], BALANCE, month >= cutoff)
+    assert_same_estimates(
+        *(risk.predict_missed_payments(*inputs, cutoff).where(due_month == cutoff) for inputs in (honest, altered))
+    )
+    assert_same_estimates(
+        *(forecast.forecast_balances(inputs[1], cutoff).where(month == cutoff) for inputs in (honest, altered))
+    )
 
-    untouched = zeroed_from(date.max)
-    for honest, altered in zip(for_cutoff_month(*untouched), for_cutoff_month(*zeroed_from(cutoff))):
-        assert honest and altered == pytest.approx(honest, rel=1e-4)
 
-    later = date(2025, 1, 1)
-    counts = untouched[0].where(F.col("due_month") < later).groupBy("loan_id").count()
-    observed = {loan for loan, count in rows(counts) if count >= 6}
-    begun_early = F.min("due_month").over(Window.partitionBy("loan_id")) < cutoff
-    altered = untouched[0].withColumn(PAID, F.when(begun_early | (F.col("due_month") < later), F.col(PAID)).otherwise(0))
-    honest, blind = (
-        estimates(risk.predict_underpaid_loans(installments, untouched[1], cutoff), lambda row: row[0] in observed)
-        for installments in (untouched[0], altered)
-    )
-    assert honest and blind == pytest.approx(honest, rel=1e-4)
+def test_a_loans_estimate_does_not_depend_on_its_seventh_or_later_installments(spark, sample_book):
+    book, cutoff = Book(spark, sample_book), date(2023, 1, 1)
+    loan = Window.partitionBy("loan_id").orderBy("due_month")
+    hidden = (F.min("due_month").over(loan) >= cutoff) & (F.row_number().over(loan) > 6)
+    variants = book.current_installments(), zeroed(book.current_installments(), PAID, hidden)
+    assert_same_estimates(*(risk.predict_underpaid_loans(each, book.current_statements(), cutoff) for each in variants))
 
 
 def test_segments_are_settled_and_tighter_than_hand_drawn_groups(spark, book):
@@ -136,7 +135,8 @@ def test_segments_are_settled_and_tighter_than_hand_drawn_groups(spark, book):
     nearest = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3]
     assert (nearest == customers.segment).mean() >= 0.98
-    assert spread(customers.segment) <= spread([points[name] > points[name].mean() for name in ("late_share", "short_share")])
+    hand_drawn = [points[name] > points[name].mean() for name in ("late_share", "short_share")]
+    assert spread(customers.segment) <= spread(hand_drawn)
 
 
 @pytest.mark.parametrize("distinct_points, used", [(1, 1), (2, 2), (40, 4)])

@@ -42,7 +42,8 @@ def inputs(spark, tmp_path_factory):
         for payment in payments.split():
             installments.append(installment(customer, *map(int, payment.replace("@", ":").split(":"))))
         statements += [statement(customer, month, balance) for month in range(1, 7) for balance in balances]
-    book = Book(spark, write_book(tmp_path_factory.mktemp("cases"), installments=installments, account_months=statements))
+    folder = write_book(tmp_path_factory.mktemp("cases"), installments=installments, account_months=statements)
+    book = Book(spark, folder)
     return book.installments(), book.statements()
 
 
@@ -70,7 +71,9 @@ def test_weights_and_thresholds_can_be_changed(inputs):
     assert (found["overpaid"], found["two misses"], found["late twice"]) == ("5000", "0701", "0010")
 
 
-@pytest.mark.parametrize("setting", [{"debtor_is": "both"}, {"shortfalls_per_point": 0}, {"count_shortfalls_by": "day"}])
+@pytest.mark.parametrize(
+    "setting", [{"debtor_is": "both"}, {"shortfalls_per_point": 0}, {"count_shortfalls_by": "day"}]
+)
 def test_senseless_rules_are_refused(setting):
     with pytest.raises(ValueError):
         Rules(**setting)

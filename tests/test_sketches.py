@@ -42,7 +42,8 @@ def test_late_payer_estimates(spark, book):
 def test_sketches_of_overlapping_deliveries_merge(spark, large_book, tmp_path):
     installments, day = Book(spark, large_book).installments(), F.day("payment_date")
     summarize_late_payers(installments.where(day <= 26), str(tmp_path), "early")
-    assert_close_to_exact_counts(summarize_late_payers(installments.where(day >= 25), str(tmp_path), "late"), large_book)
+    estimates = summarize_late_payers(installments.where(day >= 25), str(tmp_path), "late")
+    assert_close_to_exact_counts(estimates, large_book)
 
 
 def test_quantiles_are_values_close_to_their_rank(spark, book):

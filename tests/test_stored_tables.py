@@ -47,7 +47,7 @@ def test_upserts_are_the_same_across_compaction(spark, tmp_path):
         table.upsert(spark.createDataFrame(list(change.items()), PAIR), f"step-{step}")
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=f"step-{step}")) == before
-    assert rows(table.lookup(pairs(spark, k2=0, k9=0))) == [(2, 5)]
+    assert rows(table.read(like=pairs(spark, k2=0, k9=0))) == [(2, 5)]
     assert sum(version.is_full for version in VersionedFolder(spark, str(tmp_path)).committed()) == 2
 
 
@@ -100,7 +100,8 @@ def test_score_refresh_resumes_after_a_stop_at_each_step(spark, awkward_book, tm
 def test_rerunning_months_of_the_history_replaces_only_those(spark, tmp_path):
     def backfill(name, installments, months=None):
         book = Book(spark, write_book(tmp_path / name, installments=installments))
-        history = maintenance.backfill_score_history(book.installments(), book.statements(), str(tmp_path / "out"), months)
+        inputs = book.installments(), book.statements()
+        history = maintenance.backfill_score_history(*inputs, str(tmp_path / "out"), months)
         return [(month.month, points) for month, points in rows(history, "as_of_month", "sum_points")]
 
     assert backfill("first", [installment(month=month) for month in (1, 2, 3, 4)]) == [(1, 0), (2, 0), (3, 0), (4, 0)]

@@ -61,7 +61,7 @@ def few_state_stores(configure):
         (LatestBalance, ["account_months"], 1, "STREAM_LATEST_BALANCE"),
     ],
 )
-def test_batches_stops_and_replays_do_not_change_the_result(spark, awkward_book, tmp_path, job, tables, last_commit, sql):
+def test_batches_stops_and_replays_change_nothing(spark, awkward_book, tmp_path, job, tables, last_commit, sql):
     static = [Book(spark, awkward_book).table("account_months")] if job is LiveScorecard else []
     feed, data = Feed(spark, tmp_path, job, tables, static), awkward_tables()
     for part in range(3):

@@ -150,7 +150,8 @@ def test_files_that_are_split_over_tasks_keep_their_lines_and_numbers(spark, con
 
 
 def test_inferred_csv_keeps_ids_as_text(spark, tmp_path):
-    table = text.read_csv_inferred(spark, write_file(tmp_path / "a.csv", ["customer_id , amount\t, rate", "007, 12, 1.5"]))
+    folder = write_file(tmp_path / "a.csv", ["customer_id , amount\t, rate", "007, 12, 1.5"])
+    table = text.read_csv_inferred(spark, folder)
     assert table.dtypes == [("customer_id", "string"), ("amount", "int"), ("rate", "double")]
     assert rows(table) == [("007", 12, 1.5)]
 
