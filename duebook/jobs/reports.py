@@ -1,5 +1,6 @@
 """From delivered files to penalty points. Each run replaces its output whole (see ``sources.versions``)."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from duebook.jobs.loads import screen_avro_files
 from duebook.operators import cleaning, feeds, quality, report, scoring
 from duebook.operators.ranking import with_rank
 from duebook.operators.rules import AS_CODED, Rules
+from duebook.session import side_by_side
 from duebook.sources import text
 from duebook.sources.layouts import LOANS, SPENDING, Layout
 from duebook.sources.quarantine import sift
@@ -22,6 +24,12 @@ SCORED_FIELDS = {
 }
 
 
+def _both_feeds(
+    spark: SparkSession, read: Callable[[str, Layout], DataFrame], loans: str, spend: str
+) -> list[DataFrame]:
+    return side_by_side(spark, lambda: read(loans, LOANS), lambda: read(spend, SPENDING))
+
+
 def _write_report(installments: DataFrame, statements: DataFrame, folder: str, rules: Rules) -> DataFrame:
     scores = scoring.scorecard(installments, statements, rules)
     lines = written(report.penalty_report(scores, rules), f"{folder}/points")
@@ -44,8 +52,8 @@ def penalty_report(
             parsed = feeds.parse_lines(text.data_lines(spark.read, source), layout, quoted=False, only=fields)
             return sift(parsed, f"{folder}/{layout.feed}").accepted
 
-        installments = cleaning.with_due_month(accepted(loans, LOANS))
-        return _write_report(installments, accepted(spend, SPENDING), folder, rules)
+        installments, statements = _both_feeds(spark, accepted, loans, spend)
+        return _write_report(cleaning.with_due_month(installments), statements, folder, rules)
 
 
 def avro_penalty_report(
@@ -62,8 +70,9 @@ def avro_penalty_report(
             refusals = f"{folder}/refused_files/feed={layout.feed}"
             return screen_avro_files(spark, source, layout, refusals, SCORED_FIELDS[layout]).accepted
 
-        installments = cleaning.complete_installments(records(loans, LOANS))
-        return _write_report(installments, cleaning.dated_statements(records(spend, SPENDING)), folder, rules)
+        payments, accounts = _both_feeds(spark, records, loans, spend)
+        installments, statements = cleaning.complete_installments(payments), cleaning.dated_statements(accounts)
+        return _write_report(installments, statements, folder, rules)
 
 
 def ranked_scorecard(
@@ -81,7 +90,7 @@ def ranked_scorecard(
             parsed = feeds.parse_lines(text.data_lines(spark.read, source), layout, required=SCORED_FIELDS[layout])
             return sift(parsed, f"{folder}/{layout.feed}").accepted
 
-        installments, statements = accepted(loans, LOANS), accepted(spend, SPENDING)
+        installments, statements = _both_feeds(spark, accepted, loans, spend)
         profile = quality.profile(installments, LOANS.feed).union(quality.profile(statements, SPENDING.feed))
         profile.write.parquet(f"{folder}/profile")
         by_pair = replace(rules, count_shortfalls_by="pair")

@@ -2,9 +2,8 @@
 
 The rules only ask whether a payment was zero, late or short. They treat a hundredfold payment as fine, a
 reversal like any short payment and a year's delay like a day's, and they ignore changing due amounts,
-card spend and the size of balances. Here each such signal is judged by how far out it lies in the book's
-own empirical distribution, after Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical
-Cumulative Distribution Functions" (2022).
+card spend and the size of balances. Here the usual range of each such signal is learnt from the book, and a
+month is judged by how far outside these ranges it lies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +20,17 @@ from duebook.workspace import materialize
 PAYMENT_SIGNALS = ("percent_paid_over_due", "days_after_due", "percent_change_in_due")
 ACCOUNT_SIGNALS = {"card_spend": SPEND, "balance": BALANCE}
 
+# The difference in each signal that is too small to matter, even in a book where the signal never varies.
+TOLERANCES = {
+    "percent_paid_over_due": 10,
+    "days_after_due": 7,
+    "percent_change_in_due": 25,
+    "card_spend": 100,
+    "balance": 100,
+}
+
+_PEER_GROUP = ["signal", "peers"]
+
 
 def _percent_over(amount: Column, base: Column, counted: Column) -> Column:
     return 100 * F.try_divide(F.sum(F.when(counted, amount - base)), F.sum(F.when(counted, base)))
@@ -48,36 +58,62 @@ def _customer_months(installments: DataFrame, statements: DataFrame) -> DataFram
     return payments.join(accounts, ["customer_id", "month"], "full").withColumns(usual)
 
 
-def rank_anomalies(installments: DataFrame, statements: DataFrame, rarer_than: float = 0.002) -> DataFrame:
-    """The customer months with a signal in the outermost ``rarer_than`` of either tail, most unusual first.
+def _usual_ranges(observations: DataFrame, tail: float) -> DataFrame:
+    """Per signal and peer group: the median, and the range that leaves out ``tail`` of the months at each end.
 
-    ``anomaly_score`` adds up ``-log10`` of the tail shares of a month's rare signals, so 3 is about one
-    month in a thousand. ``signal``, ``value`` and ``tail_share`` describe the rarest of them.
+    They are read off a histogram whose bins are two percent wide, which is repeatable and needs only a few
+    thousand bins for all 64-bit amounts. Peer groups are orders of magnitude, so there are under a hundred.
     """
-    signals = rows_of(
-        {"signal": name, "peers": F.col(f"usual_{name}") if name in ACCOUNT_SIGNALS else 0, "value": F.col(name)}
-        for name in (*PAYMENT_SIGNALS, *ACCOUNT_SIGNALS)
+    histogram = observations.groupBy(*_PEER_GROUP, F.floor(F.asinh("value") * 50).alias("bin")).agg(
+        F.count("*").alias("months"), F.min("value").alias("lowest"), F.max("value").alias("highest")
     )
-    # Bins about two percent wide cover all 64-bit amounts in a few thousand steps, which bounds the histogram.
-    observations = (
-        materialize(_customer_months(installments, statements), "customer-months")
-        .select("customer_id", "month", signals)
-        .dropna(subset="value")
-        .withColumn("bin", F.floor(F.asinh("value") * 50))
+    peers = Window.partitionBy(*_PEER_GROUP)
+    share_so_far = F.sum("months").over(peers.orderBy("bin")) / F.sum("months").over(peers)
+
+    def quantile(share: float, edge: str) -> Column:
+        return F.min(F.when(F.col("share_so_far") >= share, F.col(edge)))
+
+    return (
+        histogram.withColumn("share_so_far", share_so_far)
+        .groupBy(*_PEER_GROUP)
+        .agg(
+            quantile(tail, "lowest").alias("usual_low"),
+            quantile(0.5, "lowest").alias("median"),
+            quantile(1 - tail, "highest").alias("usual_high"),
+        )
+    )
+
+
+def rank_anomalies(installments: DataFrame, statements: DataFrame, tail: float = 0.01) -> DataFrame:
+    """The customer months with a signal far outside its usual range, most unusual first.
+
+    A signal's departure is its distance beyond the range, in units of the distance from the median to that
+    end of the range plus the signal's tolerance. Departures of 1 or more count, and ``anomaly_score`` adds up
+    their ``log2(1 + departure)``. The last four columns describe the month's largest departure.
+    """
+    signals = rows_of(
+        {
+            "signal": name,
+            "peers": F.col(f"usual_{name}") if name in ACCOUNT_SIGNALS else 0,
+            "value": F.col(name),
+            "tolerance": tolerance,
+        }
+        for name, tolerance in TOLERANCES.items()
     )
-    peers = Window.partitionBy("signal", "peers")
-    tail = F.least(F.sum("count").over(peers.orderBy("bin")), F.sum("count").over(peers.orderBy(F.desc("bin"))))
-    cell = ["signal", "peers", "bin"]
-    tails = observations.groupBy(*cell).count().select(*cell, (tail / F.sum("count").over(peers)).alias("tail_share"))
+    customer_months = materialize(_customer_months(installments, statements), "customer-months")
+    observations = customer_months.select("customer_id", "month", signals).dropna(subset="value")
+    value, low, median, high, tolerance = map(F.col, ("value", "usual_low", "median", "usual_high", "tolerance"))
+    departure = F.greatest((value - high) / (high - median + tolerance), (low - value) / (median - low + tolerance))
+    explanation = ("signal", "value", "usual_low", "usual_high")
     unusual = (
-        observations.join(F.broadcast(tails.where(F.col("tail_share") <= rarer_than)), cell)
+        observations.join(F.broadcast(_usual_ranges(observations, tail)), _PEER_GROUP)
+        .where(departure >= 1)
         .groupBy("customer_id", "month")
         .agg(
-            F.round(-F.sum(F.log10("tail_share")), 2).alias("anomaly_score"),
-            F.min(F.struct("tail_share", "signal", "value")).alias("rarest"),
+            F.round(F.sum(F.log2(1 + departure)), 2).alias("anomaly_score"),
+            F.max(F.struct(departure, *explanation)).alias("largest"),
         )
     )
     ranked = with_rank(materialize(unusual, "anomalies"), "anomaly_score", "anomaly_rank")
-    return ranked.select(
-        "anomaly_rank", "customer_id", "month", "anomaly_score", "rarest.signal", "rarest.value", "rarest.tail_share"
-    ).orderBy("anomaly_rank", "customer_id", "month")
+    order = ("anomaly_rank", "customer_id", "month")
+    return ranked.select(*order, "anomaly_score", *(f"largest.{name}" for name in explanation)).orderBy(*order)

@@ -6,26 +6,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.domain import BALANCE, PAID, RATES, SPEND, TIERS
+from duebook.functions.arrays import rows_of
 from duebook.functions.loans import is_missed, is_short, one_of, payment_delay, reporting_category
 from duebook.operators.relational import sums
 from duebook.operators.scoring import CUSTOMER_MONTH, payment_counters
 
 
 def rollup(installments: DataFrame) -> DataFrame:
-    """Collections by category and by due month, year or all time, with exact distinct customers."""
+    """Collections by category and by due month, year or all time, with exact distinct customers.
+
+    Each customer's subtotals are formed within one task and then simply counted. Grouping sets with a
+    distinct count would shuffle every customer month once per level.
+    """
+    amounts = ("total_due", "total_paid", "missed", "late", "short_paid")
     cells = (
         installments.groupBy("customer_id", reporting_category().alias("category"), "due_month")
         .agg(*payment_counters(), F.count_if(is_short()).alias("short_paid"))
-        .withColumn("due_year", F.trunc("due_month", "year"))
+        .repartition("customer_id")
     )
-    levels = [[*category, *period] for category in (["category"], []) for period in (["due_month"], ["due_year"], [])]
-    amounts = ("total_due", "total_paid", "missed", "late", "short_paid")
-    totals = cells.groupingSets(levels, "category", "due_year", "due_month").agg(
-        *sums("installment_count", *amounts), F.count_distinct("customer_id").alias("customers")
+    periods = [(F.col("due_month"), None), (None, F.trunc("due_month", "year")), (None, None)]
+    levels = rows_of(
+        {"category": category, "due_month": month, "due_year": year}
+        for category in (F.col("category"), "All")
+        for month, year in periods
+    )
+    level = ("category", "due_month", "due_year")
+    totals = (
+        cells.select("customer_id", levels, "installment_count", *amounts)
+        .groupBy("customer_id", *level)
+        .agg(*sums("installment_count", *amounts))
+        .groupBy(*level)
+        .agg(*sums("installment_count", *amounts), F.count("*").alias("customers"))
     )
     period = F.coalesce(F.date_format("due_month", "yyyy-MM"), F.date_format("due_year", "yyyy"), F.lit("All"))
     return totals.select(
-        F.coalesce("category", F.lit("All")).alias("category"),
+        "category",
         period.alias("due_period"),
         "installment_count",
         "customers",

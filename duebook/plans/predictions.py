@@ -31,6 +31,6 @@ def repayment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repayment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer months with rare payments, spend or balances, ranked, each with the reason."""
+    """Customer months with unusual payments, spend or balances, ranked, each with the reason."""
     book = Book(spark, data_dir)
     return anomalies.rank_anomalies(book.current_installments(), book.current_statements())

@@ -1,9 +1,14 @@
-"""A Spark session with the settings the library is tuned for."""
+"""A Spark session with the settings the library is tuned for, and running independent actions on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,3 +21,10 @@ SETTINGS = {
 def build_session(app_name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and partition counts are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

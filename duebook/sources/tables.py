@@ -99,16 +99,26 @@ class KeyedTable(_Table):
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
         """Insert or replace rows with distinct keys, once per label, and return them as stored."""
         if len(self._live()) > self.max_changes and not self.has(label):
-            self._commit(self.read(), f"before-{label}", is_full=True)
+            self.compact()
         return self._commit(rows, label)
 
+    def compact(self) -> None:
+        """Fold all upserts into one full version, which any Parquet reader can then use as it is."""
+        with self._folder.new_version(label="compacted") as path:
+            self.read().write.parquet(path)
+
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table now or as it was before a label, whole or only the keys that occur in ``like``."""
         versions = self._live(before)
-        rows = self._scan(versions)
-        if like is not None:
-            rows = matching(rows, like, self.keys)
-        return (latest(rows, self.keys, self.precedence) if len(versions) > 1 else rows).select(*self.columns)
+        rows = self._scan(versions) if like is None else matching(self._scan(versions), like, self.keys)
+        if len(versions) < 2:
+            return rows.select(*self.columns)
+        if like is None and self.precedence == "version":
+            # Any upsert beats the oldest version, which is the bulk and need not be shuffled for a few changes.
+            changes = latest(self._scan(versions[1:]), self.keys, "version")
+            unchanged = self._scan(versions[:1]).join(changes, self.keys, "left_anti")
+            return unchanged.unionByName(changes).select(*self.columns)
+        return latest(rows, self.keys, self.precedence).select(*self.columns)
 
 
 class MonthlyTable(_Table):

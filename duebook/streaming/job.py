@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder for checkpoint and results, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job. Starting it again on the same folder resumes where it stopped."""
@@ -38,7 +41,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as ``"5 minutes"``, or else until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*inputs).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _SETTINGS_LOCK, _default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *inputs: DataFrame) -> DataFrame:

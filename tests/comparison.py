@@ -49,6 +49,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder) -> int:
         expected = in_order(relation.fetchall())
     actual = rows(frame)
     for found, wanted in zip(actual, expected):
-        assert found == wanted or all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+        assert found == wanted or all(map(_same, found, wanted)), f"{folder}: found {found}, expected {wanted}"
+    assert len(actual) == len(expected), f"{folder}: found {len(actual)} rows, expected {len(expected)}"
     return len(actual)

@@ -49,6 +49,7 @@ def loans(tmp_path) -> str:
             "cut 50%.avro": encode(LOAN, MISSES)[:-30],
             "empty é.avro": b"",
             "text.avro": b"upload failed",
+            "zipped.avro": encode(LOAN, MISSES, "zip"),
         },
     )
 
@@ -100,6 +101,7 @@ def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, l
         ("empty é.avro", "empty file"),
         ("mistyped.avro", "schema has the wrong type for payment_amount_in_usd"),
         ("text.avro", "not an Avro container"),
+        ("zipped.avro", "unknown codec"),
     ]
 
 
@@ -121,7 +123,7 @@ def test_the_report_refuses_files_without_payment_amounts(spark, loans, spend, t
     assert rows(report, "report_line") == [("C1, skipper-1 not full paid-1 , 2",), ("C2, late payment-1 , 1",)]
     refused = spark.read.parquet(f"{VersionedFolder(spark, tmp_path / 'out').current()}/refused_files")
     assert ("loans", "older.avro", "schema lacks payment_amount_in_usd") in rows(refused, "feed", "file_name", "reason")
-    assert refused.count() == 6
+    assert refused.count() == 7
 
 
 def test_export_appends_files_that_embed_the_schema(spark, tmp_path):

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from duebook.plans.catalog import QUERIES
+from duebook.session import side_by_side
 from tests.comparison import assert_matches_sql
 
 
@@ -18,19 +20,16 @@ EXACT = [name for name in QUERIES if sql_of(name)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_book(spark, sample_book, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_book), sql_of(name), sample_book) > 0
+def test_query_matches_its_sql(spark, sample_book, awkward_book, empty_book, name):
+    def compare(book: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, book), sql_of(name), book)
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_book(spark, awkward_book, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_book), sql_of(name), awkward_book) > 0
+    books = (sample_book, awkward_book, empty_book)
+    sample_rows, awkward_rows, _ = side_by_side(spark, *(partial(compare, book) for book in books))
+    assert sample_rows > 0
+    assert awkward_rows > 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_book(spark, empty_book, name):
-    result = QUERIES[name](spark, empty_book)
-    if name in EXACT:
-        assert_matches_sql(result, sql_of(name), empty_book)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+def test_other_queries_give_no_rows_for_an_empty_book(spark, empty_book, name):
+    assert QUERIES[name](spark, empty_book).collect() == []

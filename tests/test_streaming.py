@@ -27,8 +27,9 @@ class Feed:
     def deliver(self, **records):
         self.deliveries += 1
         for table in self.tables:
-            path = self.tmp_path / "feed" / f"{table}.parquet" / f"{self.deliveries}.parquet"
-            write_table(path, table, records.get(table, []))
+            upload = self.tmp_path / "feed" / f"{table}.parquet" / ".upload"
+            write_table(upload, table, records.get(table, []))
+            upload.rename(upload.with_name(f"{self.deliveries}.parquet"))
 
     def restart(self):
         return self.job(self.book.spark, str(self.tmp_path / "job"))
@@ -116,3 +117,26 @@ def test_files_are_ingested_exactly_once(spark, tmp_path):
         forget_last_commit(tmp_path / "job")
     assert rows(totals) == [("a.csv", 2, 1, 200, 180), ("b.csv", 0, 1, 0, 0)]
     assert Counter(row.reason for row in job.stored().quarantined.collect()) == {"field_count": 1, "number": 1}
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LatestBalance, ["account_months"])
+    feed.deliver(account_months=[statement()])
+    feed.catch_up()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
+    feed = Feed(spark, tmp_path, InstallmentDedup, ["installments"])
+    record, job = installment(), feed.restart()
+    feed.deliver(installments=[record])
+    query = job.start(feed.book.stream("installments"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver(installments=[record, installment(month=2), installment(due_date="soon")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 2
+    assert rows(job.stored().quarantined, "raw_due_date", "reason") == [("soon", "no valid due_date")]
