@@ -5,11 +5,14 @@ import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from duebook.jobs import exports, feed_audit, loads, maintenance, reports, running_scores
+from duebook.operators import quality
 from duebook.operators.rules import AS_CODED, DOCUMENTED
 from duebook.plans.catalog import QUERIES
 from duebook.session import build_session
+from duebook.sources import avro, text
 from duebook.sources.book import Book
 from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.versions import VersionedFolder
@@ -87,6 +90,17 @@ def _reject_report(spark: SparkSession, args: argparse.Namespace) -> None:
     feed_audit.reject_report(spark, args.loans, args.spend, args.output)
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what files hold before loading them: a CSV profile and first rows, or Avro files per schema and problem."""
+    if args.format == "avro":
+        files = avro.describe_folder(spark, args.source).groupBy("problem", "record_name", "fields")
+        files.agg(F.count("*").alias("files"), F.min("file_name").alias("example")).show(truncate=False, vertical=True)
+    else:
+        table = text.read_csv_inferred(spark, args.source)
+        quality.profile(table, args.source).show(len(table.columns))
+        table.show()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a feed's files into a typed table."""
     LOADS[args.feed](spark, args.source, args.output, args.strict)
@@ -160,6 +174,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], st
     "penalty-report": (_penalty_report, "--loans --spend --output --format --rules"),
     "scorecard": (_scorecard, "--loans --spend --output --rules"),
     "reject-report": (_reject_report, "--loans --spend --output"),
+    "inspect": (_inspect, "--source --format"),
     "load": (_load, "feed --source --output --strict"),
     "export": (_export, "table --book --output --format"),
     "export-dimensions": (_export_dimensions, "--book --output --years --end-year"),

@@ -51,7 +51,7 @@ def export_csv(rows: DataFrame, layout: Layout, output: str) -> Sifted:
 def export_avro(rows: DataFrame, layout: Layout, output: str) -> Sifted:
     """Append rows to the Avro ``files`` in ``output``, and those that break the schema to its ``quarantine``.
 
-    The result covers this run and all earlier ones.
+    Every run appends, so pass only rows that are not exported yet. The result covers all runs so far.
     """
     spark = rows.sparkSession
     judged = rows.withColumn("reason", feeds.schema_violation(layout))

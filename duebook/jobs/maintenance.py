@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_month
+from duebook.jobs.deliveries import unfinished_years
 from duebook.operators import cleaning, corrections, score_analysis, sketches
-from duebook.operators.deliveries import yearly_deliveries
 from duebook.operators.rules import AS_CODED, CAUSES, Rules
 from duebook.sources.book import SCHEMAS
 from duebook.sources.tables import KeyedTable, LogTable, MonthlyTable
@@ -18,7 +18,7 @@ class InstallmentTable:
     """One row per installment record, with the corrections merged in so far.
 
     Each record remembers the correction that last changed it, and deleted records stay as hidden markers,
-    so corrections may come in any order and any number of times.
+    so records and corrections may come in any order and any number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,17 +29,20 @@ class InstallmentTable:
         self._records = KeyedTable(spark, f"{path}/records", schema, ["record_id"])
         self.quarantine = LogTable(spark, f"{path}/quarantine", SCHEMAS["installment_corrections"])
 
-    def create(self, delivered: DataFrame) -> None:
-        """Store the delivered records, unless that was done before."""
+    def add(self, delivered: DataFrame, delivery: str) -> None:
+        """Store the records that are new. One whose correction came first counts as updated from now on."""
+        stored = self._records.read(like=delivered)
         unchanged = {"origin": F.lit("original"), "correction_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._records.upsert(corrections.distinct_records(delivered).withColumns(unchanged), "created")
+        new = corrections.distinct_records(delivered).join(stored, "record_id", "left_anti").withColumns(unchanged)
+        overtaken = stored.where(F.col("origin") == "inserted").withColumn("origin", F.lit("updated"))
+        self._records.upsert(new.unionByName(overtaken), f"records-{delivery}")
 
     def merge(self, changes: DataFrame, delivery: str) -> None:
         """Apply a delivery of corrections, all or nothing. Those of an unknown type are quarantined."""
-        label = f"delivery-{delivery}"
+        label = f"corrections-{delivery}"
         self.quarantine.append(changes.where(~corrections.is_known_change()), label)
         decisions = corrections.deciding_corrections(changes)
-        stored = self._records.read(like=changes.select("record_id")).select(
+        stored = self._records.read(like=changes).select(
             "record_id", "origin", F.col("correction_id").alias("applied_id")
         )
         newer = decisions.join(stored, "record_id", "left").where(
@@ -74,10 +77,10 @@ class StatementTable:
         return self._statements.read()
 
 
-def merge_corrections(installments: DataFrame, changes: DataFrame, output: str, delivery: str = "first") -> DataFrame:
-    """Store the installments if they are not stored yet, merge a delivery of corrections, and return the table."""
+def merge_corrections(installments: DataFrame, changes: DataFrame, output: str, delivery: str) -> DataFrame:
+    """Store the records that are not stored yet, merge a delivery of corrections, and return the table."""
     table = InstallmentTable(installments.sparkSession, output)
-    table.create(installments)
+    table.add(installments, delivery)
     table.merge(changes, delivery)
     return table.read()
 
@@ -85,7 +88,7 @@ def merge_corrections(installments: DataFrame, changes: DataFrame, output: str,
 def upsert_statements(account_months: DataFrame, output: str) -> DataFrame:
     """Upsert account rows year by year of receipt, starting with the first unfinished year."""
     table = StatementTable(account_months.sparkSession, output)
-    for year, (delivered,) in yearly_deliveries(account_months):
+    for year, (delivered,) in unfinished_years(output, account_months):
         table.upsert(delivered, str(year))
     return table.read()
 
@@ -109,7 +112,7 @@ def backfill_score_history(
     return table.read()
 
 
-def summarize_late_payers(installments: DataFrame, output: str, delivery: str = "first") -> DataFrame:
+def summarize_late_payers(installments: DataFrame, output: str, delivery: str) -> DataFrame:
     """Store a delivery's late-payer sketches, and estimate from those of all deliveries so far."""
     stored = LogTable(installments.sparkSession, output, "category string, due_month date, sketch binary")
     stored.append(sketches.late_payer_sketches(installments), f"delivery-{delivery}")

@@ -15,7 +15,7 @@ from duebook.sources import text
 from duebook.sources.layouts import LOANS, SPENDING, Layout
 from duebook.sources.quarantine import sift
 from duebook.sources.versions import VersionedFolder
-from duebook.workspace import written
+from duebook.workspace import materialize, written
 
 # The fields that the rules use. A fault in any other field does not cost a line its place in the scores.
 SCORED_FIELDS = {
@@ -95,5 +95,5 @@ def ranked_scorecard(
         profile.write.parquet(f"{folder}/profile")
         by_pair = replace(rules, count_shortfalls_by="pair")
         scores = scoring.scorecard(cleaning.with_due_month(installments), statements, by_pair)
-        ranked = with_rank(written(scores, f"{folder}/points"), "sum_points", "points_rank")
+        ranked = with_rank(materialize(scores, "scores"), "sum_points", "points_rank")
         return scoring.sort_by_points(written(scoring.sort_by_points(ranked), f"{folder}/scorecard"))

@@ -1,21 +1,35 @@
 """Scores that are brought up to date delivery by delivery, without rescoring the whole history."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.domain import BALANCE
 from duebook.functions.arithmetic import zero_if_null
+from duebook.jobs.deliveries import unfinished_years
 from duebook.operators import cleaning, scoring
-from duebook.operators.deliveries import yearly_deliveries
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.operators.scoring import COUNTERS, CUSTOMER_MONTH
 from duebook.sources.tables import KeyedTable, LogTable
+from duebook.sources.versions import VersionedFolder
 
 
 def _bigints(*names: str) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
+def _pin_rules(folder: VersionedFolder, rules: Rules) -> None:
+    """Note the rules on first use and refuse others later, under which the stored counters would be wrong."""
+    label = "_".join(str(setting) for setting in astuple(rules))
+    pinned = folder.committed()
+    if not pinned:
+        with folder.new_version(label=label):
+            return
+    if pinned[0].label != label:
+        raise ValueError(f"These scores were begun under other rules ({pinned[0].label}); use a new output folder")
+
+
 class RunningScores:
     """A stored scorecard and the log of its changes.
 
@@ -26,6 +40,7 @@ class RunningScores:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = AS_CODED) -> None:
         rules.require_additive()
+        _pin_rules(VersionedFolder(spark, f"{path}/rules"), rules)
         self._rules = rules
         activity = _bigints(*(name for name in COUNTERS if name != "funded"), "funding_needed", BALANCE)
         totals = _bigints("previous_points", "sum_points")
@@ -84,6 +99,6 @@ def refresh_scores(
 ) -> DataFrame:
     """Apply both tables year by year of receipt, skipping finished years, and return the change log."""
     scores = RunningScores(installments.sparkSession, output, rules)
-    for year, (payments, accounts) in yearly_deliveries(installments, account_months):
+    for year, (payments, accounts) in unfinished_years(output, installments, account_months):
         scores.apply(year, cleaning.complete_installments(payments), cleaning.dated_statements(accounts))
     return scores.changes().withColumnRenamed("delivery", "delivery_year")

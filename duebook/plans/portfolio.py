@@ -75,7 +75,7 @@ def missed_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_late_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct late payers per month and trailing year, from stored mergeable sketches."""
     installments = Book(spark, data_dir).installments()
-    return maintenance.summarize_late_payers(installments, scratch_folder(spark, "late-payers"))
+    return maintenance.summarize_late_payers(installments, scratch_folder(spark, "late-payers"), delivery="all")
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:

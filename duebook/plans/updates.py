@@ -16,9 +16,8 @@ from duebook.workspace import scratch_folder
 def merge_installment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installment records after the corrections feed is merged in, each with its origin."""
     book = Book(spark, data_dir)
-    return maintenance.merge_corrections(
-        book.table("installments"), book.table("installment_corrections"), scratch_folder(spark, "installments")
-    )
+    tables = book.table("installments"), book.table("installment_corrections")
+    return maintenance.merge_corrections(*tables, scratch_folder(spark, "installments"), delivery="all")
 
 
 def upsert_account_months(spark: SparkSession, data_dir: str) -> DataFrame:

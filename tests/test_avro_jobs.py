@@ -9,7 +9,7 @@ import pytest
 
 from duebook.jobs import exports, loads, reports
 from duebook.plans.feeds import avro_schema_inventory
-from duebook.sources import avro_container
+from duebook.sources import avro, avro_container
 from duebook.sources.book import Book
 from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.quarantine import RejectedInputError
@@ -87,6 +87,12 @@ def test_inventory_agrees_with_a_full_decode(spark, large_book):
     assert rows(avro_schema_inventory(spark, large_book)) == in_order(expected)
 
 
+def test_the_ends_of_large_files_tell_the_same_as_their_blocks(spark, loans):
+    whole, ends = (avro.describe_folder(spark, loans, whole_check_bytes=limit) for limit in (10**6, 0))
+    assert rows(ends, "file_name", "problem", "fields") == rows(whole, "file_name", "problem", "fields")
+    assert rows(ends.select("records").distinct()) == [(None,)]
+
+
 def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, loans, tmp_path):
     for _ in range(2):
         load = loads.load_installments_avro(spark, loans, str(tmp_path / "out"))

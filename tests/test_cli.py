@@ -44,6 +44,7 @@ def test_from_export_to_reports(run, book, tmp_path):
     feeds = f"--loans {loans} --spend {spend}"
     [shard] = Path(run(f"penalty-report {feeds} --output {tmp_path}/a --rules documented")).glob("report/*.csv")
     assert shard.read_text().splitlines()[1] == "C1, debtor-3 skipper-1 not full paid-1 , 5"
+    assert "payment_amount_in_usd" in run(f"inspect --source {loans}")
     assert "points_rank" in run(f"scorecard {feeds} --output {tmp_path}/b")
     for number, command in enumerate(
         [f"reject-report {feeds}", f"load installments-csv --strict --source {loans}", f"ingest --source {loans}"]
@@ -51,10 +52,14 @@ def test_from_export_to_reports(run, book, tmp_path):
         assert any(Path(run(f"{command} --output {tmp_path}/{number}")).rglob("*.parquet"))
 
 
+def test_exported_avro_can_be_inspected(run, book, tmp_path):
+    output = run(f"export installments --format avro --book {book} --output {tmp_path}")
+    assert "{loan_category, enum, enum}" in run(f"inspect --format avro --source {output}/files")
+
+
 @pytest.mark.parametrize(
     "command",
     [
-        "export installments --format avro",
         "export-dimensions --years 1",
         "schedule --format avro",
         "panel",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.jobs import maintenance, running_scores
-from duebook.operators.deliveries import yearly_deliveries
+from duebook.operators.rules import AS_CODED, DOCUMENTED
 from duebook.plans import scores_sql, updates_sql
 from duebook.sources.book import Book
 from duebook.sources.tables import KeyedTable, LogTable
@@ -55,12 +55,13 @@ def test_corrections_merge_in_any_order_any_number_of_times(spark, awkward_book,
     book = Book(spark, awkward_book)
     changes, newer = book.table("installment_corrections"), F.col("correction_id") >= 60
     table = maintenance.InstallmentTable(spark, str(tmp_path))
-    table.create(book.table("installments"))
+    table.add(book.table("installments").where(F.col("payment_amount_in_usd") > 0), "first")
     original = rows(table.read())
     with stopped_at_commit(2):
         table.merge(changes.where(newer), "newer")
     assert rows(table.read()) == original
     table.merge(changes.where(newer), "newer")
+    table.add(book.table("installments"), "second")
     table.merge(changes.where(~newer), "older")
     assert {row.change_type for row in table.quarantine.read().collect()} == {"DELETE", None}
     table.merge(changes, "all again")
@@ -70,7 +71,7 @@ def test_corrections_merge_in_any_order_any_number_of_times(spark, awkward_book,
 def test_statement_upserts_resume_after_a_stop(spark, awkward_book, tmp_path):
     book = Book(spark, awkward_book)
     delivered = book.table("account_months")
-    with stopped_at_commit(4):
+    with stopped_at_commit(5):
         maintenance.upsert_statements(delivered, str(tmp_path))
     result = maintenance.upsert_statements(delivered, str(tmp_path))
     assert_matches_sql(result, updates_sql.UPSERT_ACCOUNT_MONTHS, awkward_book)
@@ -80,16 +81,16 @@ def test_statement_upserts_resume_after_a_stop(spark, awkward_book, tmp_path):
 
 def test_statement_deliveries_may_come_in_any_order(spark, awkward_book, tmp_path):
     table = maintenance.StatementTable(spark, str(tmp_path))
-    deliveries = [tables[0] for _, tables in yearly_deliveries(Book(spark, awkward_book).table("account_months"))]
-    for number, delivery in enumerate([*reversed(deliveries), deliveries[1]]):
-        table.upsert(delivery, str(number))
+    delivered = Book(spark, awkward_book).table("account_months")
+    for number, part in enumerate([2, 1, 0, 1]):
+        table.upsert(delivered.where(F.col("statement_id") % 3 == part), str(number))
     assert_matches_sql(table.read(), updates_sql.UPSERT_ACCOUNT_MONTHS, awkward_book)
 
 
 def test_score_refresh_resumes_after_a_stop_at_each_step(spark, awkward_book, tmp_path):
     book = Book(spark, awkward_book)
     arguments = book.table("installments"), book.table("account_months"), str(tmp_path)
-    for commit in (4, 2, 2):
+    for commit in (6, 2, 2, 2):
         with stopped_at_commit(commit):
             running_scores.refresh_scores(*arguments)
     assert_matches_sql(running_scores.refresh_scores(*arguments), updates_sql.INCREMENTAL_SCORE_REFRESH, awkward_book)
@@ -97,6 +98,19 @@ def test_score_refresh_resumes_after_a_stop_at_each_step(spark, awkward_book, tm
     assert_matches_sql(stored, scores_sql.SCORECARD, awkward_book)
 
 
+def test_score_refresh_refuses_a_grown_year_and_other_rules(spark, tmp_path):
+    def refresh(count, rules=AS_CODED):
+        book = Book(spark, write_book(tmp_path / "book", installments=[installment()] * count))
+        tables = book.table("installments"), book.table("account_months")
+        return running_scores.refresh_scores(*tables, str(tmp_path / "out"), rules)
+
+    assert rows(refresh(1)) == rows(refresh(1)) == [(2021, "C1", None, 0)]
+    with pytest.raises(ValueError, match="now has 2"):
+        refresh(2)
+    with pytest.raises(ValueError, match="other rules"):
+        refresh(1, DOCUMENTED)
+
+
 def test_rerunning_months_of_the_history_replaces_only_those(spark, tmp_path):
     def backfill(name, installments, months=None):
         book = Book(spark, write_book(tmp_path / name, installments=installments))
