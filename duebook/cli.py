@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from duebook.jobs import exports, feed_audit, loads, maintenance, reports, running_scores
+from duebook.layouts import LOANS, SPENDING
 from duebook.operators import quality
 from duebook.operators.rules import AS_CODED, DOCUMENTED
 from duebook.plans.catalog import QUERIES
 from duebook.session import build_session
 from duebook.sources import avro, text
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.versions import VersionedFolder
 from duebook.streaming import customers, ingest, payments
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import DAY_FIRST_FORMAT
 from duebook.functions.text import trim
+from duebook.layouts import CUSTOMERS, Layout
 from duebook.operators import accounts, feeds, schedule
 from duebook.operators.calendar import month_calendar
+from duebook.session import side_by_side
 from duebook.sources import avro, text
-from duebook.sources.layouts import CUSTOMERS, Layout
 from duebook.sources.quarantine import Sifted
 from duebook.sources.versions import VersionedFolder
 from duebook.workspace import written
@@ -43,9 +44,14 @@ def export_csv(rows: DataFrame, layout: Layout, output: str) -> Sifted:
     spark = rows.sparkSession
     judged = feeds.format_lines(rows, layout.names, separator=",", reserved=',"\r\n')
     with VersionedFolder(spark, output).new_version() as folder:
-        text.write_lines(_fitting(judged).select("line"), f"{folder}/files", layout.header)
-        lines = text.data_lines(spark.read, f"{folder}/files").select(F.col("raw_line").alias("csv_line"))
-        return Sifted(lines, _quarantine(judged, folder))
+        _, quarantined = side_by_side(
+            spark,
+            lambda: text.write_lines(_fitting(judged).select("line"), f"{folder}/files", layout.header),
+            lambda: _quarantine(judged, folder),
+        )
+    # No data line can equal the header, which has names where the layout has numbers.
+    lines = spark.read.text(f"{folder}/files").where(F.col("value") != layout.header)
+    return Sifted(lines.toDF("csv_line"), quarantined)
 
 
 def export_avro(rows: DataFrame, layout: Layout, output: str) -> Sifted:
@@ -55,8 +61,11 @@ def export_avro(rows: DataFrame, layout: Layout, output: str) -> Sifted:
     """
     spark = rows.sparkSession
     judged = rows.withColumn("reason", feeds.schema_violation(layout))
-    avro.append_records(_fitting(judged), f"{output}/files", layout)
-    judged.dropna(subset="reason").write.mode("append").parquet(f"{output}/quarantine")
+    side_by_side(
+        spark,
+        lambda: avro.append_records(_fitting(judged), f"{output}/files", layout),
+        lambda: judged.dropna(subset="reason").write.mode("append").parquet(f"{output}/quarantine"),
+    )
     return Sifted(
         avro.read_records(spark, f"{output}/files", layout).drop("file_name"),
         spark.read.schema(judged.schema).parquet(f"{output}/quarantine"),

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.layouts import LOANS, SPENDING
 from duebook.operators import feeds
 from duebook.sources import text
-from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.versions import VersionedFolder
 from duebook.workspace import materialize, written
 

@@ -10,6 +10,7 @@ from duebook.functions.dates import parse_month
 from duebook.jobs.deliveries import unfinished_years
 from duebook.operators import cleaning, corrections, score_analysis, sketches
 from duebook.operators.rules import AS_CODED, CAUSES, Rules
+from duebook.session import side_by_side
 from duebook.sources.book import SCHEMAS
 from duebook.sources.tables import KeyedTable, LogTable, MonthlyTable
 
@@ -70,8 +71,11 @@ class StatementTable:
     def upsert(self, delivered: DataFrame, delivery: str) -> None:
         """Apply a delivery, unless it is finished already. Rows without a valid month are quarantined."""
         label = f"delivery-{delivery}"
-        self.quarantine.append(delivered.where(parse_month("month").isNull()), label)
-        self._statements.upsert(cleaning.current_statements(cleaning.dated_statements(delivered)), label)
+        side_by_side(
+            delivered.sparkSession,
+            lambda: self._statements.upsert(cleaning.current_statements(cleaning.dated_statements(delivered)), label),
+            lambda: self.quarantine.append(delivered.where(parse_month("month").isNull()), label),
+        )
 
     def read(self) -> DataFrame:
         return self._statements.read()

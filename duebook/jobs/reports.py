@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.domain import BALANCE
 from duebook.jobs.loads import screen_avro_files
+from duebook.layouts import LOANS, SPENDING, Layout
 from duebook.operators import cleaning, feeds, quality, report, scoring
 from duebook.operators.ranking import with_rank
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.session import side_by_side
 from duebook.sources import text
-from duebook.sources.layouts import LOANS, SPENDING, Layout
 from duebook.sources.quarantine import sift
 from duebook.sources.versions import VersionedFolder
 from duebook.workspace import materialize, written

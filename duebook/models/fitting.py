@@ -21,13 +21,17 @@ def feature_table(rows: DataFrame, kept: Sequence[Column | str], features: Mappi
 def fit_probability(training: DataFrame, label: str, features: Sequence[str], penalty: float = 1e-3) -> Column:
     """The chance that a 0/1 ``label`` is 1, by logistic regression, as a column over the features.
 
-    Until training has seen both outcomes there is nothing to learn, and the chance is their smoothed share.
+    Rows whose features agree to one decimal are merged into one weighted row, so the many passes of the
+    solver run over a table that stops growing with the book. Until training has seen both outcomes there
+    is nothing to learn, and the chance is their smoothed share.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-    regression = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4)
-    model = regression.fit(_vectors(training, label, features))
+    rounded = ((F.rint(F.col(name) * 10) / 10).alias(name) for name in features)
+    cells = materialize(training.groupBy(label, *rounded).count(), "training-cells")
+    outcomes = dict(cells.groupBy(label).sum("count").collect())
+    if len(outcomes) < 2:
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+    regression = LogisticRegression(labelCol=label, weightCol="count", regParam=penalty, tol=1e-4)
+    model = regression.fit(_with_vector(cells, features))
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
@@ -38,12 +42,12 @@ def fit_value(training: DataFrame, label: str, features: Sequence[str], fallback
     """
     if training.isEmpty():
         return fallback.cast("double")
-    model = LinearRegression(labelCol=label, solver="normal", regParam=1.0).fit(_vectors(training, label, features))
+    model = LinearRegression(labelCol=label, solver="normal", regParam=1.0).fit(_with_vector(training, features))
     return _linear(model.intercept, model.coefficients, features)
 
 
-def _vectors(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    return rows.select(label, array_to_vector(F.array(*features)).alias("features"))
+def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
 def _linear(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:

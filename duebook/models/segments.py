@@ -32,14 +32,14 @@ def segment_customers(shares: DataFrame, tolerance: float = 0.005, max_passes: i
     """
     customers = materialize(shares, "repayment-shares")
     mean_late, mean_short = customers.agg(F.avg("late_share"), F.avg("short_share")).first()
+    if mean_late is None:
+        return customers.withColumn("segment", F.lit(0))
     segment = (F.col("late_share") > mean_late).cast("int") * 2 + (F.col("short_share") > mean_short).cast("int")
     moves = _moves(customers, segment, segment)
-    for _ in range(max_passes if moves else 0):
+    for _ in range(max_passes):
         nearest = _nearest(_centres(customers, moves))
         moves = _moves(customers, segment, nearest)
-        movers = sum(move.customers for move in moves if move.old != move.new)
-        fills_a_segment = not {move.new for move in moves} <= {move.old for move in moves}
-        if movers <= tolerance * sum(move.customers for move in moves) and not fills_a_segment:
+        if _is_settled(moves, tolerance):
             break
         segment = nearest
     return customers.withColumn("segment", segment)
@@ -51,6 +51,13 @@ def _moves(customers: DataFrame, old: Column, new: Column) -> list[Row]:
     return pairs.agg(F.count("*").alias("customers"), F.array(*map(F.sum, SHARES)).alias("totals")).collect()
 
 
+def _is_settled(moves: list[Row], tolerance: float) -> bool:
+    """Whether few customers would move, and none of them into a segment that is still empty."""
+    movers = sum(move.customers for move in moves if move.old != move.new)
+    in_use = {move.old for move in moves}
+    return movers <= tolerance * sum(move.customers for move in moves) and all(move.new in in_use for move in moves)
+
+
 def _centres(customers: DataFrame, moves: list[Row]) -> list[list[float]]:
     """The mean of each new segment. An empty one restarts at the customer farthest from all others."""
     centres = {}

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators import scoring
 from duebook.operators.cleaning import PAYMENT_COLUMNS, complete_installments, widen_amounts
-from duebook.operators.relational import latest
+from duebook.operators.relational import latest, sums
 from duebook.operators.rules import AS_CODED, Rules
-from duebook.operators.scoring import subgroup_counters, total_points
+from duebook.operators.scoring import COUNTERS
 
 RECORD_COLUMNS = ("record_id", "customer_id", "loan_id", *PAYMENT_COLUMNS)
 
@@ -18,7 +19,7 @@ def is_known_change() -> Column:
 
 def distinct_records(delivered: DataFrame) -> DataFrame:
     """The correctable columns of each installment record, once."""
-    return widen_amounts(delivered.select(*RECORD_COLUMNS)).distinct()
+    return widen_amounts(delivered.select(*RECORD_COLUMNS)).dropDuplicates(["record_id"])
 
 
 def deciding_corrections(corrections: DataFrame) -> DataFrame:
@@ -36,18 +37,22 @@ def score_changes(
 
     Each record is tagged with the sides it is on, so that both are scored in one pass.
     """
+    rules.require_additive()
+    before, after, both = F.lit([False]), F.lit([True]), F.lit([False, True])
     decisions = deciding_corrections(corrections)
-    untouched = F.col("correction_id").isNull()
     originals = (
         distinct_records(delivered)
         .join(decisions.select("record_id", "correction_id"), "record_id", "left")
-        .select(*RECORD_COLUMNS, F.when(untouched, F.lit([False, True])).otherwise(F.lit([False])).alias("sides"))
+        .select(*RECORD_COLUMNS, F.when(F.col("correction_id").isNull(), both).otherwise(before).alias("sides"))
     )
-    upserts = decisions.where(~F.col("deleted")).select(*RECORD_COLUMNS, F.lit([True]).alias("sides"))
+    upserts = decisions.where(~F.col("deleted")).select(*RECORD_COLUMNS, after.alias("sides"))
     records = complete_installments(originals.union(upserts)).withColumn("corrected", F.explode("sides"))
-    points = total_points(rules)
+    balances = statements.withColumn("corrected", F.explode(both))
+    points = scoring.total_points(rules)
     return (
-        subgroup_counters(records, statements, "corrected", rules)
+        scoring.month_facts(records, balances, rules, scenario=["corrected"])
+        .groupBy("customer_id", "corrected")
+        .agg(*sums(*COUNTERS))
         .groupBy("customer_id")
         .agg(
             F.sum(F.when(F.col("corrected"), 0).otherwise(points)).alias("points_before"),

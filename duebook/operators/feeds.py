@@ -3,6 +3,7 @@
 A row that cannot be converted is never dropped: it gets a ``reason``, which is null for good rows.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_day_first, parse_month
 from duebook.functions.text import is_blank, null_if_empty, parse_integer, split_csv, split_plain, trim, trim_all
+from duebook.layouts import Kind, Layout
 from duebook.operators.relational import with_columns_once
-from duebook.sources.layouts import Kind, Layout
 from duebook.workspace import materialize
 
 _PARSERS = {
@@ -111,11 +112,10 @@ def format_lines(rows: DataFrame, names: Sequence[str], separator: str, reserved
 
     ``reason`` names the first column that holds one of the ``reserved`` characters.
     """
-    text_columns = [name for name in names if dict(rows.dtypes)[name] == "string"]
     clashes = (
-        F.when(F.col(name).contains(character), f"reserved character in {name}")
-        for name in text_columns
-        for character in reserved
+        F.when(F.col(name).rlike(f"[{re.escape(reserved)}]"), f"reserved character in {name}")
+        for name, data_type in rows.select(*names).dtypes
+        if data_type == "string"
     )
     values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
     return rows.withColumns({"line": F.concat_ws(separator, *values), "reason": F.coalesce(*clashes)})

@@ -10,7 +10,7 @@ from duebook.functions.loans import is_late, is_missed, is_short
 from duebook.operators.cleaning import dated_installments, dated_statements, typed_installments, widen_amounts
 from duebook.operators.relational import latest, lookup_join
 from duebook.operators.rules import AS_CODED, Rules
-from duebook.operators.scoring import CUSTOMER_MONTH, highest_balances, known_balances
+from duebook.operators.scoring import CUSTOMER_MONTH, funded_installments, known_balances
 
 
 def installment_flags(delivered: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def payment_tolerance(installments: DataFrame, percent: int = 10) -> DataFrame:
 
 
 def funded_shortfalls(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
-    """The short payments that the month's highest balance could have improved on."""
-    with_balance = lookup_join(installments.where(is_short()), highest_balances(statements), CUSTOMER_MONTH, "inner")
-    return with_balance.where(rules.funding_needed() < F.col(BALANCE)).select(
+    """Each funded short payment with its shortfall, and whether the balance covered the whole amount due."""
+    return funded_installments(installments, statements, rules).select(
         "record_id",
         "customer_id",
         "loan_id",

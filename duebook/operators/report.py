@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.arrays import rows_of
 from duebook.functions.text import trim
+from duebook.operators.cleaning import complete_installments
 from duebook.operators.ranking import top_rows
 from duebook.operators.relational import latest
 from duebook.operators.rules import AS_CODED, CAUSES, Rules
@@ -65,11 +66,10 @@ def summarize_causes(ledger: DataFrame) -> DataFrame:
     return _report(customers, F.col("entries.text"))
 
 
-def top_penalised(scores: DataFrame, installments: DataFrame, count: int = 100) -> DataFrame:
-    """The customers with the most points, in order, named as on their newest installment."""
+def top_penalised(scores: DataFrame, delivered: DataFrame, count: int = 100) -> DataFrame:
+    """The customers with the most points, in order, named as on their newest complete installment."""
     flagged = scores.where(F.col("sum_points") > 0).select("customer_id", "sum_points")
     top = top_rows(flagged, count, F.desc("sum_points"), "customer_id")
-    records = installments.select("customer_id", "record_id", "first_name", "last_name")
-    named = latest(records.join(F.broadcast(top), "customer_id"), top.columns, "record_id")
+    named = latest(complete_installments(delivered.join(F.broadcast(top), "customer_id")), top.columns, "record_id")
     names = [trim(name).alias(name) for name in ("first_name", "last_name")]
     return named.select("place", "customer_id", *names, "sum_points").orderBy("place").limit(count)

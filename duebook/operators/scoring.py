@@ -33,10 +33,10 @@ def payment_counters(rules: Rules = AS_CODED) -> list[Column]:
     ]
 
 
-def known_balances(statements: DataFrame) -> DataFrame:
+def known_balances(statements: DataFrame, *also: str) -> DataFrame:
     """The statements that give a balance, keyed like installments."""
     with_balance = statements.where(F.col(BALANCE).isNotNull())
-    return with_balance.select("customer_id", F.col("month").alias("due_month"), BALANCE)
+    return with_balance.select("customer_id", F.col("month").alias("due_month"), BALANCE, *also)
 
 
 def highest_balances(statements: DataFrame) -> DataFrame:
@@ -50,16 +50,20 @@ def is_funded(needed: Column, balance: Column) -> Column:
 
 
 def month_activity(
-    installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED, extra: Sequence[Column] = ()
+    installments: DataFrame,
+    statements: DataFrame,
+    rules: Rules = AS_CODED,
+    extra: Sequence[Column] = (),
+    scenario: Sequence[str] = (),
 ) -> DataFrame:
     """Payment counters, the least funding needed and the highest balance, per customer and month.
 
     Months with only a statement are included. Stacking both inputs under one aggregate does the work of
     a join without its sorts. ``extra`` are further aggregates over the installments' columns, which are
-    null in the stacked statement rows.
+    null in the stacked statement rows. ``scenario`` are columns of both inputs to keep apart by.
     """
-    stacked = installments.unionByName(known_balances(statements), allowMissingColumns=True)
-    return stacked.groupBy(*CUSTOMER_MONTH).agg(
+    stacked = installments.unionByName(known_balances(statements, *scenario), allowMissingColumns=True)
+    return stacked.groupBy(*CUSTOMER_MONTH, *scenario).agg(
         *payment_counters(rules),
         F.min(rules.funding_needed()).alias("funding_needed"),
         F.max(BALANCE).alias(BALANCE),
@@ -68,10 +72,14 @@ def month_activity(
 
 
 def month_facts(
-    installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED, extra: Sequence[Column] = ()
+    installments: DataFrame,
+    statements: DataFrame,
+    rules: Rules = AS_CODED,
+    extra: Sequence[Column] = (),
+    scenario: Sequence[str] = (),
 ) -> DataFrame:
     """``COUNTERS`` and the highest balance for each customer and ``due_month`` with installments."""
-    months = month_activity(installments, statements, rules, extra).where(F.col("installment_count") > 0)
+    months = month_activity(installments, statements, rules, extra, scenario).where(F.col("installment_count") > 0)
     return months.withColumn("funded", is_funded(F.col("funding_needed"), F.col(BALANCE)))
 
 
@@ -80,9 +88,13 @@ def customer_counters(installments: DataFrame, statements: DataFrame, rules: Rul
     rules.require_free_names([*installments.columns, *COUNTERS, "funding_needed", BALANCE])
     earned = {rule.name: rule.earned() for rule in rules.row_rules}
     measures = [value.alias(name) for rule in rules.history_rules for name, value in rule.measures.items()]
-    months = month_facts(installments.withColumns(earned), statements, rules, sums(*earned))
-    counters = months.groupBy("customer_id").agg(*sums(*COUNTERS, *earned), *measures)
-    if rules.count_shortfalls_by == "month":
+    judged, by_month = installments.withColumns(earned), rules.count_shortfalls_by == "month"
+    if by_month or measures:
+        months = month_facts(judged, statements, rules, sums(*earned))
+        counters = months.groupBy("customer_id").agg(*sums(*COUNTERS, *earned), *measures)
+    else:
+        counters = judged.groupBy("customer_id").agg(*payment_counters(rules), *sums(*earned))
+    if by_month:
         return counters
     pairs = funded_pair_counts(installments, statements, rules).select("customer_id", "funded_pairs")
     return counters.join(pairs, "customer_id", "left").withColumn("funded", zero_if_null("funded_pairs"))
@@ -115,20 +127,10 @@ def funded_pair_counts(installments: DataFrame, statements: DataFrame, rules: Ru
     )
 
 
-def subgroup_counters(
-    installments: DataFrame, statements: DataFrame, subgroup: str, rules: Rules = AS_CODED
-) -> DataFrame:
-    """``COUNTERS`` per customer and value of ``subgroup``, each judged against the whole balance."""
-    rules.require_additive()
-    months = installments.groupBy(*CUSTOMER_MONTH, subgroup).agg(
-        *payment_counters(rules), F.min(rules.funding_needed()).alias("funding_needed")
-    )
-    return (
-        lookup_join(months, highest_balances(statements), CUSTOMER_MONTH)
-        .withColumn("funded", is_funded(F.col("funding_needed"), F.col(BALANCE)))
-        .groupBy("customer_id", subgroup)
-        .agg(*sums(*COUNTERS))
-    )
+def funded_installments(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
+    """The short payments that the month's highest balance could have funded, with that balance."""
+    short = lookup_join(installments.where(is_short()), highest_balances(statements), CUSTOMER_MONTH, "inner")
+    return short.where(rules.funding_needed() < F.col(BALANCE))
 
 
 def total_points(rules: Rules = AS_CODED) -> Column:
@@ -153,8 +155,16 @@ def scorecard(installments: DataFrame, statements: DataFrame, rules: Rules = AS_
 
 def loan_scorecard(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
     """Points for each customer's loans one by one, so that they cannot offset each other."""
-    counters = subgroup_counters(installments, statements, "loan_id", rules)
-    return points_from_counters(counters, ["customer_id", "loan_id"], rules)
+    rules.require_additive()
+    loan = ["customer_id", "loan_id"]
+    funded_months = funded_installments(installments, statements, rules).select(*loan, "due_month").distinct()
+    counters = (
+        installments.groupBy(*loan)
+        .agg(*payment_counters(rules))
+        .join(funded_months.groupBy(*loan).count(), loan, "left")
+        .withColumn("funded", zero_if_null("count"))
+    )
+    return points_from_counters(counters, loan, rules)
 
 
 def sort_by_points(scores: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import new_year
 from duebook.jobs import exports, feed_audit
+from duebook.layouts import LOANS, SPENDING, Layout
 from duebook.operators import feeds
 from duebook.sources import avro
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS, SPENDING, Layout
 from duebook.workspace import scratch_folder
 
 

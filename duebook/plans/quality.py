@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.layouts import LOANS
 from duebook.operators import identity, quality, schedule
 from duebook.operators.cleaning import widen_amounts
 from duebook.operators.ranking import head_and_tail
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

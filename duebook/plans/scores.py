@@ -76,7 +76,7 @@ def penalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_penalised_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers with the most points, with their names."""
     book = Book(spark, data_dir)
-    return report.top_penalised(_scores(book), book.installments(), count=100)
+    return report.top_penalised(_scores(book), book.table("installments"), count=100)
 
 
 def debtor_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,11 @@ class _Table:
         return self._scan_paths([version.path for version in versions])
 
     def _scan_paths(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version int")
-        return reader.option("basePath", self._folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
+        schema = f"{self.schema}, version int"
+        if not paths:
+            # The limit tells the optimiser that there are no rows, so joins with a new table cost nothing.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
 
     def _commit(self, rows: DataFrame, label: str, is_full: bool = False) -> DataFrame:
         """Write ``rows`` unless the label is committed, and return what is stored under the label."""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.domain import DUE, PAID
+from duebook.layouts import LOANS
 from duebook.operators import cleaning, feeds
 from duebook.operators.corrections import RECORD_COLUMNS
 from duebook.sources import text
-from duebook.sources.layouts import LOANS
 from duebook.sources.quarantine import Sifted, split_outcomes, with_outcome
 from duebook.streaming.job import StreamJob, first_arrivals
 

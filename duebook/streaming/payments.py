@@ -49,17 +49,25 @@ class MonthlyCollections(StreamJob):
 
     def _changes(self, arrived: DataFrame, counted: DataFrame) -> DataFrame:
         """For each arrival that is newer than the record counted so far: plus itself, and minus that record."""
-
-        def packed(records: DataFrame, name: str) -> DataFrame:
-            return records.select(*self._LOAN_MONTH, F.struct("*").alias(name))
-
-        pairs = packed(arrived, "new").join(packed(counted, "old"), self._LOAN_MONTH, "left")
-        newer = pairs.where(F.col("old").isNull() | (F.col("new.record_id") > F.col("old.record_id")))
-        signed = newer.select(rows_of([{"record": F.col("new"), "sign": 1}, {"record": F.col("old"), "sign": -1}]))
-        amounts = (F.lit(1), F.col(DUE), F.col(PAID), is_missed(), F.col("is_late"))
-        return signed.dropna().select("sign", "record.*").select(
-            *self._totals.keys,
-            *((F.col("sign") * amount.cast("long")).alias(name) for name, amount in zip(self._TOTALS, amounts)),
+        new = arrived.select(*self._LOAN_MONTH, F.struct("*").alias("new"))
+        old = counted.select(*self._LOAN_MONTH, F.struct("*").alias("old"))
+        supersedes = F.col("old").isNull() | (F.col("new.record_id") > F.col("old.record_id"))
+        entries = (
+            new.join(old, self._LOAN_MONTH, "left")
+            .where(supersedes)
+            .select(rows_of([{"record": F.col("new"), "sign": 1}, {"record": F.col("old"), "sign": -1}]))
+            .dropna(subset="record")
+            .select("sign", "record.*")
+        )
+        sign = F.col("sign").cast("long")
+        return entries.select(
+            "due_month",
+            "category",
+            sign.alias("installment_count"),
+            (sign * F.col(DUE)).alias("total_due"),
+            (sign * F.col(PAID)).alias("total_paid"),
+            (sign * is_missed().cast("int")).alias("missed"),
+            (sign * F.col("is_late").cast("int")).alias("late"),
         )
 
     def result(self) -> DataFrame:

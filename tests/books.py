@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from duebook.layouts import CUSTOMERS, LOANS, SPENDING, Layout
 from duebook.sources.book import SCHEMAS
-from duebook.sources.layouts import CUSTOMERS, LOANS, SPENDING, Layout
 
 _ARROW_TYPES = {
     "string": pa.string(),

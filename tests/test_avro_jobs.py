@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook.jobs import exports, loads, reports
+from duebook.layouts import LOANS, SPENDING
 from duebook.plans.feeds import avro_schema_inventory
 from duebook.sources import avro, avro_container
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.quarantine import RejectedInputError
 from duebook.sources.versions import VersionedFolder
 from tests.avro_files import decode, encode

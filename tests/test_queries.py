@@ -1,7 +1,6 @@
 """Every query with an exact result against its SQL, on realistic, awkward and empty books."""
 
 import importlib
-import importlib.util
 from functools import partial
 
 import pytest
@@ -10,16 +9,24 @@ from duebook.plans.catalog import QUERIES
 from duebook.session import side_by_side
 from tests.comparison import assert_matches_sql
 
+# SQL cannot state these results; the tests of sketches, models and Avro files cover them.
+WITHOUT_SQL = [
+    "approx_balance_quantiles",
+    "approx_late_payers",
+    "avro_schema_inventory",
+    "balance_forecast",
+    "loan_underpayment_model",
+    "missed_payment_model",
+    "repayment_anomalies",
+    "repayment_segments",
+]
 
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
+def sql_of(name: str) -> str:
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
-EXACT = [name for name in QUERIES if sql_of(name)]
 
-
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, sample_book, awkward_book, empty_book, name):
     def compare(book: str) -> int:
         return assert_matches_sql(QUERIES[name](spark, book), sql_of(name), book)
@@ -30,6 +37,6 @@ def test_query_matches_its_sql(spark, sample_book, awkward_book, empty_book, nam
     assert awkward_rows > 0
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_give_no_rows_for_an_empty_book(spark, empty_book, name):
     assert QUERIES[name](spark, empty_book).collect() == []

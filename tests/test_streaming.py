@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from duebook.layouts import LOANS
 from duebook.plans import updates_sql
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS
 from duebook.streaming.customers import LatestBalance, LiveScorecard, SkipperAlerts
 from duebook.streaming.ingest import CsvIngest, InstallmentDedup, landing_lines
 from duebook.streaming.payments import FundedShortfalls, MonthlyCollections

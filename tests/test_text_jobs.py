@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 from duebook.jobs import exports, feed_audit, loads, reports
+from duebook.layouts import LOANS, SPENDING
 from duebook.operators.rules import DOCUMENTED
 from duebook.plans import feeds, feeds_sql
 from duebook.sources import text
 from duebook.sources.book import Book
-from duebook.sources.layouts import LOANS, SPENDING
 from duebook.sources.quarantine import RejectedInputError
 from duebook.sources.versions import VersionedFolder
 from tests.books import installment, statement, write_book
