@@ -1,5 +1,8 @@
 """Day-first dates and calendar months."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +52,11 @@ def customer_month_key(customer_id: Column | str, date: Column | str) -> Column:
     return F.concat(customer_id, F.lit("/"), F.date_format(date, "MMyyyy"))
 
 
+def is_among(column: str, dates: Iterable[datetime.date]) -> Column:
+    """Whether a date is one of ``dates``. They are passed as text, since PySpark rejects years before 1000."""
+    return F.col(column).isin([F.lit(date.isoformat()).cast("date") for date in dates])
+
+
 def new_year(year: int) -> Column:
     """Midnight on the first of January, without a time zone, to compare with ``received_at``."""
     return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.functions.dates import is_among
 from duebook.operators.calendar import months_in
 from duebook.operators.relational import latest, matching
 from duebook.sources.versions import Version, VersionedFolder
@@ -74,7 +74,7 @@ class LogTable(_Table):
         earlier = self.read(before=label)
         if not self._live(before=label):
             return earlier
-        return matching(earlier.where(F.col(month).isin(months_in(like, month))), like, keys)
+        return matching(earlier.where(is_among(month, months_in(like, month))), like, keys)
 
 
 class KeyedTable(_Table):
@@ -134,7 +134,7 @@ class MonthlyTable(_Table):
     def replace_months(self, rows: DataFrame, months: Sequence[datetime.date] | None) -> None:
         """Replace the given months, or with ``None`` the whole table, by the rows of those months."""
         if months is not None:
-            rows = rows.where(F.col(self.month).isin(list(months)))
+            rows = rows.where(is_among(self.month, months))
         with self._folder.new_version(is_full=months is None) as path:
             rows.select(*self.columns).hint("rebalance", self.month).write.partitionBy(self.month).parquet(path)
             # A month that has lost all its rows needs a folder too, or its old rows would show through.

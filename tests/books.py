@@ -22,6 +22,7 @@ _ARROW_TYPES = {
 _ids = count(1)
 
 BAD_DATES = [None, "", "31-02-2023", "1-13-2024", "2024-01-22", "22/01/2024", "22-01-24", " 22-01-2024", "22-01-2024\n"]
+ODD_DATES = ["1-1-0001", "05-10-1582", "29-2-2000", "30-06-2024", "31-12-9998"]
 ODD_AMOUNTS = [None, 0, -5, -105, 1, 2**31 - 1, -(2**31)]
 ODD_NAMES = [None, "", "\tAda ", "ADA", "Stone, Jr.", 'Al "Ace"', "Zoë", "李", "two\nlines", "#1", "back\\slash"]
 
@@ -102,7 +103,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return datetime(year, month, 28) + lateness
 
     def date(day: int, year: int, month: int) -> str | None:
-        return mostly(rng.choice(["{}-{}-{}", "{:02}-{:02}-{}"]).format(day, month, year), BAD_DATES)
+        return mostly(rng.choice(["{}-{}-{}", "{:02}-{:02}-{}"]).format(day, month, year), BAD_DATES + ODD_DATES, 0.06)
 
     def year_and_month(index: int) -> tuple[int, int]:
         return 2022 + index // 12, index % 12 + 1
