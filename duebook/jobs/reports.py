@@ -12,7 +12,7 @@ from duebook.operators import cleaning, feeds, quality, report, scoring
 from duebook.operators.ranking import with_rank
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.session import side_by_side
-from duebook.sources import text
+from duebook.sources import avro, text
 from duebook.sources.quarantine import sift
 from duebook.sources.versions import VersionedFolder
 from duebook.workspace import materialize, written
@@ -64,15 +64,19 @@ def avro_penalty_report(
     Damaged files, and loan files of the older schema without a payment amount, are listed with the reason
     under ``refused_files`` instead of being scored as unpaid.
     """
-    with VersionedFolder(spark, output).new_version() as folder:
 
-        def records(source: str, layout: Layout) -> DataFrame:
-            refusals = f"{folder}/refused_files/feed={layout.feed}"
-            return screen_avro_files(spark, source, layout, refusals, SCORED_FIELDS[layout]).accepted
+    def run(trial_read: bool) -> DataFrame:
+        with VersionedFolder(spark, output).new_version() as folder:
+
+            def records(source: str, layout: Layout) -> DataFrame:
+                refusals = f"{folder}/refused_files/feed={layout.feed}"
+                return screen_avro_files(spark, source, layout, refusals, trial_read, SCORED_FIELDS[layout]).accepted
+
+            payments, accounts = _both_feeds(spark, records, loans, spend)
+            installments, statements = cleaning.complete_installments(payments), cleaning.dated_statements(accounts)
+            return _write_report(installments, statements, folder, rules)
 
-        payments, accounts = _both_feeds(spark, records, loans, spend)
-        installments, statements = cleaning.complete_installments(payments), cleaning.dated_statements(accounts)
-        return _write_report(installments, statements, folder, rules)
+    return avro.with_trial_read_on_failure(run)
 
 
 def ranked_scorecard(

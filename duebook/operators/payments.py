@@ -57,10 +57,17 @@ def funded_shortfalls(installments: DataFrame, statements: DataFrame, rules: Rul
 
 
 def join_account_month(installments: DataFrame, statements: DataFrame) -> DataFrame:
-    """Each short payment beside every statement of its due month, or beside nulls if there is none."""
-    short = installments.where(is_short()).select("record_id", *CUSTOMER_MONTH, DUE, PAID)
-    accounts = statements.withColumnRenamed("month", "due_month")
-    return short.join(accounts, list(CUSTOMER_MONTH), "left").select(*short.columns, "statement_id", SPEND, BALANCE)
+    """Each short payment beside every statement of its due month, or beside nulls if there is none.
+
+    Spark splits a hot key only on the left of a left join. Here it may be on either side, so the matches
+    come from an inner join and the rest is added.
+    """
+    keys = list(CUSTOMER_MONTH)
+    short = installments.where(is_short()).select("record_id", *keys, DUE, PAID)
+    accounts = statements.withColumnRenamed("month", "due_month").select(*keys, "statement_id", SPEND, BALANCE)
+    unmatched = lookup_join(short, accounts.select(*keys).distinct(), keys, "left_anti")
+    joined = short.join(accounts, keys).unionByName(unmatched, allowMissingColumns=True)
+    return joined.select(*short.columns, "statement_id", SPEND, BALANCE)
 
 
 def cogroup_customer_month(installments: DataFrame, statements: DataFrame) -> DataFrame:

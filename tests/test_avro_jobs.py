@@ -111,6 +111,17 @@ def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, l
     ]
 
 
+def test_a_file_damaged_inside_a_block_gives_nothing_either(spark, spend, tmp_path):
+    whole = encode(LOAN, MISSES)
+    # The last record's category becomes an enum index that does not exist; the framing stays intact.
+    before, _, after = whole.rpartition(b"loan-C1\x02")
+    loans = write_files(tmp_path / "loans", {"whole.avro": whole, "rotten.avro": before + b"loan-C1\x7e" + after})
+    load = loads.load_installments_avro(spark, loans, str(tmp_path / "table"))
+    assert rows(load.accepted, "file_name") == [("whole.avro",)] * 3
+    assert rows(load.quarantined, "file_name", "reason") == [("rotten.avro", "undecodable records")]
+    assert rows(reports.avro_penalty_report(spark, loans, spend, str(tmp_path / "report")), "total_points") == [(2,)]
+
+
 def test_account_months_load_with_typed_months(spark, spend, tmp_path):
     load = loads.load_account_months_avro(spark, spend, str(tmp_path / "out"))
     assert rows(load.accepted) == [

@@ -2,7 +2,9 @@
 
 import random
 import re
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from duebook import workspace
@@ -67,3 +69,11 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (workspace.scratch_folder(spark, "test") for _ in range(2))
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir") + "/")
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://example", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(session)
