@@ -1,7 +1,7 @@
 """Penalty points per customer.
 
-All rules are computed together from one scan of each input. Rows are first reduced to counters per
-customer and month, on the map side, so a customer with a third of the book is no heavier than any other
+A scorecard's rules are computed together from one scan of each input. Rows are first reduced to counters
+per customer and month, on the map side, so a customer with a third of the book is no heavier than any other
 from the first shuffle on. Inputs are complete installments and dated statements (see ``cleaning``).
 """
 
@@ -60,7 +60,7 @@ def month_activity(
 
     Months with only a statement are included. Stacking both inputs under one aggregate does the work of
     a join without its sorts. ``extra`` are further aggregates over the installments' columns, which are
-    null in the stacked statement rows. ``scenario`` are columns of both inputs to keep apart by.
+    null in the stacked statement rows. ``scenario`` names further grouping columns that both inputs have.
     """
     stacked = installments.unionByName(known_balances(statements, *scenario), allowMissingColumns=True)
     return stacked.groupBy(*CUSTOMER_MONTH, *scenario).agg(

@@ -35,15 +35,17 @@ def data_lines(reader: DataFrameReader | DataStreamReader, path: str, header: bo
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``raw_line`` of every line under a path, headers and blanks included.
 
-    One scan counts the lines in each split of a file, and a second adds these offsets to each line's
-    position within its split, so that no file has to be read by a single task.
+    A line's number is its position within its split plus the lines in the file's earlier splits, so no file
+    has to be read by a single task. The positions are stored first, because a second scan might split the
+    files differently once executors have come or gone.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("raw_line"),
         *(F.col(f"_metadata.{name}") for name in split),
         F.monotonically_increasing_id().alias("position"),
     )
+    lines = materialize(scanned, "lines")
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     shifts = (
         lines.groupBy(*split)

@@ -65,7 +65,8 @@ class SkipperAlerts(StreamJob):
     def _summarize_days(self, misses: DataFrame) -> DataFrame:
         """A batch as one summary per customer and due date, which bounds what ``_merge`` gathers."""
         count = F.col("count")
-        return misses.groupBy("customer_id", "due_date").count().select(
+        days = misses.groupBy("customer_id", "due_date").count()
+        return days.select(
             "customer_id",
             count.alias("missed_payments"),
             count.alias("new_misses"),
