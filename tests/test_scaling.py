@@ -5,15 +5,19 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from duebook import workspace
+from duebook.jobs import exports, maintenance
+from duebook.layouts import LOANS
 from duebook.operators import components, scoring
 from duebook.operators.relational import lookup_join
+from duebook.plans import feeds_sql, updates_sql
 from duebook.plans.catalog import QUERIES
 from duebook.sources.book import Book
 from tests.books import installment, statement, write_book
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 
 
 def plan(frame) -> str:
@@ -65,6 +69,22 @@ def test_long_chains_and_hubs_close_in_few_passes(spark, monkeypatch):
     assert len(passes) <= 12
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, awkward_book, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    installments, changes = (
+        table.mapInArrow(die_once, table.schema)
+        for table in map(Book(spark, awkward_book).table, ("installments", "installment_corrections"))
+    )
+    appended = exports.export_avro(installments, LOANS, str(tmp_path / "avro")).accepted
+    assert_matches_sql(appended, feeds_sql.EXPORT_INSTALLMENTS_AVRO, awkward_book)
+    merged = maintenance.merge_corrections(installments, changes, str(tmp_path / "table"), "all")
+    assert_matches_sql(merged, updates_sql.MERGE_INSTALLMENT_CORRECTIONS, awkward_book)
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     first, second = (workspace.scratch_folder(spark, "test") for _ in range(2))
     assert first != second
