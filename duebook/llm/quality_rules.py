@@ -23,13 +23,14 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_OR_PUNCTUATION = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Weights are whole thousandths of a nat, so that their sum does not depend on the order of adding.
 _UNITS_PER_NAT = 1000
+_PSEUDO_COUNT = 10
 
 
 def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, max_trusted: int = 50_000) -> list[int]:
     """For each hash bucket, the log of its share among trusted documents over its share in all of ``docs``.
 
     ``trusted`` lists ids in ``doc_id``, of which the ``max_trusted`` with the lowest hash are used. The raw
-    counts cover every document. Both sides get one extra count at the trusted side's scale, so a bucket
+    counts cover every document. Both sides get ten extra counts at the trusted side's scale, so a bucket
     with little evidence weighs about nothing, and without trusted documents every weight is zero.
     """
     chosen = trusted.select(doc_id()).dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
@@ -42,7 +43,7 @@ def fit_weights(docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, max_t
     scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
     weights = [0] * buckets
     for bucket, raw, target in counts:
-        weights[bucket] = round(_UNITS_PER_NAT * math.log((target + 1) / (raw * scale + 1)))
+        weights[bucket] = round(_UNITS_PER_NAT * math.log((target + _PSEUDO_COUNT) / (raw * scale + _PSEUDO_COUNT)))
     return weights
 
 
