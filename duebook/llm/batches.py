@@ -71,7 +71,7 @@ class Words:
         text = "\n".join([*strings, ""])
         folded = _fold(np.frombuffer(text.encode("utf-32-le"), np.uint32))
         kept = folded != 0
-        starts, ends = np.flatnonzero(np.diff(kept, prepend=False)).reshape(-1, 2).T
+        starts, ends = np.flatnonzero(np.diff(kept, prepend=False)).reshape(-1, 2).T.copy()
         kept[ends] = True
         codes, distinct = distinct_slices(folded[kept], offsets_of(ends - starts + 1))
         vocabulary = byte_buffer(distinct)[0].tobytes().decode("utf-32-le").split("\0")[:-1]

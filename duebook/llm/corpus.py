@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = "key struct<doc_id: bigint, text_hash: bigint>"
@@ -55,11 +55,24 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
 
 
-def between_spans(value: Column, spans: Column) -> Column:
-    """The parts of a string or binary around ``spans``, ordered and disjoint structs of ``start`` and ``end``."""
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(value)))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(value, start + 1, end - start))
+def merged_spans(spans: DataFrame, key: str) -> DataFrame:
+    """For each text's ``key``, its rows of ``start`` and ``end`` as an ordered array of maximal ``spans``."""
+    in_order = Window.partitionBy(key).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_order))
+    runs = runs.groupBy(key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def between_spans(data: Column, spans: Column) -> Column:
+    """The bytes before, between and after merged ``spans``, as unvalidated strings that are ready to be joined."""
+
+    def parts(whole: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), spans["end"]).cast("array<int>")
+        ends = F.concat(spans["start"], F.array(F.length(whole))).cast("array<int>")
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return let(data, parts)
 
 
 @contextmanager

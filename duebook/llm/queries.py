@@ -1,10 +1,41 @@
 """Each corpus operator with production settings, over the tables in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import quality_rules, simhash, suffix_dedup
+from duebook.llm import (
+    compression_classifier,
+    decontamination,
+    license_scan,
+    pieces,
+    quality_rules,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 from duebook.llm.corpus import read_table, total
+from duebook.llm.piece_lattice import load_vocabulary
+
+# The crawl policy: a host with its subdomains, a path prefix, and the verdict.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's four best SentencePiece segmentations, and whether the best decodes to its text."""
+    return pieces.encode_and_verify(read_table(spark, folder, "documents"), load_vocabulary())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an exact or edited benchmark item, and where."""
+    return decontamination.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +51,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts by base kind and by ownership verdict."""
+
+    def where(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return secret_scan.scan(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(where("kind", kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
+        F.sha2(listed(where("kind", *secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        *(F.size(where("verdict", name)).cast("long").alias(f"n_{name}s") for name in ("credential", "example")),
+    )
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that are labelled as good, which the quality rules take as their target."""
     return read_table(spark, folder, "labels").where(F.col("quality") == 1)
@@ -35,3 +84,40 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the lowest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic and the clauses behind it, learned without the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    return _predicted(toxicity.score(docs, toxicity.fit(docs, _training_labels(spark, folder, "toxic"))), 0.5)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licence texts and notices in each document."""
+    return license_scan.scan(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by the crawl policy or else by a list of the domains with unwanted names."""
+    pages = read_table(spark, folder, "pages")
+    return url_filter.judge(pages, url_filter.flagged_domains(pages), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good by how it compresses, learned without the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    model = compression_classifier.fit(docs, _training_labels(spark, folder, "quality"))
+    return _predicted(compression_classifier.score(docs, model), 0.3)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def _training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
+
+
+def _predicted(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import MIXER, byte_buffer
-from duebook.llm.corpus import between_spans, doc_id, ordinal, shuffles_released
+from duebook.llm.corpus import between_spans, doc_id, merged_spans, ordinal, shuffles_released
 from duebook.llm.suffix_sort import common_prefixes, multikey_quicksort
 from duebook.workspace import materialize
 
@@ -59,10 +59,11 @@ def remove_repeats(
         raise ValueError(f"length must be from {_LEAD} to {_STRETCH} bytes")
     texts = docs.select(doc_id(), ordinal(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = _repeated_windows(texts.drop("doc_id"), _Context(length), bucket_suffixes, max_buckets)
-    joined = texts.join(_merged(found), "ordinal", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    parts = between_spans(F.col("text"), F.col("spans")).cast("array<string>")
+    joined = texts.join(merged_spans(found, "ordinal"), "ordinal", "left")
+    spans = F.coalesce("spans", F.array())
+    kept = F.array_join(between_spans(F.col("text"), spans), "").cast("binary")
     n_bytes = F.length("text").cast("long")
-    return joined.select("doc_id", n_bytes.alias("n_bytes"), "spans", F.array_join(parts, "").cast("binary").alias("kept"))
+    return joined.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
 @dataclass(frozen=True)
@@ -120,15 +121,6 @@ def _across_boundaries(found: DataFrame) -> DataFrame:
     return found.where(F.col("window").isNull()).union(late).drop("window")
 
 
-def _merged(found: DataFrame) -> DataFrame:
-    """Each document's maximal runs of touching or overlapping spans, in order."""
-    in_order = Window.partitionBy("ordinal").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = found.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_order))
-    runs = runs.groupBy("ordinal", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy("ordinal").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-
-
 def _window_anchors(data: np.ndarray, context: _Context) -> np.ndarray:
     """The anchor of each window in at most 65,536 bytes. The leftmost wins a tie."""
     tokens = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
