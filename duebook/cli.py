@@ -25,6 +25,8 @@ LOADS = {
     "account-months-csv": loads.load_account_months_csv,
     "installments-avro": loads.load_installments_avro,
     "account-months-avro": loads.load_account_months_avro,
+    "csv-by-header": loads.load_csv_by_header,
+    "any-avro": loads.load_avro_any_schema,
     "customers": loads.load_customers_text,
     "calendar": loads.load_calendar_text,
 }
@@ -57,7 +59,7 @@ ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "--years": {"required": True, "type": int, "help": "whole years in the calendar"},
     "--end-year": {"type": int, "help": "the calendar's last year; last year by default"},
-    "--delivery": {"required": True, "help": "a name for this delivery, under which it is applied only once"},
+    "--delivery": {"help": "a name for this delivery, under which it is applied only once"},
     "--months": {"nargs": "+", "type": datetime.date.fromisoformat, "help": "redo only these months (YYYY-MM-DD)"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
@@ -108,8 +110,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table in its feed's layout; CSV replaces the earlier export and Avro appends to it."""
-    job = exports.export_avro if args.format == "avro" else exports.export_csv
-    job(Book(spark, args.book).table(args.table), EXPORT_LAYOUTS[args.table], args.output)
+    arguments = Book(spark, args.book).table(args.table), EXPORT_LAYOUTS[args.table], args.output
+    if args.format == "avro":
+        exports.export_avro(*arguments, args.delivery)
+    else:
+        exports.export_csv(*arguments)
 
 
 def _export_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -169,6 +174,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output).start(*inputs, interval=args.interval).awaitTermination()
 
 
+# Each command with its arguments. A "!" makes an otherwise optional one required.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "query": (_query, "query --book --save"),
     "penalty-report": (_penalty_report, "--loans --spend --output --format --rules"),
@@ -176,11 +182,11 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], st
     "reject-report": (_reject_report, "--loans --spend --output"),
     "inspect": (_inspect, "--source --format"),
     "load": (_load, "feed --source --output --strict"),
-    "export": (_export, "table --book --output --format"),
+    "export": (_export, "table --book --output --format --delivery"),
     "export-dimensions": (_export_dimensions, "--book --output --years --end-year"),
     "schedule": (_schedule, "--book --output --format"),
     "panel": (_panel, "--book --output --format"),
-    "merge-corrections": (_merge_corrections, "--book --output --delivery"),
+    "merge-corrections": (_merge_corrections, "--book --output --delivery!"),
     "upsert-statements": (_upsert_statements, "--book --output"),
     "refresh-scores": (_refresh_scores, "--book --output --rules"),
     "score-history": (_score_history, "--book --output --months --rules"),
@@ -196,7 +202,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (run, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
+            flag = argument.removesuffix("!")
+            command.add_argument(flag, **ARGUMENTS[flag], **({"required": True} if flag != argument else {}))
     return parser
 
 

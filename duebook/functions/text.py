@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\r\f\v"
 INTEGER = r"\A[+-]?[0-9]{1,9}\z"
 
-# One field and the comma after it: either quoted whole, or as it stands. Possessive quantifiers keep matching
-# linear on very long lines.
-_CSV_FIELD = r'\s*+"((?:[^"]++|"")*+)"\s*+,|((?:[^,"]++|"[^"]*+")*+),'
+# One field and the comma after it: either quoted whole, or as it stands unless it opens a quote that never closes.
+# Possessive quantifiers keep matching linear on very long lines.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CSV_FIELD = rf'\s*+"({_QUOTED_TEXT})"\s*+,|(?!\s*+"{_QUOTED_TEXT}\z)([^,]*+),'
+_DOUBLED_QUOTE = r'((?:\nq|\G(?!\A))[^"\n]*+")"'
 
 
 def trim(text: Column | str) -> Column:
@@ -29,15 +31,16 @@ def split_plain(line: Column | str) -> Column:
 def split_csv(line: Column | str) -> Column:
     """The fields of one CSV record, or no fields if a quote is left open.
 
-    Double quotes around a field protect its commas, and a doubled quote is one quote. The few lines with
-    quotes get their separators replaced by line feeds first, which keeps it all within generated code.
+    Double quotes around a field protect its commas, and inside them a doubled quote is one quote. Any other quote
+    is an ordinary character. In the few lines with quotes, each field's quoted and plain text is first marked by
+    a line feed with ``q`` or ``p``, which keeps it all within generated code.
     """
-    quote = F.lit('"')
-    separated = F.regexp_replace(F.concat(line, F.lit(",")), _CSV_FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), quote)
+    ended = F.concat(line, F.lit(","))
+    marked = F.regexp_replace(F.regexp_replace(ended, _CSV_FIELD, "\nq$1\np$2"), _DOUBLED_QUOTE, "$1")
+    fields = F.split(F.replace(F.substr(marked, F.lit(3)), F.lit("\np")), "\nq")
     return (
-        F.when(~F.contains(line, quote), split_plain(line))
-        .when(F.regexp_count(line, quote) % 2 == 0, F.split(unquoted, "\n"))
+        F.when(~F.contains(line, F.lit('"')), split_plain(line))
+        .when(ended.rlike(rf"\A(?:{_CSV_FIELD})*+\z"), fields)
         .otherwise(F.array())
     )
 

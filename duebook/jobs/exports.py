@@ -1,5 +1,7 @@
 """Writing tables in the layouts that other jobs read. Each returns its rows as read back from the files."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,21 +56,26 @@ def export_csv(rows: DataFrame, layout: Layout, output: str) -> Sifted:
     return Sifted(lines.toDF("csv_line"), quarantined)
 
 
-def export_avro(rows: DataFrame, layout: Layout, output: str) -> Sifted:
-    """Append rows to the Avro ``files`` in ``output``, and those that break the schema to its ``quarantine``.
+def export_avro(rows: DataFrame, layout: Layout, output: str, delivery: str | None = None) -> Sifted:
+    """Add a version of Avro ``files`` to ``output``, with a ``quarantine`` for the rows that break the schema.
 
-    Every run appends, so pass only rows that are not exported yet. The result covers all runs so far.
+    Pass only rows that are not exported yet. A run that stops adds nothing, and a named ``delivery`` is added only
+    once however often it is run. The result covers all runs so far.
     """
-    spark = rows.sparkSession
+    spark, label = rows.sparkSession, f"delivery-{delivery or uuid.uuid4().hex}"
+    versions = VersionedFolder(spark, output)
     judged = rows.withColumn("reason", feeds.schema_violation(layout))
-    side_by_side(
-        spark,
-        lambda: avro.append_records(_fitting(judged), f"{output}/files", layout),
-        lambda: judged.dropna(subset="reason").write.mode("append").parquet(f"{output}/quarantine"),
-    )
+    if all(version.label != label for version in versions.committed()):
+        with versions.new_version(is_full=False, label=label) as folder:
+            side_by_side(
+                spark,
+                lambda: avro.write_records(_fitting(judged), f"{folder}/files", layout),
+                lambda: _quarantine(judged, folder),
+            )
+    folders = [version.path for version in versions.committed()]
     return Sifted(
-        avro.read_records(spark, f"{output}/files", layout).drop("file_name"),
-        spark.read.schema(judged.schema).parquet(f"{output}/quarantine"),
+        spark.read.load([f"{folder}/files" for folder in folders], avro.AVRO, layout.delivered_schema),
+        spark.read.schema(judged.schema).parquet(*(f"{folder}/quarantine" for folder in folders)),
     )
 
 

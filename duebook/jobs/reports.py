@@ -3,19 +3,20 @@
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.domain import BALANCE
-from duebook.jobs.loads import screen_avro_files
+from duebook.functions.text import split_csv, trim_all
 from duebook.layouts import LOANS, SPENDING, Layout
 from duebook.operators import cleaning, feeds, quality, report, scoring
 from duebook.operators.ranking import with_rank
 from duebook.operators.rules import AS_CODED, Rules
-from duebook.session import side_by_side
+from duebook.session import Result, side_by_side
 from duebook.sources import avro, text
-from duebook.sources.quarantine import sift
+from duebook.sources.quarantine import HEADER, sift
 from duebook.sources.versions import VersionedFolder
-from duebook.workspace import materialize, written
+from duebook.workspace import checkpointed, materialize, written
 
 # The fields that the rules use. A fault in any other field does not cost a line its place in the scores.
 SCORED_FIELDS = {
@@ -24,9 +25,7 @@ SCORED_FIELDS = {
 }
 
 
-def _both_feeds(
-    spark: SparkSession, read: Callable[[str, Layout], DataFrame], loans: str, spend: str
-) -> list[DataFrame]:
+def _both_feeds(spark: SparkSession, read: Callable[[str, Layout], Result], loans: str, spend: str) -> list[Result]:
     return side_by_side(spark, lambda: read(loans, LOANS), lambda: read(spend, SPENDING))
 
 
@@ -64,19 +63,33 @@ def avro_penalty_report(
     Damaged files, and loan files of the older schema without a payment amount, are listed with the reason
     under ``refused_files`` instead of being scored as unpaid.
     """
+    with VersionedFolder(spark, output).new_version() as folder:
 
-    def run(trial_read: bool) -> DataFrame:
-        with VersionedFolder(spark, output).new_version() as folder:
-
-            def records(source: str, layout: Layout) -> DataFrame:
-                refusals = f"{folder}/refused_files/feed={layout.feed}"
-                return screen_avro_files(spark, source, layout, refusals, trial_read, SCORED_FIELDS[layout]).accepted
-
-            payments, accounts = _both_feeds(spark, records, loans, spend)
-            installments, statements = cleaning.complete_installments(payments), cleaning.dated_statements(accounts)
-            return _write_report(installments, statements, folder, rules)
-
-    return avro.with_trial_read_on_failure(run)
+        def records(source: str, layout: Layout) -> DataFrame:
+            refusals = f"{folder}/refused_files/feed={layout.feed}"
+            return avro.read_layout(spark, source, layout, refusals, SCORED_FIELDS[layout]).accepted
+
+        payments, accounts = _both_feeds(spark, records, loans, spend)
+        return _write_report(cleaning.complete_installments(payments), cleaning.dated_statements(accounts), folder, rules)
+
+
+def _profiled_feed(spark: SparkSession, source: str, layout: Layout, folder: str) -> tuple[DataFrame, ...]:
+    """A feed's accepted rows, the profile of all its data lines, and each file's header, from one pass."""
+    is_data, scored, counts = ~F.col("is_header"), SCORED_FIELDS[layout], Observation()
+    parsed = feeds.parse_lines(text.headed_lines(spark.read, source), layout, required=scored)
+    filled = (F.count(F.when(is_data, F.col(name))).alias(name) for name in layout.names)
+    reason = F.when(is_data, F.col("reason")).otherwise(HEADER)
+    judged = parsed.observe(counts, F.count_if(is_data).alias("lines"), *filled)
+    judged = judged.select("file_name", "raw_line", *scored, reason.alias("reason"))
+    accepted = sift(judged, f"{folder}/{layout.feed}").accepted
+    names = trim_all(split_csv("raw_line"))
+    headers = spark.read.schema("file_name string, raw_line string, outcome string").parquet(f"{folder}/{layout.feed}")
+    headers = headers.where(F.col("outcome") == HEADER).select(
+        F.lit(layout.feed).alias("feed"), "file_name", names.alias("names"), (names != F.lit(layout.names)).alias("drifted")
+    )
+    known = {name: F.lit(counts.get.get(name, 0)).cast("long") for name in ("lines", *layout.names)}
+    columns = quality.profile_rows(layout.feed, parsed.select(*layout.names).dtypes, known["lines"], known.get)
+    return accepted, spark.range(0, 1, numPartitions=1).select(columns), headers
 
 
 def ranked_scorecard(
@@ -84,20 +97,20 @@ def ranked_scorecard(
 ) -> DataFrame:
     """Write the analyst's ranked scorecard from the two CSV feeds, counting funded shortfalls by pair.
 
-    The run's folder holds the ``scorecard``, a ``profile`` of the input columns, and under ``loans``
-    and ``spend`` the accepted and the quarantined lines.
+    The run's folder holds the ``scorecard``; a ``profile`` of each input column's valid values, rejected lines
+    included; the trimmed ``headers`` of all files, marked where they drifted from the layout; and under ``loans``
+    and ``spend`` the accepted and the quarantined lines. Fields are read by position whatever a header says.
     """
     with VersionedFolder(spark, output).new_version() as folder:
-
-        def accepted(source: str, layout: Layout) -> DataFrame:
-            text.check_header(spark, source, layout.names)
-            parsed = feeds.parse_lines(text.data_lines(spark.read, source), layout, required=SCORED_FIELDS[layout])
-            return sift(parsed, f"{folder}/{layout.feed}").accepted
-
-        installments, statements = _both_feeds(spark, accepted, loans, spend)
-        profile = quality.profile(installments, LOANS.feed).union(quality.profile(statements, SPENDING.feed))
-        profile.write.parquet(f"{folder}/profile")
+        both = _both_feeds(spark, lambda source, layout: _profiled_feed(spark, source, layout, folder), loans, spend)
+        (installments, statements), profiles, headers = zip(*both)
         by_pair = replace(rules, count_shortfalls_by="pair")
-        scores = scoring.scorecard(cleaning.with_due_month(installments), statements, by_pair)
-        ranked = with_rank(materialize(scores, "scores"), "sum_points", "points_rank")
-        return scoring.sort_by_points(written(scoring.sort_by_points(ranked), f"{folder}/scorecard"))
+        scores, *_ = side_by_side(
+            spark,
+            lambda: materialize(scoring.scorecard(cleaning.with_due_month(installments), statements, by_pair), "scores"),
+            lambda: DataFrame.union(*profiles).write.parquet(f"{folder}/profile"),
+            lambda: DataFrame.union(*headers).write.parquet(f"{folder}/headers"),
+        )
+        ordered = checkpointed(scoring.sort_by_points(with_rank(scores, "sum_points", "points_rank")))
+        ordered.write.parquet(f"{folder}/scorecard")
+        return ordered

@@ -70,8 +70,6 @@ _CUSTOMER = (Field("customer_id", Kind.ID), Field("first_name", Kind.TEXT), Fiel
 
 CUSTOMERS = Layout("customers", "Borrower", _CUSTOMER)
 
-CALENDAR = Layout("dates", "Month", (Field("month", Kind.MONTH),))
-
 LOANS = Layout(
     "loans",
     "Loan",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_day_first, parse_month
 from duebook.functions.text import is_blank, null_if_empty, parse_integer, split_csv, split_plain, trim, trim_all
-from duebook.layouts import Kind, Layout
+from duebook.layouts import LOANS, SPENDING, Kind, Layout
 from duebook.operators.relational import with_columns_once
 from duebook.workspace import materialize
 
@@ -27,6 +27,10 @@ _PARSERS = {
 # The kinds of field that must have a value, under the reason given when one has none, in order of precedence.
 _REQUIRED = {"id": (Kind.ID,), "number": (Kind.COUNT, Kind.MONEY), "date": (Kind.DATE, Kind.MONTH)}
 
+# The fields of both feeds by name, and the name by which a header tells each feed, in order of precedence.
+NAMED_FIELDS = {field.name: field for field in (*LOANS.fields, *SPENDING.fields)}
+_TELLING_NAMES = {LOANS.feed: "due_date", SPENDING.feed: "month"}
+
 # Inferred column types from narrowest to widest, each with the values it holds.
 _INFERRED_TYPES = {"bigint": r"\A[+-]?[0-9]{1,18}\z", "double": r"\A[+-]?[0-9]++(\.[0-9]++)?\z", "string": ""}
 
@@ -63,6 +67,47 @@ def parse_lines(
     return typed.withColumn("reason", F.coalesce(wrong_count, *failures)).drop("values")
 
 
+def parse_calendar_lines(lines: DataFrame) -> DataFrame:
+    """The lines with the ``month`` of the date before their first comma, and the ``reason`` where there is none."""
+    months = lines.withColumn("month", parse_month(trim(F.substring_index("raw_line", ",", 1))))
+    return months.withColumn("reason", F.when(F.col("month").isNull(), "date"))
+
+
+def header_layout(header: str) -> dict[str, Column]:
+    """What a CSV header says: its ``feed`` if any, its ``width``, and the first ``places`` of ``NAMED_FIELDS``."""
+    names = trim_all(split_csv(header))
+    return {
+        "feed": F.coalesce(*(F.when(F.array_contains(names, name), feed) for feed, name in _TELLING_NAMES.items())),
+        "width": F.size(names),
+        "places": F.transform(F.lit(list(NAMED_FIELDS)), lambda name: F.array_position(names, name).cast("int") - 1),
+    }
+
+
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """Lines that carry their ``header_layout``, with every named field typed and the ``reason`` to reject each.
+
+    A field that is absent or empty is null, which only ``customer_id`` may not be. Every line of a file whose
+    header tells no feed is rejected, the header too.
+    """
+    data = lines.where(~F.col("is_header") | F.col("feed").isNull()).withColumn("values", split_csv("raw_line"))
+    texts = {f"raw_{name}": trim(F.get("values", F.col("places")[at])) for at, name in enumerate(NAMED_FIELDS)}
+    parsed = {name: _PARSERS[field.kind](F.col(f"raw_{name}")) for name, field in NAMED_FIELDS.items()}
+    malformed = (
+        F.when(F.col(name).isNull() & (F.col(f"raw_{name}") != ""), reason)
+        for reason in ("number", "date")
+        for name, field in NAMED_FIELDS.items()
+        if field.kind in _REQUIRED[reason]
+    )
+    misshapen = (
+        F.when(F.col("feed").isNull(), "unknown_header")
+        .when(F.size("values") == 0, "unclosed_quote")
+        .when(F.size("values") > F.col("width"), "field_count")
+        .when(F.col("customer_id").isNull(), "id")
+    )
+    typed = data.withColumns(texts).withColumns(parsed)
+    return typed.select("file_name", "feed", *NAMED_FIELDS, "raw_line", F.coalesce(misshapen, *malformed).alias("reason"))
+
+
 def judge_lines(numbered_lines: DataFrame, layout: Layout) -> DataFrame:
     """Every line of a feed as a ``header``, ``blank``, ``accepted`` or ``rejected``, with the reason."""
     outcome = (

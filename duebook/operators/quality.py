@@ -1,5 +1,7 @@
 """Checks on tables as delivered, before any cleaning."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,24 @@ from duebook.operators.cleaning import PAYMENT_COLUMNS, dated_installments, type
 
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Each column's position, type and number of values, and the table's row count, from one scan."""
-    columns = rows_of(
+    return rows.agg(profile_rows(table_name, rows.dtypes, F.count("*"), F.count))
+
+
+def profile_rows(
+    table_name: str, dtypes: Sequence[tuple[str, str]], row_count: Column, non_null: Callable[[str], Column]
+) -> Column:
+    """A generator of a profile's rows, given the counts."""
+    return rows_of(
         {
             "table_name": table_name,
             "column_name": name,
             "column_no": number,
             "data_type": data_type.removesuffix("_ntz"),
-            "row_count": F.count("*"),
-            "non_null": F.count(name),
+            "row_count": row_count,
+            "non_null": non_null(name),
         }
-        for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+        for number, (name, data_type) in enumerate(dtypes, start=1)
     )
-    return rows.agg(columns)
 
 
 def validate_loans(delivered: DataFrame, limits: LoanLimits = LoanLimits()) -> DataFrame:

@@ -49,8 +49,8 @@ def export_account_months_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export_avro_in_two_runs(rows: DataFrame, layout: Layout, second_run_from: int) -> DataFrame:
     output = scratch_folder(rows.sparkSession, f"{layout.feed}-avro")
     backlog = F.col("received_at") < new_year(second_run_from)
-    exports.export_avro(rows.where(backlog), layout, output)
-    return exports.export_avro(rows.where(~backlog), layout, output).accepted
+    exports.export_avro(rows.where(backlog), layout, output, "backlog")
+    return exports.export_avro(rows.where(~backlog), layout, output, "recent").accepted
 
 
 def export_installments_avro(spark: SparkSession, data_dir: str, second_run_from: int = 2024) -> DataFrame:

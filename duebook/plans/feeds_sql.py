@@ -17,11 +17,13 @@ def csv_fields(table: str) -> str:
     """A table of lines with their quote-aware fields in ``f``."""
     unquoted = f"""CASE WHEN regexp_full_match(x, '"([^"]|"")*"')
                         THEN {trimmed('''replace(x[2:-2], '""', '"')''')} ELSE x END"""
-    pieces = """regexp_extract_all(raw_line || ',', '((?:[^,"]|"[^"]*")*),', 1)"""
+    opened = r'[\s\v]*"(?:[^"]|"")*'
+    pieces = rf"""regexp_extract_all(raw_line || ',', '({opened}"[\s\v]*|[^,]*),', 1)"""
+    unclosed = f"[regexp_full_match(array_to_string(p[i + 1:], ','), '{opened}') FOR i IN range(len(p)) IF '\"' IN p[i + 1]]"
     return f"""(
-        SELECT *, CASE WHEN len(string_split(raw_line, '"')) % 2 = 0 THEN []
-                       ELSE [{unquoted} FOR x IN [{trimmed("y")} FOR y IN {pieces}]] END AS f
-        FROM {table})"""
+        SELECT *, CASE WHEN list_contains({unclosed}, true) THEN []
+                       ELSE [{unquoted} FOR x IN [{trimmed("y")} FOR y IN p]] END AS f
+        FROM (SELECT *, {pieces} AS p FROM {table}))"""
 
 
 def integers(*positions: int) -> str:

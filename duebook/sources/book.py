@@ -33,6 +33,7 @@ SCHEMAS = {
     "loan_csv_lines": _ARCHIVED_LINE,
     "spend_csv_lines": _ARCHIVED_LINE,
     "customer_txt_lines": _ARCHIVED_LINE,
+    "calendar_txt_lines": _ARCHIVED_LINE,
     "avro_files": "file_name string, feed string, file_bytes binary",
 }
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The reason of a line that is kept as evidence of a file's layout, and is neither accepted nor quarantined.
+HEADER = "header"
+
 
 class RejectedInputError(ValueError):
     """A strict load met input that it would otherwise have quarantined."""
@@ -29,7 +32,8 @@ def with_outcome(judged: DataFrame, evidence: Sequence[str]) -> DataFrame:
     """Add the ``outcome`` to partition by, and blank the ``evidence`` columns where no ``reason`` needs them."""
     rejected = F.col("reason").isNotNull()
     kept_evidence = {name: F.when(rejected, F.col(name)) for name in evidence}
-    return judged.withColumns(kept_evidence | {"outcome": F.when(rejected, "quarantined").otherwise("accepted")})
+    outcome = F.when(~rejected, "accepted").when(F.col("reason") == HEADER, HEADER).otherwise("quarantined")
+    return judged.withColumns(kept_evidence | {"outcome": outcome})
 
 
 def split_outcomes(stored: DataFrame, evidence: Sequence[str]) -> Sifted:

@@ -1,16 +1,18 @@
 """Text files as lines. Reading splits large files over many tasks, and every task writes its own shard."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from duebook.functions.text import WHITE_SPACE, is_blank, split_csv, trim_all
+from duebook.functions.text import WHITE_SPACE, is_blank
 from duebook.workspace import materialize
 
-# Only Spark's CSV source skips and writes a header per file. Setting all its special characters to the
-# line feed, which no line contains, makes it carry whole lines unchanged.
+# Only Spark's CSV sink writes a header per file. Setting all its special characters to the line feed, which no
+# line contains, makes it carry whole lines unchanged.
 _WHOLE_LINES = {
     "sep": "\n",
     "quote": "\n",
@@ -21,15 +23,63 @@ _WHOLE_LINES = {
 }
 
 
-def file_name(encoded_path: Column | str = "_metadata.file_name") -> Column:
+def file_name(encoded_path: Column | str) -> Column:
     """The plain name of a file from its path as Spark reports it, which is URI-encoded."""
     return F.url_decode(F.replace(F.substring_index(encoded_path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
+def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("raw_line"))
+
+
+def _with_split_openers(lines: DataFrame) -> DataFrame:
+    """Add ``opens_split`` to lines as they come from the scan: whether a line is the first of its file split.
+
+    No Spark expression sees the row before without a shuffle, so this is asked of an Arrow function, which gets
+    one number per line and no text.
+    """
+
+    @F.arrow_udf("boolean")
+    def changes(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in splits:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != last, numbers[1:] != numbers[:-1]))
+            last = numbers[-1]
+
+    marked = lines.withColumn("opens_split", changes.asNondeterministic()(F.xxhash64("file_path", "file_block_start")))
+    # Tying the line to its mark stops Spark from moving a later filter on lines to before the marking.
+    return marked.withColumn("raw_line", F.when(F.col("opens_split").isNotNull(), F.col("raw_line")))
+
+
+def headed_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``file_name``, ``raw_line`` and ``is_header`` of each file's line 1, whatever it holds, and its non-blank lines."""
+    is_header = F.col("opens_split") & (F.col("file_block_start") == 0)
+    lines = _with_split_openers(_read_lines(reader, path)).where(is_header | ~is_blank("raw_line"))
+    return lines.select(file_name("file_path").alias("file_name"), "raw_line", is_header.alias("is_header"))
+
+
 def data_lines(reader: DataFrameReader | DataStreamReader, path: str, header: bool = True) -> DataFrame:
-    """``file_name`` and ``raw_line`` of all non-blank lines under a path, less each file's header."""
-    reader = reader.schema("raw_line string").options(header=header, recursiveFileLookup=True, **_WHOLE_LINES)
-    return reader.csv(path).select(file_name().alias("file_name"), "raw_line")
+    """``file_name`` and ``raw_line`` of all lines with more than ASCII white space, less each file's line 1."""
+    if header:
+        return headed_lines(reader, path).where(~F.col("is_header")).drop("is_header")
+    lines = _read_lines(reader, path).where(~is_blank("raw_line"))
+    return lines.select(file_name("file_path").alias("file_name"), "raw_line")
+
+
+def lines_under_headers(spark: SparkSession, path: str, **from_header: Column) -> DataFrame:
+    """``file_name``, ``raw_line`` and ``is_header`` of non-blank lines, of which a file's first is its header.
+
+    ``from_header`` are further columns over that ``header``. They are computed once for each file, and are
+    broadcast to its lines if Spark finds them small.
+    """
+    lines = _with_split_openers(_read_lines(spark.read, path).where(~is_blank("raw_line")))
+    first = F.min(F.struct(F.col("file_block_start").alias("header_split"), F.col("raw_line").alias("header")))
+    headers = lines.where("opens_split").groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
+    joined = lines.join(materialize(headers.withColumns(from_header), "headers"), "file_path")
+    is_header = F.col("opens_split") & (F.col("file_block_start") == F.col("header_split"))
+    return joined.select(file_name("file_path").alias("file_name"), "raw_line", is_header.alias("is_header"), *from_header)
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,14 +112,6 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.strip(WHITE_SPACE) for name in rows.columns))
 
 
-def check_header(spark: SparkSession, path: str, names: Sequence[str]) -> None:
-    """Refuse a feed whose first header, trimmed, has other names, as when two feeds are mixed up."""
-    file_starts = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    first = file_starts.where(~is_blank("value")).select(trim_all(split_csv("value"))).first()
-    if first is not None and first[0] != list(names):
-        raise ValueError(f"{path} has the columns {first[0]}, not {list(names)}")
-
-
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV files of any one layout, named by their header and typed by their content, for exploration.
 

@@ -34,3 +34,12 @@ def written(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Later plans also learn their true size."""
     return written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for sorted rows: a checkpoint keeps their order, which a Parquet scan does not."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

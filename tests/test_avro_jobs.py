@@ -14,9 +14,10 @@ from duebook.sources import avro, avro_container
 from duebook.sources.book import Book
 from duebook.sources.quarantine import RejectedInputError
 from duebook.sources.versions import VersionedFolder
-from tests.avro_files import decode, encode
+from tests.avro_files import SYNC, decode, encode
 from tests.books import installment, statement, write_book
 from tests.comparison import in_order, rows
+from tests.stops import stopped_at_commit
 
 LOAN = json.loads(LOANS.avro_schema)
 CUSTOMER = json.loads(SPENDING.avro_schema)
@@ -71,7 +72,7 @@ def test_no_damaged_byte_raises_an_error():
     content = encode(LOAN, MISSES, "deflate")
     for position in range(len(content)):
         damaged = content[:position] + bytes([content[position] ^ 0xFF]) + content[position + 1 :]
-        assert avro_container.describe(damaged).keys() in ({"problem"}, {"record_name", "fields", "records"})
+        assert avro_container.describe(damaged).keys() in ({"problem"}, {"schema", "record_name", "fields", "records"})
 
 
 def test_inventory_agrees_with_a_full_decode(spark, large_book):
@@ -87,13 +88,9 @@ def test_inventory_agrees_with_a_full_decode(spark, large_book):
     assert rows(avro_schema_inventory(spark, large_book)) == in_order(expected)
 
 
-def test_the_ends_of_large_files_tell_the_same_as_their_blocks(spark, loans):
-    whole, ends = (avro.describe_folder(spark, loans, whole_check_bytes=limit) for limit in (10**6, 0))
-    assert rows(ends, "file_name", "problem", "fields") == rows(whole, "file_name", "problem", "fields")
-    assert rows(ends.select("records").distinct()) == [(None,)]
-
-
-def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, loans, tmp_path):
+@pytest.mark.parametrize("max_skipped", [1000, 1])
+def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, loans, tmp_path, monkeypatch, max_skipped):
+    monkeypatch.setattr(avro, "MAX_SKIPPED_FILES", max_skipped)
     for _ in range(2):
         load = loads.load_installments_avro(spark, loans, str(tmp_path / "out"))
     assert rows(load.accepted, "file_name", "customer_id", "first_name", "loan_category", "payment_amount_in_usd") == [
@@ -122,6 +119,68 @@ def test_a_file_damaged_inside_a_block_gives_nothing_either(spark, spend, tmp_pa
     assert rows(reports.avro_penalty_report(spark, loans, spend, str(tmp_path / "report")), "total_points") == [(2,)]
 
 
+def test_damage_in_the_middle_of_a_file_that_spans_splits_refuses_all_of_it(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+
+    def folder(name: str, schema: dict, record: dict, enum: bytes) -> str:
+        whole = encode(schema, [record] * 150)
+        front, back = whole[: len(whole) // 2], whole[len(whole) // 2 :]
+        damaged = {"value": back.replace(enum, enum[:-1] + b"\x7e", 1), "frame": back.replace(SYNC, bytes(16), 1)}
+        return write_files(tmp_path / name, {"whole": whole} | {key: front + rest for key, rest in damaged.items()})
+
+    loans = folder("loans", LOAN, installment(day=25), b"loan-C1\x02")
+    spend = folder("spend", CUSTOMER, statement(), b"Stone\x00")
+    for job, source in ((loads.load_installments_avro, loans), (loads.load_account_months_avro, spend)):
+        load = job(spark, source, str(tmp_path / "table"))
+        assert rows(load.accepted, "file_name") == [("whole",)] * 150
+        assert rows(load.quarantined, "file_name", "reason") == [("frame", "corrupt"), ("value", "undecodable records")]
+    assert rows(reports.avro_penalty_report(spark, loans, spend, str(tmp_path / "report")), "total_points") == [(150,)]
+
+
+def test_an_enum_may_be_reused_by_name_and_amounts_may_be_long(spark, tmp_path):
+    def retyped(schema: dict, **types) -> dict:
+        return schema | {"fields": [field | {"type": types.get(field["name"], field["type"])} for field in schema["fields"]]}
+
+    reusing = retyped(CUSTOMER, available_money_rate="spend_rate", available_money_in_usd="long")
+    spend = write_files(tmp_path / "spend", {"a": encode(reusing, [statement(balance=2**40, available_money_rate=2)])})
+    load = loads.load_account_months_avro(spark, spend, str(tmp_path / "out"), strict=True)
+    assert rows(load.accepted, "available_money_rate", "available_money_in_usd") == [("High", 2**40)]
+    wide = encode(retyped(LOAN, payment_amount_in_usd="long"), [installment(paid=7), installment(paid=2**40)])
+    load = loads.load_installments_avro(spark, write_files(tmp_path / "loans", {"a": wide}), str(tmp_path / "out"))
+    assert rows(load.accepted, "payment_amount_in_usd") == [(7,)]
+    assert rows(load.quarantined, "raw_number", "reason") == [(2**40, "number")]
+
+
+def test_any_record_layout_loads_as_text(spark, tmp_path):
+    def record(name: str, **types) -> dict:
+        return {"type": "record", "name": name, "fields": [{"name": key, "type": kind} for key, kind in types.items()]}
+
+    colour = {"type": "enum", "name": "Colour", "symbols": ["red", "blue"]}
+    mixed = record("shop.Item", a=colour, A="Colour", either=["null", "string", "long"], flag="boolean", size="long")
+    files = {
+        "mixed": encode(mixed, [{"a": "red", "A": 1, "either": text, "flag": 0, "size": -(2**40)} for text in (" é", None)]),
+        "linked": encode(record("Node", size="int", rest=["null", "Node"]), [{"size": 1, "rest": None}], "deflate"),
+        "bare": encode(record("Bare"), [{}]),
+        "no records": encode(LOAN, []),
+        "numbers": encode({"type": "int"}, []),
+        "undefined": encode(record("Odd", size="Missing"), [{"size": 1}]),
+        "rotten": encode(record("Paint", a=colour, b="Colour"), [{"a": "red", "b": index} for index in (0, 1, 9)]),
+        "cut": encode(LOAN, MISSES)[:-30],
+    }
+    load = loads.load_avro_any_schema(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    names = ["a", "A", "either", "flag", "size"]
+    assert sorted(map(tuple, load.accepted.collect()), key=str) == [
+        ("bare", "Bare", [], []),
+        ("linked", "Node", ["size", "rest"], ["1", None]),
+        *(("mixed", "Item", names, ["red", "blue", text, "false", str(-(2**40))]) for text in (" é", None)),
+    ]
+    assert rows(load.quarantined, "file_name") == [("cut",), ("numbers",), ("rotten",), ("undefined",)]
+    stored = spark.read.parquet(f"{VersionedFolder(spark, tmp_path / 'out').current()}/schemas")
+    schemas = dict(rows(stored, "file_name", "schema"))
+    assert list(schemas) == ["bare", "linked", "mixed", "no records"]
+    assert json.loads(schemas["mixed"]) == mixed
+
+
 def test_account_months_load_with_typed_months(spark, spend, tmp_path):
     load = loads.load_account_months_avro(spark, spend, str(tmp_path / "out"))
     assert rows(load.accepted) == [
@@ -149,7 +208,7 @@ def test_export_appends_files_that_embed_the_schema(spark, tmp_path):
     table = Book(spark, write_book(tmp_path / "book", installments=fitting + breaking)).table("installments")
 
     def stored() -> dict[str, bytes]:
-        return {path.name: path.read_bytes() for path in (tmp_path / "out" / "files").glob("*.avro")}
+        return {path.name: path.read_bytes() for path in (tmp_path / "out").glob("*/files/*.avro")}
 
     exports.export_avro(table, LOANS, str(tmp_path / "out"))
     first_run = stored()
@@ -159,3 +218,13 @@ def test_export_appends_files_that_embed_the_schema(spark, tmp_path):
     assert [decode(content) for content in stored().values()] == [(LOAN, expected)] * 2
     reasons = [("null in payment_amount_in_usd",)] * 2 + [("unknown symbol in loan_category",)] * 2
     assert rows(export.quarantined, "reason") == reasons
+
+
+def test_a_stopped_and_repeated_export_doubles_no_row(spark, tmp_path):
+    book = Book(spark, write_book(tmp_path / "book", installments=[installment(), installment(paid=None)]))
+    arguments = book.table("installments"), LOANS, str(tmp_path / "out"), "june"
+    with stopped_at_commit(1):
+        exports.export_avro(*arguments)
+    for _ in range(2):
+        export = exports.export_avro(*arguments)
+    assert (export.accepted.count(), export.quarantined.count()) == (1, 1)

@@ -54,7 +54,7 @@ def test_from_export_to_reports(run, book, tmp_path):
 
 def test_exported_avro_can_be_inspected(run, book, tmp_path):
     output = run(f"export installments --format avro --book {book} --output {tmp_path}")
-    assert "{loan_category, enum, enum}" in run(f"inspect --format avro --source {output}/files")
+    assert "{loan_category, enum, [enum]}" in run(f"inspect --format avro --source {output}/files")
 
 
 @pytest.mark.parametrize(

@@ -55,6 +55,10 @@ def test_split_csv(spark):
         ' a ,\t" b, c " ,""\r': ["a", "b, c", ""],
         '"say ""hi""",': ['say "hi"', ""],
         'a,"open,b': [],
+        'a, "x"",b': [],
+        'O""Neil,"O""Neil",q""': ['O""Neil', 'O"Neil', 'q""'],
+        'a,5" x,y" z,6"': ["a", '5" x', 'y" z', '6"'],
+        '"Al" Reed,p': ['"Al" Reed', "p"],
         "a ,\\": ["a ", "\\"],
         "": [""],
         '"' + '"",' * 20_000 + '",x': ['",' * 20_000, "x"],

@@ -119,6 +119,14 @@ def test_files_are_ingested_exactly_once(spark, tmp_path):
     assert Counter(row.reason for row in job.stored().quarantined.collect()) == {"field_count": 1, "number": 1}
 
 
+def test_ingest_skips_exactly_line_one_and_rejects_control_characters(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # The padding and the end-of-file mark are made up for the test.
+    (tmp_path / "landing" / "a.csv").write_text(f"\n{csv_line(installment(), LOANS)}\n\0\0\n \n\x1a")
+    totals = CsvIngest(spark, str(tmp_path / "job")).catch_up(landing_lines(spark, str(tmp_path / "landing")))
+    assert rows(totals) == [("a.csv", 1, 2, 100, 100)]
+
+
 def test_state_goes_to_rocksdb_without_changing_the_session(spark, tmp_path):
     feed = Feed(spark, tmp_path, LatestBalance, ["account_months"])
     feed.deliver(account_months=[statement()])

@@ -115,12 +115,57 @@ def test_ranked_scorecard_honours_quotes_and_counts_pairs(spark, loans, spend, o
     assert card == [("000000006X", 0, 1, 2, 2, 5, 1), ("0000000019", 3, 0, 0, 0, 3, 2)]
     profile = rows(spark.read.parquet(str(current(spark, output) / "profile")))
     assert len(profile) == 18
-    assert ("loans", "nr_of_months", 6, "int", 4, 3) in profile
+    assert ("loans", "nr_of_months", 6, "int", 8, 5) in profile
+    assert ("spend", "available_money_in_usd", 7, "bigint", 7, 6) in profile
 
 
-def test_ranked_scorecard_notices_swapped_feeds(spark, loans, spend, output):
-    with pytest.raises(ValueError, match="columns"):
-        reports.ranked_scorecard(spark, spend, loans, output)
+def test_the_profile_shows_an_empty_amount(spark, spend, output, tmp_path):
+    loans = write_file(tmp_path / "gap" / "a.csv", [*LOAN_LINES[:3], LOAN_LINES[1].replace(",200,", ",,")])
+    reports.ranked_scorecard(spark, loans, spend, output)
+    profile = rows(spark.read.parquet(str(current(spark, output) / "profile")))
+    assert ("loans", "due_amount_in_usd", 7, "bigint", 3, 2) in profile
+
+
+@pytest.mark.parametrize("drifted_lines, usual_lines", [(50, 1), (1, 50)])
+def test_a_drifted_header_is_reported_whichever_file_is_larger(spark, spend, output, tmp_path, drifted_lines, usual_lines):
+    write_file(tmp_path / "in" / "drifted.csv", [SPENDING.header, *[LOAN_LINES[2]] * drifted_lines])
+    loans = write_file(tmp_path / "in" / "usual.csv", [LOANS.header, *[LOAN_LINES[2]] * usual_lines])
+    assert rows(reports.ranked_scorecard(spark, loans, spend, output), "late_payments") == [(51,)]
+    headers = spark.read.parquet(str(current(spark, output) / "headers"))
+    assert rows(headers, "file_name", "drifted") == [("drifted.csv", True), ("q1.csv", False), ("usual.csv", False)]
+
+
+def test_every_line_is_a_header_blank_accepted_or_quarantined(spark, configure, output, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    body = [LOAN_LINES[1], "\0\0", " \t\r", "\x1a", ""] * 20
+    for name, first_line in {"blank": "", "control": "\0", "record": LOAN_LINES[2], "usual": LOANS.header}.items():
+        folder = write_file(tmp_path / "in" / name, [first_line, *body])
+    load = loads.load_installments_csv(spark, folder, output)
+    assert rows(load.accepted, "payment_date") == [(date(2021, 1, 3),)] * 80
+    assert rows(load.quarantined, "raw_line") == [("\0\0",)] * 80 + [("\x1a",)] * 80
+
+
+def test_headerless_loads_judge_line_one_and_control_characters(spark, output, tmp_path):
+    folder = write_file(tmp_path / "in" / "a", [" 15-2-2021 , note", "", "\x1a", '"01-03-2021"', "01-02-2021"])
+    load = loads.load_calendar_text(spark, folder, output)
+    assert rows(load.accepted) == [(date(2021, 2, 1),)] * 2
+    assert rows(load.quarantined, "raw_line") == [("\x1a",), ('"01-03-2021"',)]
+    assert loads.load_customers_text(spark, folder, output).quarantined.count() == 4
+
+
+def test_columns_are_found_by_header_name(spark, output, tmp_path):
+    loans = ["", 'note, due_date ,"customer_id",customer_id', '"a, b",3-1-2021,007,9', "x,,008", "x,soon,009", "x"]
+    write_file(tmp_path / "in" / "loans.csv", [*loans, "x,,1,2,3", '"x,,1'])
+    write_file(tmp_path / "in" / "other.csv", ["customer_id", "007"])
+    spend = ["month,spend_money_in_usd,customer_id", "15-02-2021,+5,007", "15-02-2021,1.5,007"]
+    load = loads.load_csv_by_header(spark, write_file(tmp_path / "in" / "spend.csv", spend), output)
+    assert rows(load.accepted, "file_name", "feed", "customer_id", "due_date", "month", "spend_money_in_usd") == [
+        ("loans.csv", "loans", "007", date(2021, 1, 3), None, None),
+        ("loans.csv", "loans", "008", None, None, None),
+        ("spend.csv", "spend", "007", None, date(2021, 2, 1), 5),
+    ]
+    reasons = ["date", "field_count", "id", "number", "unclosed_quote", "unknown_header", "unknown_header"]
+    assert [reason for (reason,) in rows(load.quarantined, "reason")] == reasons
 
 
 def test_reject_report_places_each_line(spark, loans, spend, output):
