@@ -75,7 +75,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     pairs = hits.join(seeds, "seed").select("key", "offset", "item").distinct()
     pairs = lookup_join(passages.drop("seeds"), pairs, ["key", "offset"], "inner").join(items.drop("ngrams"), "item")
     aligned = pairs.mapInArrow(
-        partial(_aligned, matching=matching), f"{ROW_KEY}, item_id long, score long, similarity double, start long, end long"
+        partial(_aligned, matching=matching),
+        f"{ROW_KEY}, item_id long, score long, similarity double, start long, end long",
     )
     best = F.max_by(F.struct("score", "similarity", "start", "end"), F.struct("score", "similarity", -F.col("start")))
     return aligned.groupBy("key", "item_id").agg(best.alias("best")).select("key", "item_id", "best.*")
@@ -165,7 +166,9 @@ def _word_counts(batches: Iterable[pa.RecordBatch], screen: Broadcast) -> Iterat
         yield pa.record_batch({"word": pa.array([*hashes[wanted].tolist(), None], pa.int64()), "count": counts})
 
 
-def _seeded_passages(batches: Iterable[pa.RecordBatch], screen: Broadcast, n: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _seeded_passages(
+    batches: Iterable[pa.RecordBatch], screen: Broadcast, n: int, reach: int
+) -> Iterator[pa.RecordBatch]:
     """The text within ``reach`` words of a seed. Seeds whose surroundings overlap share one passage."""
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
@@ -175,7 +178,8 @@ def _seeded_passages(batches: Iterable[pa.RecordBatch], screen: Broadcast, n: in
         if not hits.size:
             continue
         texts = words.texts_of(hits)
-        cuts = np.concatenate([[0], np.flatnonzero((np.diff(texts) > 0) | (np.diff(hits) > 2 * reach)) + 1, [len(hits)]])
+        apart = (np.diff(texts) > 0) | (np.diff(hits) > 2 * reach)
+        cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(hits)]])
         texts = texts[cuts[:-1]]
         starts = words.starts[np.maximum(hits[cuts[:-1]] - reach, words.first_words[texts])]
         ends = words.ends[np.minimum(hits[cuts[1:] - 1] + reach, words.first_words[texts + 1] - 1)]

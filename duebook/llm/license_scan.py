@@ -53,7 +53,8 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """``license``, ``terms`` and ``text`` of common licences. Add rows to it to recognise more."""
     names = ("license", "terms", "text")
     entries = [dict(zip(names, entry)) for entry in known_texts()]
-    return spark.range(1).select(F.inline(constant_array(entries, "struct<license: string, terms: string, text: string>")))
+    rows = constant_array(entries, "struct<license: string, terms: string, text: string>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows))
 
 
 def scan(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -90,7 +91,8 @@ def _canonical(text: Column) -> Column:
     bare = F.regexp_replace(F.lower(text), r"\n\s*\n", "\n\f\n")
     bare = F.regexp_replace(bare, f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
     tokens = F.regexp_extract_all(bare, F.lit(_TOKEN), 0)
-    return F.array_join(F.transform(tokens, lambda word: F.when(word.isin(*SPELLINGS), spellings[word]).otherwise(word)), "")
+    respelt = F.transform(tokens, lambda word: F.when(word.isin(*SPELLINGS), spellings[word]).otherwise(word))
+    return F.array_join(respelt, "")
 
 
 def _flattened(unit: Column) -> Column:

@@ -145,7 +145,8 @@ def _probes(batches: Iterable[pa.RecordBatch], plan: Plan) -> Iterator[pa.Record
                 asking = fingerprints[thresholds >= flips]
                 numbers, values = np.full(len(asking), partition, np.int32), asking & _mask(bits)
                 for flipped in combinations(bits, flips):
-                    yield pa.record_batch({"partition": numbers, "value": values ^ _mask(flipped), "fingerprint": asking})
+                    probed = values ^ _mask(flipped)
+                    yield pa.record_batch({"partition": numbers, "value": probed, "fingerprint": asking})
 
 
 def _summed(fingerprints: DataFrame, count, size: int) -> np.ndarray:

@@ -120,4 +120,5 @@ def _training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
 
 def _predicted(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+    verdict = _held_out().alias("held_out"), "score", predicted.alias("predicted")
+    return scored.select("doc_id", *verdict, *scored.drop("doc_id", "score").columns)

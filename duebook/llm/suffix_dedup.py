@@ -205,7 +205,9 @@ def _pack_buckets(
         )
 
 
-def _sort_bucket(batches: Iterable[pa.RecordBatch], context: _Context, splitters: Broadcast) -> Iterator[pa.RecordBatch]:
+def _sort_bucket(
+    batches: Iterable[pa.RecordBatch], context: _Context, splitters: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """Sort one bucket and pass on the suffixes that begin like a neighbour or like one of its two splitters."""
     decompress = zstandard.ZstdDecompressor().decompress
     unpacked, bucket = {"rows": bytearray(), "places": bytearray()}, None

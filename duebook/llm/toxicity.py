@@ -94,7 +94,8 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.append(words.first_words, words.first_words - 1)
         contexts[edges[(edges >= 0) & (edges < len(contexts))]] = 0
         nothing = np.zeros(toxic.sum(), np.int64)
-        yield pa.record_batch({"word": vocabulary.take(words.codes[toxic]), "context": contexts[toxic], "clean": nothing})
+        used = vocabulary.take(words.codes[toxic])
+        yield pa.record_batch({"word": used, "context": contexts[toxic], "clean": nothing})
         counts = np.bincount(words.codes[~toxic], minlength=len(vocabulary))
         yield pa.record_batch({"word": vocabulary, "context": pa.nulls(len(counts), pa.int64()), "clean": counts})
 

@@ -68,7 +68,8 @@ def _domain() -> Column:
 
 def _with_parents(domain: Column) -> Column:
     depth = F.least(F.size(F.split(domain, r"\.")), F.lit(_MAX_LABELS))
-    return F.transform(F.sequence(-depth, F.lit(-1)), lambda labels: F.call_function("substring_index", domain, F.lit("."), labels))
+    from_the_right = F.sequence(-depth, F.lit(-1))
+    return F.transform(from_the_right, lambda labels: F.call_function("substring_index", domain, F.lit("."), labels))
 
 
 def _keys() -> Column:

@@ -100,7 +100,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, tmp_path, quer
     folder = data_dir / "sf0.001"
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col(label)).otherwise(F.col(label))
-    spark.read.parquet(f"{folder}/labels.parquet").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    altered = spark.read.parquet(f"{folder}/labels.parquet").withColumn(label, flipped)
+    altered.write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(query(spark, str(tmp_path))) == by_id(query(spark, str(folder)))

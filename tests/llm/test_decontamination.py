@@ -46,7 +46,8 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     clean = [*ODD_TEXTS, " ".join(reversed(words)), f"{prose(5)} {' '.join(words[:8])}", " ".join(words[8:16])]
     items = benchmark(spark, [(7, item), (7, item), (8, prose(9, 30)), (9, None), (10, "Word"), (None, "")])
     found = by_id(decontamination.judge(documents(spark, leaked + clean), items))
-    assert [[leak.item_id for leak in found[at].leaks] for at in sorted(found)] == [[7]] * len(leaked) + [[]] * len(clean)
+    matched = [[leak.item_id for leak in found[at].leaks] for at in sorted(found)]
+    assert matched == [[7]] * len(leaked) + [[]] * len(clean)
     assert found[0].leaks == [(7, 80, 1.0, len(before), len(before + item))]
     for at in range(1, len(leaked)):
         assert found[at].leaks[0].score == plain_score(words, re.findall(r"\w+", leaked[at].lower()))

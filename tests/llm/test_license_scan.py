@@ -54,4 +54,5 @@ def test_sample_corpus(spark, sample_book):
     }
     found = by_id(queries.document_licenses(spark, sample_book))
     for doc in pq.read_table(f"{sample_book}/documents.parquet").to_pylist():
-        assert set(found[doc["doc_id"]].licenses) == {notices[line] for line in doc["text"].split("\n") if line in notices}
+        expected = {notices[line] for line in doc["text"].split("\n") if line in notices}
+        assert set(found[doc["doc_id"]].licenses) == expected

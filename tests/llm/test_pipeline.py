@@ -48,7 +48,8 @@ def write_corpus(folder, ids, texts, extra=()) -> str:
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory) -> str:
     texts = [*ODD_TEXTS, prose(1), prose(1), prose(2, 40_000), WITH_SECRET, prose(5)]
-    return write_corpus(tmp_path_factory.mktemp("awkward"), [None, *range(6), -7, -7, 2**40, None, None], texts, CLASHING)
+    ids = [None, *range(6), -7, -7, 2**40, None, None]
+    return write_corpus(tmp_path_factory.mktemp("awkward"), ids, texts, CLASHING)
 
 
 @pytest.fixture(scope="module")

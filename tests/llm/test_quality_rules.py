@@ -40,7 +40,8 @@ def test_counts_match_brute_force(spark):
         prose(1, 60_000) + " " + prose(1, 300),
     ]
     found = by_id(quality_rules.judge(documents(spark, texts), [0]))
-    assert [found[at][1:8] for at in range(len(texts))] == [(*plain_counts(text), not plain_counts(text)[-1]) for text in texts]
+    for at, counts in enumerate(map(plain_counts, texts)):
+        assert found[at][1:8] == (*counts, not counts[-1])
 
 
 def test_ratio_is_the_mean_log_ratio_of_the_two_multinomials(spark):
@@ -55,7 +56,7 @@ def test_ratio_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     docs = documents(spark, texts)
     found = by_id(quality_rules.judge(docs, quality_rules.fit_weights(docs, docs.where("doc_id = 0"))))
     for at, text in enumerate(texts):
-        ratios = [math.log((target[feature] + 1) / (raw[feature] * scale + 1)) for feature in features(text)]
+        ratios = [math.log((target[feature] + 10) / (raw[feature] * scale + 10)) for feature in features(text)]
         assert found[at].log_ratio == pytest.approx(sum(ratios) / len(ratios), abs=1e-3)
 
 

@@ -82,7 +82,8 @@ def test_groups_match_brute_force(spark):
 def test_one_row_of_each_group_stays(spark):
     texts = [prose(1), prose(1), prose(1).replace(" ", "  "), prose(1), prose(2), prose(3), prose(3)]
     kept = simhash.keep_representatives(documents(spark, texts, ids=[4, 4, 7, None, None, None, None]))
-    assert sorted((row.text, row.doc_id) for row in kept.collect()) == sorted(zip(map(prose, (1, 2, 3)), (4, None, None)))
+    expected = [(prose(1), 4), (prose(2), None), (prose(3), None)]
+    assert sorted((row.text, row.doc_id) for row in kept.collect()) == sorted(expected)
 
 
 def test_sample_corpus(spark, data_dir):

@@ -70,7 +70,8 @@ def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, length
 def test_rows_without_an_id_come_last_and_repeated_rows_do_not_cut_each_other(spark):
     text = prose(4)
     found = remove_repeats(documents(spark, [text] * 4, ids=[None, -5, -5, 9])).collect()
-    assert sorted((str(row.doc_id), row.kept) for row in found) == [("-5", text.encode())] * 2 + [("9", b""), ("None", b"")]
+    expected = [("-5", text.encode())] * 2 + [("9", b""), ("None", b"")]
+    assert sorted((str(row.doc_id), row.kept) for row in found) == expected
 
 
 def test_sample_corpus(spark, sample_book):

@@ -45,7 +45,8 @@ def test_cascade_is_exact_where_its_first_level_is_not(spark):
 def test_rules_come_before_the_list(spark, max_cascade_keys):
     keys = ["casino.net", "casino.net", "spam.com", "nocasino.net/bad", "unseen.io", "", None]
     blocklist = table(spark, {"key": pa.string()}, [(key,) for key in keys])
-    found = url_filter.judge(table(spark, PAGES, list(enumerate(EXPECTED))), blocklist, queries.URL_RULES, max_cascade_keys)
+    pages = table(spark, PAGES, list(enumerate(EXPECTED)))
+    found = url_filter.judge(pages, blocklist, queries.URL_RULES, max_cascade_keys)
     assert [row[1:] for row in sorted(found.collect())] == list(EXPECTED.values())
 
 

@@ -31,8 +31,9 @@ def table(spark, schema: dict, records):
 def documents(spark, texts, ids=None):
     """Documents numbered from 0 unless ids are given."""
     ids = range(len(texts)) if ids is None else ids
-    records = [(doc_id, text, None, f"source{at % 7}", text and len(text) or 0) for at, (doc_id, text) in enumerate(zip(ids, texts))]
-    kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    records = [(ids[at], text, None, f"source{at % 7}", len(text or "")) for at, text in enumerate(texts)]
+    number, string = pa.int64(), pa.string()
+    kinds = {"doc_id": number, "text": string, "lang": string, "source": string, "n_chars": number}
     return table(spark, kinds, records)
 
 
