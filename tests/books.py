@@ -74,6 +74,12 @@ def statement(customer="C1", month=1, balance=1000, year=2021, **overrides) -> d
     } | overrides
 
 
+def contract(customer="C1", start="01-01-2021", term=6) -> dict:
+    """A contract for installments of 100."""
+    terms = {"start_month": start, "nr_of_months": term, "due_amount_in_usd": 100, "due_day": 22}
+    return {"loan_id": f"loan-{customer}", "customer_id": customer, "loan_category": "Auto"} | terms
+
+
 def valid_id(number: int) -> str:
     digits = f"{number:09}"
     return digits + "0123456789X"[sum(place * int(digit) for place, digit in enumerate(digits, 1)) % 11]
@@ -208,4 +214,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "loan_csv_lines": as_files(with_copies(installments), LOANS),
         "spend_csv_lines": as_files(with_copies(statements), SPENDING),
         "customer_txt_lines": as_files(borrowers * 3, CUSTOMERS),
+        "calendar_txt_lines": [
+            {"line_id": number, "file_name": "dates.txt", "line_no": number, "raw_line": line}
+            for number, line in enumerate(["", *calendar, *ODD_DATES, " 15-6-2023\t, note", "\x1a", "31-02-2023"], 1)
+        ],
     }
