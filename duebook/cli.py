@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from duebook.jobs import exports, feed_audit, loads, maintenance, reports, running_scores
+from duebook.jobs import accounting, exports, feed_audit, loads, maintenance, reports, running_scores
+from duebook.jobs.deliveries import WHOLE_BOOK
 from duebook.layouts import LOANS, SPENDING
 from duebook.operators import quality
 from duebook.operators.rules import AS_CODED, DOCUMENTED
@@ -61,6 +62,7 @@ ARGUMENTS = {
     "--end-year": {"type": int, "help": "the calendar's last year; last year by default"},
     "--delivery": {"help": "a name for this delivery, under which it is applied only once"},
     "--months": {"nargs": "+", "type": datetime.date.fromisoformat, "help": "redo only these months (YYYY-MM-DD)"},
+    "--month-end": {"type": datetime.date.fromisoformat, "help": "the last day of the month (YYYY-MM-DD)"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
 
@@ -143,14 +145,15 @@ def _merge_corrections(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert_statements(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored table of current statements up to date."""
-    maintenance.upsert_statements(Book(spark, args.book).table("account_months"), args.output)
+    account_months = Book(spark, args.book).table("account_months")
+    maintenance.upsert_statements(account_months, args.output, args.delivery or WHOLE_BOOK)
 
 
 def _refresh_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored scores and their change log up to date."""
     book = Book(spark, args.book)
     tables = book.table("installments"), book.table("account_months")
-    running_scores.refresh_scores(*tables, args.output, RULES[args.rules])
+    running_scores.refresh_scores(*tables, args.output, RULES[args.rules], args.delivery or WHOLE_BOOK)
 
 
 def _score_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +163,23 @@ def _score_history(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.backfill_score_history(*inputs, args.output, args.months, RULES[args.rules])
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post all open months up to a given one to the journal."""
+    book = Book(spark, args.book)
+    tables = book.table("installments"), book.table("installment_corrections")
+    accounting.close_months(*tables, args.output, args.month_end)
+
+
+def _provisions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the loss provisions of a reporting date."""
+    accounting.provide_for_losses(Book(spark, args.book), args.output, args.month_end)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the reporting warehouse."""
+    accounting.publish_warehouse(Book(spark, args.book), args.output)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load installment CSV files exactly once as they land in a folder."""
     lines = ingest.landing_lines(spark, args.source)
@@ -187,9 +207,12 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], st
     "schedule": (_schedule, "--book --output --format"),
     "panel": (_panel, "--book --output --format"),
     "merge-corrections": (_merge_corrections, "--book --output --delivery!"),
-    "upsert-statements": (_upsert_statements, "--book --output"),
-    "refresh-scores": (_refresh_scores, "--book --output --rules"),
+    "upsert-statements": (_upsert_statements, "--book --output --delivery"),
+    "refresh-scores": (_refresh_scores, "--book --output --rules --delivery"),
     "score-history": (_score_history, "--book --output --months --rules"),
+    "close": (_close, "--book --output --month-end!"),
+    "provisions": (_provisions, "--book --output --month-end!"),
+    "warehouse": (_warehouse, "--book --output"),
     "ingest": (_ingest, "--source --output --interval"),
     "stream": (_stream, "job --book --output --interval"),
 }

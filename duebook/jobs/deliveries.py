@@ -1,32 +1,44 @@
-"""Working through tables in the yearly deliveries they arrived in."""
+"""Working through a delivery by the years in which its rows were received."""
 
+from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import new_year
+from duebook.session import side_by_side
 from duebook.sources.versions import VersionedFolder
+from duebook.workspace import scratch_folder
 
+WHOLE_BOOK = "book"
 
-def received_in(year: int) -> Column:
-    """Whether a row belongs to that year's delivery."""
-    return (F.col("received_at") >= new_year(year)) & (F.col("received_at") < new_year(year + 1))
 
-
-def unfinished_years(output: str, *tables: DataFrame) -> Iterator[tuple[int, list[DataFrame]]]:
+def unfinished_years(output: str, delivery: str, *tables: DataFrame) -> Iterator[tuple[int, list[DataFrame]]]:
     """Each year of receipt that is not yet finished in ``output``, oldest first, with every table's rows of it.
 
-    A year is finished once the caller asks for the next. Its row count is noted, so that rows added to it
-    afterwards raise an error instead of being passed over.
+    Each table is scanned once and stored by year, so a step reads only its own rows; pass only the columns that
+    the steps need. A year is finished once the caller asks for the next. Deliveries of other names may cover the
+    same year, but one that comes again with more rows raises an error instead of being passed over.
     """
-    progress = VersionedFolder(tables[0].sparkSession, f"{output}/finished_years")
-    finished = dict(map(int, version.label.split("_")) for version in progress.committed())
-    receipts = reduce(DataFrame.union, (table.select(F.year("received_at").alias("year")) for table in tables))
-    for year, rows in sorted(receipts.groupBy("year").count().collect()):
-        if year not in finished:
-            with progress.new_version(is_full=False, label=f"{year}_{rows}"):
-                yield year, [table.where(received_in(year)) for table in tables]
-        elif finished[year] != rows:
-            raise ValueError(f"The delivery of {year} was applied with {finished[year]} rows, but now has {rows}")
+    spark = tables[0].sparkSession
+    progress = VersionedFolder(spark, f"{output}/finished_years")
+    finished = dict(version.label.rsplit("_", 1) for version in progress.committed())
+    by_year, sizes = zip(*side_by_side(spark, *(partial(_stored_by_year, table) for table in tables)))
+    for year, rows in sorted(sum(sizes, Counter()).items()):
+        step = f"{delivery}_{year}"
+        if step not in finished:
+            with progress.new_version(is_full=False, label=f"{step}_{rows}"):
+                yield year, [table.where(F.col("year") == year).drop("year") for table in by_year]
+        elif int(finished[step]) != rows:
+            raise ValueError(
+                f"Delivery {delivery} had {finished[step]} rows of {year}, but now has {rows}; "
+                "pass the new rows as a delivery with its own name"
+            )
+
+
+def _stored_by_year(table: DataFrame) -> tuple[DataFrame, Counter]:
+    rows, folder = table.withColumn("year", F.year("received_at")), scratch_folder(table.sparkSession, "delivery")
+    rows.write.partitionBy("year").parquet(folder)
+    stored = table.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored, Counter(dict(stored.groupBy("year").count().collect()))

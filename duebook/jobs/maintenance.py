@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import parse_month
-from duebook.jobs.deliveries import unfinished_years
+from duebook.jobs.deliveries import WHOLE_BOOK, unfinished_years
 from duebook.operators import cleaning, corrections, score_analysis, sketches
 from duebook.operators.rules import AS_CODED, CAUSES, Rules
 from duebook.session import side_by_side
@@ -89,11 +89,13 @@ def merge_corrections(installments: DataFrame, changes: DataFrame, output: str,
     return table.read()
 
 
-def upsert_statements(account_months: DataFrame, output: str) -> DataFrame:
-    """Upsert account rows year by year of receipt, starting with the first unfinished year."""
+def upsert_statements(account_months: DataFrame, output: str, delivery: str = WHOLE_BOOK) -> DataFrame:
+    """Upsert a named delivery of account rows year by year of receipt, starting with its first unfinished year."""
     table = StatementTable(account_months.sparkSession, output)
-    for year, (delivered,) in unfinished_years(output, account_months):
-        table.upsert(delivered, str(year))
+    # Only quarantined rows keep their names.
+    names = {name: F.when(parse_month("month").isNull(), F.col(name)) for name in ("first_name", "last_name")}
+    for year, (delivered,) in unfinished_years(output, delivery, account_months.withColumns(names)):
+        table.upsert(delivered, f"{delivery}-{year}")
     return table.read()
 
 

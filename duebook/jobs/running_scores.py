@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from duebook.domain import BALANCE
 from duebook.functions.arithmetic import zero_if_null
-from duebook.jobs.deliveries import unfinished_years
+from duebook.jobs.deliveries import WHOLE_BOOK, unfinished_years
 from duebook.operators import cleaning, scoring
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.operators.scoring import COUNTERS, CUSTOMER_MONTH
-from duebook.sources.tables import KeyedTable, LogTable
+from duebook.session import side_by_side
+from duebook.sources.tables import KeyedTable, LogTable, MonthlyLog
 from duebook.sources.versions import VersionedFolder
 
 
@@ -38,26 +39,30 @@ class RunningScores:
     for that, each delivery's activity per customer and month is kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = AS_CODED) -> None:
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = AS_CODED, buckets: int = 16) -> None:
         rules.require_additive()
         _pin_rules(VersionedFolder(spark, f"{path}/rules"), rules)
         self._rules = rules
         activity = _bigints(*(name for name in COUNTERS if name != "funded"), "funding_needed", BALANCE)
         totals = _bigints("previous_points", "sum_points")
-        self._activity = LogTable(spark, f"{path}/activity", f"customer_id string, due_month date, {activity}")
-        self._scores = KeyedTable(
-            spark, f"{path}/scores", f"customer_id string, {_bigints(*COUNTERS)}, {totals}", ["customer_id"]
-        )
+        months = f"customer_id string, due_month date, {activity}"
+        customers = f"customer_id string, {_bigints(*COUNTERS)}, {totals}"
+        self._activity = MonthlyLog(spark, f"{path}/activity", months, CUSTOMER_MONTH, "due_month")
+        self._scores = KeyedTable(spark, f"{path}/scores", customers, ["customer_id"], buckets=buckets)
         self._changes = LogTable(spark, f"{path}/changes", f"delivery int, customer_id string, {totals}")
 
-    def apply(self, delivery: int, installments: DataFrame, statements: DataFrame) -> None:
-        """Take in a numbered delivery of complete installments and dated statements, exactly once."""
-        label = f"delivery-{delivery}"
+    def apply(self, delivery: int, installments: DataFrame, statements: DataFrame, series: str = "delivery") -> None:
+        """Take in complete installments and dated statements, exactly once for each number within a ``series``."""
+        label = f"{series}-{delivery}"
         if self._changes.has(label):
             return
         activity = self._activity.append(scoring.month_activity(installments, statements, self._rules), label)
-        stored = self._scores.read(before=label, like=activity)
-        rescored = self._scores.upsert(self._rescore(self._increments(activity, label), stored), label)
+        increments, stored = side_by_side(
+            activity.sparkSession,
+            lambda: self._increments(activity, label),
+            lambda: self._scores.read(before=label, like=activity),
+        )
+        rescored = self._scores.upsert(self._rescore(increments, stored), label)
         changed = rescored.where(~F.col("sum_points").eqNullSafe(F.col("previous_points")))
         self._changes.append(changed.withColumn("delivery", F.lit(delivery)), label)
 
@@ -72,7 +77,7 @@ class RunningScores:
     def _increments(self, activity: DataFrame, label: str) -> DataFrame:
         """What each customer month of a delivery adds to ``COUNTERS``."""
         earlier = (
-            self._activity.earlier_rows(label, activity, CUSTOMER_MONTH, "due_month")
+            self._activity.earlier_rows(label, activity)
             .groupBy(*CUSTOMER_MONTH)
             .agg(F.min("funding_needed").alias("earlier_need"), F.max(BALANCE).alias("earlier_balance"))
         )
@@ -95,10 +100,14 @@ class RunningScores:
 
 
 def refresh_scores(
-    installments: DataFrame, account_months: DataFrame, output: str, rules: Rules = AS_CODED
+    installments: DataFrame, account_months: DataFrame, output: str, rules: Rules = AS_CODED, delivery: str = WHOLE_BOOK
 ) -> DataFrame:
-    """Apply both tables year by year of receipt, skipping finished years, and return the change log."""
+    """Apply a named delivery year by year of receipt, skipping its finished years, and return the change log."""
     scores = RunningScores(installments.sparkSession, output, rules)
-    for year, (payments, accounts) in unfinished_years(output, installments, account_months):
-        scores.apply(year, cleaning.complete_installments(payments), cleaning.dated_statements(accounts))
+    needed = (
+        installments.select("customer_id", *cleaning.PAYMENT_COLUMNS, "received_at"),
+        account_months.select("customer_id", BALANCE, "month", "received_at"),
+    )
+    for year, (payments, accounts) in unfinished_years(output, delivery, *needed):
+        scores.apply(year, cleaning.complete_installments(payments), cleaning.dated_statements(accounts), delivery)
     return scores.changes().withColumnRenamed("delivery", "delivery_year")

@@ -27,8 +27,3 @@ def within_calendar(rows: DataFrame, calendar: DataFrame, month: str) -> DataFra
     """Rows whose ``month`` column is a month of the calendar."""
     months = F.broadcast(calendar.select(F.col("month").alias(month)))
     return rows.join(months, month, "left_semi").select(*rows.columns)
-
-
-def months_in(rows: DataFrame, month: str) -> list[datetime.date]:
-    """The distinct months that ``rows`` touch, to prune a stored table by."""
-    return sorted(row[0] for row in rows.select(month).dropna().distinct().collect())

@@ -8,20 +8,26 @@ import datetime
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.functions.dates import is_among
-from duebook.operators.calendar import months_in
+from duebook.functions.dates import is_among, month_number
 from duebook.operators.relational import latest, matching
 from duebook.sources.versions import Version, VersionedFolder
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    """Rows in versions. With a ``part``, a number that follows from the keys, a version has a folder for each part."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), part: Column | None = None
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.keys = list(keys)
+        self._part = part
         self._folder = VersionedFolder(spark, path)
 
     def has(self, label: str) -> bool:
@@ -34,24 +40,39 @@ class _Table:
         start = max((index for index, version in enumerate(versions) if version.is_full), default=0)
         return versions[start:]
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of some versions, each with its ``version`` number."""
-        return self._scan_paths([version.path for version in versions])
+    def _scan(self, versions: Sequence[Version], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some versions with their ``version`` number: all, or those whose keys occur in ``like``."""
+        paths = [version.path for version in versions]
+        if like is None or not paths:
+            return self._scan_paths(paths)
+        if self._part is not None:
+            touched = {f"part={row[0]}" for row in like.select(self._part).distinct().collect()}
+            patterns = (f"version={version.number}/part=*" for version in versions)
+            stored = (path for pattern in patterns for path in self._folder.matching(pattern))
+            paths = [path for path in stored if path.rpartition("/")[2] in touched]
+        return matching(self._scan_paths(paths), like, self.keys)
 
     def _scan_paths(self, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, version int"
         if not paths:
             # The limit tells the optimiser that there are no rows, so joins with a new table cost nothing.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, label: str, is_full: bool = False) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).drop("part")
+
+    def _write(self, rows: DataFrame, label: str, is_full: bool) -> str:
+        rows = rows.select(*self.columns)
+        with self._folder.new_version(is_full, label) as path:
+            if self._part is None:
+                rows.write.parquet(path)
+            else:
+                parts = rows.withColumn("part", self._part).hint("rebalance", "part")
+                parts.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(path)
+        return path
+
+    def _commit(self, rows: DataFrame, label: str) -> DataFrame:
         """Write ``rows`` unless the label is committed, and return what is stored under the label."""
         path = next((version.path for version in self._folder.committed() if version.label == label), None)
-        if path is None:
-            with self._folder.new_version(is_full, label) as path:
-                rows.select(*self.columns).write.parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self._scan_paths([path or self._write(rows, label, is_full=False)]).select(*self.columns)
 
 
 class LogTable(_Table):
@@ -65,16 +86,28 @@ class LogTable(_Table):
         """All rows, or those appended before a label."""
         return self._scan(self._live(before)).select(*self.columns)
 
-    def earlier_rows(self, label: str, like: DataFrame, keys: Sequence[str], month: str) -> DataFrame:
-        """Rows appended before ``label`` that share their ``keys`` with a row of ``like``.
 
-        ``month`` is one of the keys. Deliveries are clustered in time, so filtering on it lets Parquet
-        statistics skip most of the history.
-        """
-        earlier = self.read(before=label)
-        if not self._live(before=label):
-            return earlier
-        return matching(earlier.where(is_among(month, months_in(like, month))), like, keys)
+class MonthlyLog(LogTable):
+    """A log that is looked up by ``keys``, one of which is a ``month``.
+
+    It is partitioned by month and sorted by key, so a delivery reads back only the months it touches. After
+    ``max_changes`` appends, their many small files are compacted into a new full version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], month: str, max_changes: int = 50
+    ) -> None:
+        super().__init__(spark, path, schema, keys, month_number(month))
+        self.max_changes = max_changes
+
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        if len(self._live()) > self.max_changes and not self.has(label):
+            self._write(self.read(), "compacted", is_full=True)
+        return super().append(rows, label)
+
+    def earlier_rows(self, label: str, like: DataFrame) -> DataFrame:
+        """Rows appended before ``label`` that share their keys with a row of ``like``."""
+        return self._scan(self._live(before=label), like).select(*self.columns)
 
 
 class KeyedTable(_Table):
@@ -82,7 +115,8 @@ class KeyedTable(_Table):
 
     Of a key's rows, the one with the highest ``precedence`` counts; by default that is the last one written.
     Reading resolves the upserts since the last full version, and after ``max_changes`` of them the table is
-    compacted into a new full version.
+    compacted into a new full version. With ``buckets``, which may not change later, rows are partitioned by a hash
+    of the key, and a lookup reads only the buckets of its keys.
     """
 
     def __init__(
@@ -93,9 +127,9 @@ class KeyedTable(_Table):
         keys: Sequence[str],
         precedence: str = "version",
         max_changes: int = 20,
+        buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys, F.pmod(F.xxhash64(*keys), buckets) if buckets else None)
         self.precedence = precedence
         self.max_changes = max_changes
 
@@ -107,21 +141,19 @@ class KeyedTable(_Table):
 
     def compact(self) -> None:
         """Fold all upserts into one full version, which any Parquet reader can then use as it is."""
-        with self._folder.new_version(label="compacted") as path:
-            self.read().write.parquet(path)
+        self._write(self.read(), "compacted", is_full=True)
 
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
         """The table now or as it was before a label, whole or only the keys that occur in ``like``."""
         versions = self._live(before)
-        rows = self._scan(versions) if like is None else matching(self._scan(versions), like, self.keys)
         if len(versions) < 2:
-            return rows.select(*self.columns)
+            return self._scan(versions, like).select(*self.columns)
         if like is None and self.precedence == "version":
             # Any upsert beats the oldest version, which is the bulk and need not be shuffled for a few changes.
             changes = latest(self._scan(versions[1:]), self.keys, "version")
             unchanged = self._scan(versions[:1]).join(changes, self.keys, "left_anti")
             return unchanged.unionByName(changes).select(*self.columns)
-        return latest(rows, self.keys, self.precedence).select(*self.columns)
+        return latest(self._scan(versions, like), self.keys, self.precedence).select(*self.columns)
 
 
 class MonthlyTable(_Table):

@@ -8,6 +8,7 @@ is ever deleted or overwritten. One job at a time may write to a folder.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -41,15 +42,23 @@ class VersionedFolder:
             raise ValueError(f"Spark would read the output folder {self.path} as a pattern")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known: list[Version] = []
 
     def committed(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        versions = []
-        for marker in self.matching(f"version=*/{_MARKER}.*"):
-            *_, folder, name = marker.split("/")
-            _, extent, label = name.split(".", 2)
-            versions.append(Version(_number(folder), f"{self.path}/{folder}", extent == "full", unquote(label)))
-        return sorted(versions, key=lambda version: version.number)
+        """The finished writes, oldest first. The folder is listed once; after that, only later numbers are tried."""
+        folders = [f"version={number}" for number in self._later_numbers()] if self._known else ["version=*"]
+        markers = (marker for folder in folders for marker in self.matching(f"{folder}/{_MARKER}.*"))
+        self._known = sorted({*self._known, *map(self._version, markers)}, key=lambda version: version.number)
+        return self._known
+
+    def _later_numbers(self) -> Iterator[int]:
+        following = count(self._known[-1].number + 1)
+        return takewhile(lambda number: self.matching(f"version={number}"), following)
+
+    def _version(self, marker: str) -> Version:
+        *_, folder, name = marker.split("/")
+        _, extent, label = name.split(".", 2)
+        return Version(_number(folder), f"{self.path}/{folder}", extent == "full", unquote(label))
 
     def current(self) -> str:
         """The path of the newest finished write."""
@@ -61,8 +70,11 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, is_full: bool = True, label: str = "run") -> Iterator[str]:
         """A fresh path to write under, which is committed if the block ends without an error."""
-        number = 1 + max(map(_number, self.matching("version=*")), default=0)
-        path = f"{self.path}/version={number}"
+        if self._known:
+            last = max(self._later_numbers(), default=self._known[-1].number)
+        else:
+            last = max(map(_number, self.matching("version=*")), default=0)
+        path = f"{self.path}/version={last + 1}"
         yield path
         marker = f"{path}/{_MARKER}.{'full' if is_full else 'partial'}.{quote(label, safe='')}"
         self._files.create(self._hadoop_path(marker), False).close()

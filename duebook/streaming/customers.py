@@ -12,15 +12,14 @@ from duebook.operators.relational import sums
 from duebook.operators.rules import AS_CODED, Rules
 from duebook.sources.tables import KeyedTable, LogTable
 from duebook.streaming.job import StreamJob, first_arrivals, replay_state
-from duebook.workspace import materialize
 
 
 class LiveScorecard(StreamJob):
     """Keeps the scorecard current from a stream of installments and a static table of account months."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = AS_CODED) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = AS_CODED, buckets: int = 16) -> None:
         super().__init__(spark, folder)
-        self._scores = RunningScores(spark, folder, rules)
+        self._scores = RunningScores(spark, folder, rules, buckets)
 
     def writer(self, installments: DataFrame, account_months: DataFrame) -> DataStreamWriter:
         statements = cleaning.dated_statements(account_months)
@@ -41,11 +40,13 @@ class SkipperAlerts(StreamJob):
 
     ALERT_AT = 3
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         super().__init__(spark, folder)
-        misses = "missed_payments bigint, new_misses bigint, first_dates array<date>, last_miss_date date"
+        dates = "first_dates array<date>, last_miss_date date"
+        misses = f"customer_id string, missed_payments bigint, new_misses bigint, {dates}"
         alert = "batch_id bigint, customer_id string, missed_payments bigint"
-        self._misses = KeyedTable(spark, f"{folder}/misses", f"customer_id string, {misses}", ["customer_id"])
+        self._arrivals = LogTable(spark, f"{folder}/arrivals", misses)
+        self._misses = KeyedTable(spark, f"{folder}/misses", misses, ["customer_id"], buckets=buckets)
         self._alerts = LogTable(spark, f"{folder}/alerts", alert)
 
     def writer(self, installments: DataFrame) -> DataStreamWriter:
@@ -55,7 +56,9 @@ class SkipperAlerts(StreamJob):
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        arrived = materialize(self._summarize_days(batch), "misses")
+        if self._arrivals.has(label):
+            replay_state(batch)
+        arrived = self._arrivals.append(self._summarize_days(batch), label)
         stored = self._misses.read(before=label, like=arrived).withColumn("new_misses", F.lit(0))
         updated = self._misses.upsert(self._merge(arrived.unionByName(stored)), label)
         total = F.col("missed_payments")

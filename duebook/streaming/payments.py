@@ -15,7 +15,7 @@ from duebook.functions.loans import is_late, is_missed, is_short, reporting_cate
 from duebook.operators import cleaning
 from duebook.operators.relational import sums
 from duebook.operators.scoring import CUSTOMER_MONTH
-from duebook.sources.tables import KeyedTable, LogTable
+from duebook.sources.tables import KeyedTable, LogTable, MonthlyLog
 from duebook.streaming.job import StreamJob
 
 
@@ -29,7 +29,9 @@ class MonthlyCollections(StreamJob):
         super().__init__(spark, folder)
         record = f"record_id bigint, category string, {DUE} bigint, {PAID} bigint, is_late boolean"
         totals = ", ".join(f"{name} bigint" for name in self._TOTALS)
-        self._records = LogTable(spark, f"{folder}/records", f"loan_id string, due_month date, {record}")
+        self._records = MonthlyLog(
+            spark, f"{folder}/records", f"loan_id string, due_month date, {record}", self._LOAN_MONTH, "due_month"
+        )
         self._totals = KeyedTable(
             spark, f"{folder}/totals", f"due_month date, category string, {totals}", ["due_month", "category"]
         )
@@ -42,7 +44,7 @@ class MonthlyCollections(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         arrived = self._records.append(cleaning.current_installments(batch), label)
-        earlier = self._records.earlier_rows(label, arrived, self._LOAN_MONTH, "due_month")
+        earlier = self._records.earlier_rows(label, arrived)
         changes = self._changes(arrived, cleaning.current_installments(earlier))
         totals = self._totals.read(before=label).unionByName(changes).groupBy(*self._totals.keys)
         self._totals.upsert(totals.agg(*sums(*self._TOTALS)), label)
@@ -84,7 +86,9 @@ class FundedShortfalls(StreamJob):
             "record_id bigint, statement_id bigint, customer_id string, due_month date, "
             f"{DUE} bigint, {PAID} bigint, {BALANCE} bigint"
         )
-        self._arrivals = LogTable(spark, f"{folder}/arrivals", f"{match}, received_at timestamp_ntz")
+        self._arrivals = MonthlyLog(
+            spark, f"{folder}/arrivals", f"{match}, received_at timestamp_ntz", CUSTOMER_MONTH, "due_month"
+        )
         self._matches = LogTable(spark, f"{folder}/matches", match)
 
     def writer(self, installments: DataFrame, account_months: DataFrame) -> DataStreamWriter:
@@ -96,7 +100,7 @@ class FundedShortfalls(StreamJob):
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         arrived = self._arrivals.append(batch, label)
-        earlier = self._arrivals.earlier_rows(label, arrived, CUSTOMER_MONTH, "due_month")
+        earlier = self._arrivals.earlier_rows(label, arrived)
         known = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 
         def side(name: str, row_id: str, *amounts: str) -> DataFrame:

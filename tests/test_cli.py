@@ -67,6 +67,9 @@ def test_exported_avro_can_be_inspected(run, book, tmp_path):
         "upsert-statements",
         "refresh-scores",
         "score-history --months 2021-02-01",
+        "close --month-end 2021-02-28",
+        "provisions --month-end 2021-03-31",
+        "warehouse",
         "stream scorecard",
     ],
 )

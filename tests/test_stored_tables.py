@@ -7,9 +7,9 @@ from duebook.jobs import maintenance, running_scores
 from duebook.operators.rules import AS_CODED, DOCUMENTED
 from duebook.plans import scores_sql, updates_sql
 from duebook.sources.book import Book
-from duebook.sources.tables import KeyedTable, LogTable
+from duebook.sources.tables import KeyedTable, LogTable, MonthlyLog
 from duebook.sources.versions import VersionedFolder
-from tests.books import installment, write_book
+from tests.books import installment, statement, write_book
 from tests.comparison import assert_matches_sql, rows
 from tests.stops import stopped_at_commit
 
@@ -51,6 +51,56 @@ def test_upserts_are_the_same_across_compaction(spark, tmp_path):
     assert sum(version.is_full for version in VersionedFolder(spark, str(tmp_path)).committed()) == 2
 
 
+def test_a_small_late_batch_reads_only_its_own_month_and_bucket(spark, tmp_path):
+    month = F.make_date(F.lit(2021), F.col("id") % 12 + 1, F.lit(1))
+    history = spark.range(240).select(F.col("id").alias("key"), month.alias("month"))
+    late, schema = history.where("key = 14"), "key bigint, month date"
+    log = MonthlyLog(spark, str(tmp_path / "log"), schema, ["key", "month"], "month", max_changes=1)
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"], buckets=8)
+    for label, part in {"first": "key < 120", "second": "key >= 120", "late": "key = 14"}.items():
+        log.append(history.where(part), label)
+    table.upsert(history, "first")
+    for found in (log.earlier_rows("late", late), table.read(like=late)):
+        assert rows(found) == [(14, date(2021, 3, 1))]
+        assert len(found.inputFiles()) == 1
+    assert (log.read().count(), len(log.read().inputFiles()), len(table.read().inputFiles())) == (241, 13, 8)
+
+
+def test_a_reader_sees_later_commits_of_another_writer(spark, tmp_path):
+    reader, writer = (LogTable(spark, str(tmp_path), PAIR) for _ in range(2))
+    writer.append(pairs(spark, k1=1), "a")
+    with stopped_at_commit(1):
+        writer.append(pairs(spark, k2=2), "b")
+    assert not reader.has("b")
+    writer.append(pairs(spark, k3=3), "b")
+    assert rows(reader.read()) == [(1, 1), (3, 3)]
+
+
+def test_deliveries_are_scanned_once_and_may_share_a_year(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def deliver(name, month, years):
+        tables = {
+            "installments": [installment(month=month, day=25, year=year) for year in years],
+            "account_months": [statement(month=month, year=year) for year in years],
+        }
+        book = Book(spark, write_book(tmp_path / name, **tables))
+        payments, accounts = (table.mapInArrow(counted, table.schema) for table in map(book.table, tables))
+        changes = running_scores.refresh_scores(payments, accounts, str(tmp_path / "scores"), delivery=name)
+        return changes, maintenance.upsert_statements(accounts, str(tmp_path / "statements"), name)
+
+    deliver("backlog", 1, [2021, 2022])
+    assert scanned.value == 3 * 2
+    changes, statements = deliver("february", 2, [2022])
+    assert rows(changes) == [(2021, "C1", None, 1), (2022, "C1", 1, 2), (2022, "C1", 2, 3)]
+    assert statements.count() == 3
+
+
 def test_corrections_merge_in_any_order_any_number_of_times(spark, awkward_book, tmp_path):
     book = Book(spark, awkward_book)
     changes, newer = book.table("installment_corrections"), F.col("correction_id") >= 60

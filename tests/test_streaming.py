@@ -57,7 +57,7 @@ def few_state_stores(configure):
         (LiveScorecard, ["installments"], 3, "STREAM_SCORECARD"),
         (InstallmentDedup, ["installments"], None, "STREAM_DEDUP_INSTALLMENTS"),
         (MonthlyCollections, ["installments"], 2, "STREAM_MONTHLY_COLLECTIONS"),
-        (SkipperAlerts, ["installments"], 2, "STREAM_SKIPPER_ALERTS"),
+        (SkipperAlerts, ["installments"], 3, "STREAM_SKIPPER_ALERTS"),
         (FundedShortfalls, ["installments", "account_months"], 2, "STREAM_FUNDED_SHORTFALLS"),
         (LatestBalance, ["account_months"], 1, "STREAM_LATEST_BALANCE"),
     ],
