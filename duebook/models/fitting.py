@@ -18,20 +18,19 @@ def feature_table(rows: DataFrame, kept: Sequence[Column | str], features: Mappi
     return materialize(rows.select(*kept, *values), "features")
 
 
-def fit_probability(training: DataFrame, label: str, features: Sequence[str], penalty: float = 1e-3) -> Column:
+def fit_probability(
+    training: DataFrame, label: str, features: Sequence[str], penalty: float = 1e-3, max_rows: int = 5_000_000
+) -> Column:
     """The chance that a 0/1 ``label`` is 1, by logistic regression, as a column over the features.
 
-    Rows whose features agree to one decimal are merged into one weighted row, so the many passes of the
-    solver run over a table that stops growing with the book. Until training has seen both outcomes there
-    is nothing to learn, and the chance is their smoothed share.
+    The solver makes many passes, so it sees a uniform sample of about ``max_rows`` labelled rows if there are more.
+    Until training has seen both outcomes there is nothing to learn, and the chance is their smoothed share.
     """
-    rounded = ((F.rint(F.col(name) * 10) / 10).alias(name) for name in features)
-    cells = materialize(training.groupBy(label, *rounded).count(), "training-cells")
-    outcomes = dict(cells.groupBy(label).sum("count").collect())
+    outcomes = dict(training.groupBy(label).count().collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    regression = LogisticRegression(labelCol=label, weightCol="count", regParam=penalty, tol=1e-4)
-    model = regression.fit(_with_vector(cells, features))
+    sample = training.sample(min(max_rows / sum(outcomes.values()), 1.0), seed=0)
+    model = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-4).fit(_with_vector(sample, features))
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 

@@ -28,7 +28,8 @@ def repayment_shares(installments: DataFrame, min_installments: int = 6) -> Data
 def segment_customers(shares: DataFrame, tolerance: float = 0.005, max_passes: int = 100) -> DataFrame:
     """Add ``segment``, refined until at most ``tolerance`` of the customers are nearer another segment's mean.
 
-    Each pass is one aggregate over the customers that returns at most sixteen rows.
+    Each pass is one aggregate over the customers that returns at most sixteen rows. Segments that are still
+    unsettled after ``max_passes`` raise an error.
     """
     customers = materialize(shares, "repayment-shares")
     mean_late, mean_short = customers.agg(F.avg("late_share"), F.avg("short_share")).first()
@@ -40,9 +41,9 @@ def segment_customers(shares: DataFrame, tolerance: float = 0.005, max_passes: i
         nearest = _nearest(_centres(customers, moves))
         moves = _moves(customers, segment, nearest)
         if _is_settled(moves, tolerance):
-            break
+            return customers.withColumn("segment", segment)
         segment = nearest
-    return customers.withColumn("segment", segment)
+    raise RuntimeError(f"The segments have not settled after {max_passes} passes")
 
 
 def _moves(customers: DataFrame, old: Column, new: Column) -> list[Row]:

@@ -164,3 +164,9 @@ def test_planted_oddities_top_the_anomalies(spark, tmp_path):
         ("C3", 12, "percent_change_in_due"),
         ("C5", 7, "balance"),
     }
+
+
+def test_unsettled_segments_are_not_returned(spark, sample_book):
+    shares = segments.repayment_shares(Book(spark, sample_book).current_installments())
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment_customers(shares, tolerance=0, max_passes=1)
