@@ -60,12 +60,15 @@ def join_account_month(installments: DataFrame, statements: DataFrame) -> DataFr
     """Each short payment beside every statement of its due month, or beside nulls if there is none.
 
     Spark splits a hot key only on the left of a left join. Here it may be on either side, so the matches
-    come from an inner join and the rest is added.
+    come from an inner join and the rest is added. Both joins filter the payments alike, and so share one
+    scan and shuffle of them.
     """
     keys = list(CUSTOMER_MONTH)
-    short = installments.where(is_short()).select("record_id", *keys, DUE, PAID)
+    has_keys = F.col("customer_id").isNotNull() & F.col("due_month").isNotNull()
+    short = installments.where(is_short() & has_keys).select("record_id", *keys, DUE, PAID)
     accounts = statements.withColumnRenamed("month", "due_month").select(*keys, "statement_id", SPEND, BALANCE)
-    unmatched = lookup_join(short, accounts.select(*keys).distinct(), keys, "left_anti")
+    stated = accounts.select(*keys).distinct().withColumn("stated", F.lit(True))
+    unmatched = lookup_join(short, stated, keys).where(F.col("stated").isNull())
     joined = short.join(accounts, keys).unionByName(unmatched, allowMissingColumns=True)
     return joined.select(*short.columns, "statement_id", SPEND, BALANCE)
 

@@ -1,5 +1,8 @@
 """Ranks and previews that never move a whole table into one task."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,15 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
 
 def head_and_tail(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The rows with the ``count`` lowest and highest keys. Rows with one key are copies and appear once."""
-    keys = rows.select(key).distinct()
+
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            seen = pa.concat_arrays([*kept, batch[key]]).unique().sort()
+            kept = [seen[:count], seen[-count:]]
+        yield from (pa.record_batch({key: values}) for values in kept)
+
+    keys = rows.select(key).mapInArrow(extremes, rows.select(key).schema).distinct()
     head = top_rows(keys, count, key).withColumn("side", F.lit("head"))
     tail = top_rows(keys.orderBy(F.desc(key)).limit(count), count, key).withColumn("side", F.lit("tail"))
     return rows.join(F.broadcast(head.union(tail)), key).select("side", "place", *rows.columns).distinct()

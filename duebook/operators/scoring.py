@@ -153,6 +153,15 @@ def scorecard(installments: DataFrame, statements: DataFrame, rules: Rules = AS_
     return points_from_counters(customer_counters(installments, statements, rules), ["customer_id"], rules)
 
 
+def scorecard_of_activity(activity: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
+    """The scorecard from ``month_activity`` rows, of which a customer's month may have several."""
+    rules.require_additive()
+    funded = is_funded(F.min("funding_needed"), F.max(BALANCE)).alias("funded")
+    months = activity.groupBy(*CUSTOMER_MONTH).agg(*sums(*(name for name in COUNTERS if name != "funded")), funded)
+    counters = months.where(F.col("installment_count") > 0).groupBy("customer_id").agg(*sums(*COUNTERS))
+    return points_from_counters(counters, ["customer_id"], rules)
+
+
 def loan_scorecard(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
     """Points for each customer's loans one by one, so that they cannot offset each other."""
     rules.require_additive()

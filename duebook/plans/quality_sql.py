@@ -97,14 +97,20 @@ SELECT customer_id, problem, installment_rows, account_rows
 FROM ids UNPIVOT (found FOR problem IN (format, check_digit, unregistered, shared)) WHERE found"""
 
 # levenshtein counts bytes, so every character beyond ASCII is first replaced by one that no valid id has.
-REPAIR_CUSTOMER_IDS = f"""
-WITH invalid AS (SELECT customer_id, count(*) AS n FROM installments WHERE NOT {_VALID} GROUP BY customer_id),
+
+def id_repairs(rows: str) -> str:
+    """The repair of each invalid id in some rows."""
+    return f"""
+WITH invalid AS (SELECT customer_id, count(*) AS n FROM {rows} WHERE NOT {_VALID} GROUP BY customer_id),
 register AS (SELECT DISTINCT customer_id AS registered FROM borrowers WHERE {_VALID})
 SELECT customer_id, count(registered) AS candidates,
        CASE WHEN candidates = 1 THEN min(registered) END AS repaired_id, n AS installment_rows
 FROM invalid LEFT JOIN register ON levenshtein(regexp_replace(customer_id, '[^ -~]', '?', 'g'), registered) = 1
 GROUP BY customer_id, n"""
 
+
+REPAIR_CUSTOMER_IDS = id_repairs("installments")
+
 CUSTOMER_NAME_CONFLICTS = f"""
 WITH spelt AS (
     SELECT customer_id, {trimmed("first_name")} || ' ' || {trimmed("last_name")} AS spelling, count(*) AS n

@@ -16,8 +16,9 @@ def _scores(book: Book, rules: Rules = AS_CODED) -> DataFrame:
 
 
 def _scores_under_other_ids(book: Book, replacements: DataFrame) -> DataFrame:
-    stored = materialize(replacements, "id-replacements")
-    return scoring.scorecard(*(identity.replace_ids(rows, stored) for rows in (book.installments(), book.statements())))
+    """Rows shrink to one per customer and month first, so the join with the new ids meets no hot key."""
+    activity = scoring.month_activity(book.installments(), book.statements())
+    return scoring.scorecard_of_activity(identity.replace_ids(activity, materialize(replacements, "id-replacements")))
 
 
 def _base_and_custom(scores: DataFrame, *measures: str) -> DataFrame:
@@ -51,7 +52,8 @@ def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard with each mistyped id's records moved to the one registered id it can stand for."""
     book = Book(spark, data_dir)
-    repairs = identity.repair_ids(book.table("installments"), book.table("borrowers"))
+    ids = book.table("installments").select("customer_id").union(book.table("account_months").select("customer_id"))
+    repairs = identity.repair_ids(ids, book.table("borrowers"))
     return _scores_under_other_ids(book, repairs.select("customer_id", "repaired_id").dropna())
 
 

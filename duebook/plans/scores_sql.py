@@ -1,7 +1,7 @@
 """The results of ``plans.scores`` in DuckDB SQL."""
 
 from duebook.plans.book_sql import COMPLETE, WITH_BOOK, points, trimmed, typed
-from duebook.plans.quality_sql import LINKED_CUSTOMER_GROUPS, REPAIR_CUSTOMER_IDS
+from duebook.plans.quality_sql import LINKED_CUSTOMER_GROUPS, id_repairs
 
 
 def _scores_under_other_ids(replacements: str, new_id: str) -> str:
@@ -51,7 +51,9 @@ cleaned AS (
     WHERE k.customer_id IN (SELECT customer_id FROM borrowers))
 {points("cleaned")}"""
 
-REPAIRED_SCORECARD = _scores_under_other_ids(REPAIR_CUSTOMER_IDS, "repaired_id")
+REPAIRED_SCORECARD = _scores_under_other_ids(
+    id_repairs("(SELECT customer_id FROM installments UNION ALL SELECT customer_id FROM account_months)"), "repaired_id"
+)
 
 LINKED_GROUP_SCORECARD = _scores_under_other_ids(LINKED_CUSTOMER_GROUPS, "group_id")
 

@@ -35,6 +35,18 @@ def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_book):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan(QUERIES["audit_sample"](spark, sample_book)))
 
 
+def test_a_preview_shuffles_only_each_tasks_extreme_ids(spark, sample_book):
+    text = plan(QUERIES["installment_head_tail"](spark, sample_book))
+    feeding = re.findall(r"Exchange hashpartitioning\(record_id#\w+, \d+\).*\n.*\n\W*(\w+)", text)
+    assert set(feeding) == {"MapInArrow"}
+
+
+def test_both_halves_of_the_statement_join_share_one_scan_of_the_payments(spark, sample_book, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    text = plan(QUERIES["join_account_month"](spark, sample_book))
+    assert (text.count("FileScan parquet [record_id"), text.count("ReusedExchange")) == (1, 1)
+
+
 def test_a_hot_key_is_split_although_the_other_side_is_an_aggregate(spark, configure):
     configure(
         {
