@@ -70,7 +70,8 @@ def avro_penalty_report(
             return avro.read_layout(spark, source, layout, refusals, SCORED_FIELDS[layout]).accepted
 
         payments, accounts = _both_feeds(spark, records, loans, spend)
-        return _write_report(cleaning.complete_installments(payments), cleaning.dated_statements(accounts), folder, rules)
+        installments, statements = cleaning.complete_installments(payments), cleaning.dated_statements(accounts)
+        return _write_report(installments, statements, folder, rules)
 
 
 def _profiled_feed(spark: SparkSession, source: str, layout: Layout, folder: str) -> tuple[DataFrame, ...]:
@@ -85,7 +86,10 @@ def _profiled_feed(spark: SparkSession, source: str, layout: Layout, folder: str
     names = trim_all(split_csv("raw_line"))
     headers = spark.read.schema("file_name string, raw_line string, outcome string").parquet(f"{folder}/{layout.feed}")
     headers = headers.where(F.col("outcome") == HEADER).select(
-        F.lit(layout.feed).alias("feed"), "file_name", names.alias("names"), (names != F.lit(layout.names)).alias("drifted")
+        F.lit(layout.feed).alias("feed"),
+        "file_name",
+        names.alias("names"),
+        (names != F.lit(layout.names)).alias("drifted"),
     )
     known = {name: F.lit(counts.get.get(name, 0)).cast("long") for name in ("lines", *layout.names)}
     columns = quality.profile_rows(layout.feed, parsed.select(*layout.names).dtypes, known["lines"], known.get)
@@ -105,9 +109,10 @@ def ranked_scorecard(
         both = _both_feeds(spark, lambda source, layout: _profiled_feed(spark, source, layout, folder), loans, spend)
         (installments, statements), profiles, headers = zip(*both)
         by_pair = replace(rules, count_shortfalls_by="pair")
+        unranked = scoring.scorecard(cleaning.with_due_month(installments), statements, by_pair)
         scores, *_ = side_by_side(
             spark,
-            lambda: materialize(scoring.scorecard(cleaning.with_due_month(installments), statements, by_pair), "scores"),
+            lambda: materialize(unranked, "scores"),
             lambda: DataFrame.union(*profiles).write.parquet(f"{folder}/profile"),
             lambda: DataFrame.union(*headers).write.parquet(f"{folder}/headers"),
         )

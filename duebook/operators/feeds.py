@@ -105,7 +105,8 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
         .when(F.col("customer_id").isNull(), "id")
     )
     typed = data.withColumns(texts).withColumns(parsed)
-    return typed.select("file_name", "feed", *NAMED_FIELDS, "raw_line", F.coalesce(misshapen, *malformed).alias("reason"))
+    reason = F.coalesce(misshapen, *malformed).alias("reason")
+    return typed.select("file_name", "feed", *NAMED_FIELDS, "raw_line", reason)
 
 
 def judge_lines(numbered_lines: DataFrame, layout: Layout) -> DataFrame:

@@ -19,7 +19,8 @@ def csv_fields(table: str) -> str:
                         THEN {trimmed('''replace(x[2:-2], '""', '"')''')} ELSE x END"""
     opened = r'[\s\v]*"(?:[^"]|"")*'
     pieces = rf"""regexp_extract_all(raw_line || ',', '({opened}"[\s\v]*|[^,]*),', 1)"""
-    unclosed = f"[regexp_full_match(array_to_string(p[i + 1:], ','), '{opened}') FOR i IN range(len(p)) IF '\"' IN p[i + 1]]"
+    unclosed = f"""[regexp_full_match(array_to_string(p[i + 1:], ','), '{opened}')
+                    FOR i IN range(len(p)) IF '"' IN p[i + 1]]"""
     return f"""(
         SELECT *, CASE WHEN list_contains({unclosed}, true) THEN []
                        ELSE [{unquoted} FOR x IN [{trimmed("y")} FOR y IN p]] END AS f

@@ -54,7 +54,7 @@ def _with_split_openers(lines: DataFrame) -> DataFrame:
 
 
 def headed_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name``, ``raw_line`` and ``is_header`` of each file's line 1, whatever it holds, and its non-blank lines."""
+    """``file_name``, ``raw_line`` and ``is_header`` of each file's line 1, blank or not, and its non-blank lines."""
     is_header = F.col("opens_split") & (F.col("file_block_start") == 0)
     lines = _with_split_openers(_read_lines(reader, path)).where(is_header | ~is_blank("raw_line"))
     return lines.select(file_name("file_path").alias("file_name"), "raw_line", is_header.alias("is_header"))
@@ -79,7 +79,8 @@ def lines_under_headers(spark: SparkSession, path: str, **from_header: Column) -
     headers = lines.where("opens_split").groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
     joined = lines.join(materialize(headers.withColumns(from_header), "headers"), "file_path")
     is_header = F.col("opens_split") & (F.col("file_block_start") == F.col("header_split"))
-    return joined.select(file_name("file_path").alias("file_name"), "raw_line", is_header.alias("is_header"), *from_header)
+    name = file_name("file_path").alias("file_name")
+    return joined.select(name, "raw_line", is_header.alias("is_header"), *from_header)
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:

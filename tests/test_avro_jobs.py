@@ -89,7 +89,9 @@ def test_inventory_agrees_with_a_full_decode(spark, large_book):
 
 
 @pytest.mark.parametrize("max_skipped", [1000, 1])
-def test_installments_load_by_field_name_and_damaged_files_give_nothing(spark, loans, tmp_path, monkeypatch, max_skipped):
+def test_installments_load_by_field_name_and_damaged_files_give_nothing(
+    spark, loans, tmp_path, monkeypatch, max_skipped
+):
     monkeypatch.setattr(avro, "MAX_SKIPPED_FILES", max_skipped)
     for _ in range(2):
         load = loads.load_installments_avro(spark, loans, str(tmp_path / "out"))
@@ -139,7 +141,8 @@ def test_damage_in_the_middle_of_a_file_that_spans_splits_refuses_all_of_it(spar
 
 def test_an_enum_may_be_reused_by_name_and_amounts_may_be_long(spark, tmp_path):
     def retyped(schema: dict, **types) -> dict:
-        return schema | {"fields": [field | {"type": types.get(field["name"], field["type"])} for field in schema["fields"]]}
+        fields = [field | {"type": types.get(field["name"], field["type"])} for field in schema["fields"]]
+        return schema | {"fields": fields}
 
     reusing = retyped(CUSTOMER, available_money_rate="spend_rate", available_money_in_usd="long")
     spend = write_files(tmp_path / "spend", {"a": encode(reusing, [statement(balance=2**40, available_money_rate=2)])})
@@ -157,8 +160,9 @@ def test_any_record_layout_loads_as_text(spark, tmp_path):
 
     colour = {"type": "enum", "name": "Colour", "symbols": ["red", "blue"]}
     mixed = record("shop.Item", a=colour, A="Colour", either=["null", "string", "long"], flag="boolean", size="long")
+    items = [{"a": "red", "A": 1, "either": text, "flag": 0, "size": -(2**40)} for text in (" é", None)]
     files = {
-        "mixed": encode(mixed, [{"a": "red", "A": 1, "either": text, "flag": 0, "size": -(2**40)} for text in (" é", None)]),
+        "mixed": encode(mixed, items),
         "linked": encode(record("Node", size="int", rest=["null", "Node"]), [{"size": 1, "rest": None}], "deflate"),
         "bare": encode(record("Bare"), [{}]),
         "no records": encode(LOAN, []),

@@ -127,7 +127,7 @@ def test_the_profile_shows_an_empty_amount(spark, spend, output, tmp_path):
 
 
 @pytest.mark.parametrize("drifted_lines, usual_lines", [(50, 1), (1, 50)])
-def test_a_drifted_header_is_reported_whichever_file_is_larger(spark, spend, output, tmp_path, drifted_lines, usual_lines):
+def test_a_drifted_header_is_reported_in_a_file_of_any_size(spark, spend, output, tmp_path, drifted_lines, usual_lines):
     write_file(tmp_path / "in" / "drifted.csv", [SPENDING.header, *[LOAN_LINES[2]] * drifted_lines])
     loans = write_file(tmp_path / "in" / "usual.csv", [LOANS.header, *[LOAN_LINES[2]] * usual_lines])
     assert rows(reports.ranked_scorecard(spark, loans, spend, output), "late_payments") == [(51,)]
