@@ -19,8 +19,10 @@ from duebook.operators.relational import sums
 from duebook.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MIN_EVIDENCE_NATS = 10
+_MIN_EVIDENCE_NATS = 7
 _MIN_WORD_PRECISION, _MIN_STEM_PRECISION = 0.75, 0.9
+# A few clean uses do not count against precision, which a small sample cannot measure.
+_FORGIVEN_USES = 4
 _CLAUSE_ENDS = ".!?;\n"
 _CLAUSE_END = re.compile(f"[{_CLAUSE_ENDS}]")
 _QUOTE_MARK = re.compile('["“”„«»]')
@@ -80,7 +82,8 @@ def _learn_insults(labelled: DataFrame, max_insults: int) -> tuple[str, ...]:
         for count, whole in ((toxic, all_toxic), (clean, all_clean))
     )
     precision = F.when(is_stem, _MIN_STEM_PRECISION).otherwise(_MIN_WORD_PRECISION)
-    proven = (toxic >= precision * (toxic + clean)) & (toxic > chance * all_toxic) & (evidence >= _MIN_EVIDENCE_NATS)
+    precise = (toxic >= precision * (toxic + clean - _FORGIVEN_USES)) & (2 * toxic > clean)
+    proven = precise & (toxic > chance * all_toxic) & (evidence >= _MIN_EVIDENCE_NATS)
     return tuple(row.entry for row in entries.where(proven).orderBy(evidence.desc(), "entry").take(max_insults))
 
 
