@@ -25,7 +25,7 @@ def judge(
 
     ``rules`` maps a host and path prefix, such as ``example.org/es/``, to ``allow`` or ``block``. A rule covers
     subdomains too, and the longest that fits decides. Other pages are blocked if ``blocklist`` has, in its column
-    ``key``, their domain, a parent domain, or their domain and exact path; ``listed_as`` is the longest such key.
+    ``key``, their lower-case domain, a parent domain, or their domain and exact path; ``listed_as`` is the longest.
 
     The list becomes a Bloom filter cascade over the keys of ``pages``, so pages are judged exactly, with no join
     or shuffle. A list of more than ``max_cascade_keys`` would make too large a plan and is joined instead, with

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from duebook.llm import pieces, queries
 from duebook.llm.piece_lattice import load_vocabulary
+from duebook.session import side_by_side
 from tests.llm.texts import ODD_TEXTS, prose
 
 QUERIES = [
@@ -59,11 +60,10 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_each_query_answers_every_row_of_awkward_and_empty_tables(spark, awkward, empty, query):
-    found, none = query(spark, awkward), query(spark, empty)
+    found, none = side_by_side(spark, lambda: query(spark, awkward).toArrow(), lambda: query(spark, empty).toArrow())
     ids = pq.read_table(f"{awkward}/documents.parquet")["doc_id"].to_pylist()
-    assert Counter(found.toArrow()[0].to_pylist()) == Counter(ids)
-    assert none.dtypes == found.dtypes
-    assert none.collect() == []
+    assert Counter(found[0].to_pylist()) == Counter(ids)
+    assert (none.schema, none.num_rows) == (found.schema, 0)
 
 
 @pytest.mark.parametrize("at, kept", list(enumerate([5, 9, 12, 12])))
