@@ -50,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("ordinal").alias("first")), "fingerprint-classes")
     distinct = classes.select("fingerprint")
     links = near_lower(distinct, plan_search(distinct, distance)).mapInArrow(_spanning_links, "one long, other long")
-    linked = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # A repeated task may choose other stars, so they are stored whole before any shuffle can mix two attempts.
+    linked = connected_components(materialize(links, "fingerprint-links")).withColumnRenamed("node", "fingerprint")
     lowest = linked.join(classes, "fingerprint").groupBy("component").agg(F.min("first").alias("lowest"))
     labels = classes.join(lookup_join(linked, lowest, ["component"]), "fingerprint", "left")
     labels = labels.select("fingerprint", F.coalesce("lowest", "first").alias("component_id"))

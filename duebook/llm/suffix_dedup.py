@@ -38,7 +38,7 @@ _PACKED_SUFFIXES = 2**17
 _SAMPLES_PER_BUCKET = 32
 # The windows of a suffix begin from ``least`` to ``most`` bytes before its anchor.
 _PLACE = np.dtype([("ordinal", "<i8"), ("anchor", "<i4"), ("least", "<i2"), ("most", "<i2")])
-_KEY = np.dtype(f"S{_LEAD + _PLACE.itemsize}")
+_KEY = np.dtype(f"S{_LEAD + 16}")
 _FOUND = "ordinal long, start int, end int, window binary"
 
 
@@ -162,9 +162,9 @@ def _within_documents(anchors, first_windows, last_windows, offsets, ordinals, l
 
 
 def _sort_keys(padded: np.ndarray, anchors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's leading bytes followed by its place, and a hash of the leading bytes that picks its pass."""
+    """Each suffix's leading bytes followed by its position, and a hash of the leading bytes that picks its pass."""
     leads = sliding_window_view(padded, _LEAD)[anchors]
-    tie_breaks = places.astype(_PLACE.newbyteorder(">")).view(np.uint8).reshape(-1, _PLACE.itemsize)
+    tie_breaks = np.column_stack([places["ordinal"], places["anchor"]]).astype(">i8").view(np.uint8)
     lanes = (leads.view(np.uint64).sum(axis=1) * MIXER >> 32).astype(np.int64)
     return np.hstack([leads, tie_breaks]), lanes
 

@@ -5,13 +5,14 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from duebook.llm import pieces, queries
+from duebook.llm import pieces, queries, simhash, suffix_dedup
 from duebook.llm.piece_lattice import load_vocabulary
 from duebook.session import side_by_side
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, documents, prose
 
 QUERIES = [
     queries.piece_ids,
@@ -86,3 +87,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty):
     assert corpus_pipeline.run(spark, empty).isEmpty()
+
+
+def test_tasks_that_die_midway_change_no_result(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    docs = documents(spark, [prose(at % 3) for at in range(6)]).coalesce(2)
+    flaky = docs.mapInArrow(die_once, docs.schema)
+    assert sorted(simhash.keep_representatives(flaky).select("doc_id").collect()) == [(0,), (1,), (2,)]
+    assert [bool(row.kept) for row in sorted(suffix_dedup.remove_repeats(flaky).collect())] == [True] * 3 + [False] * 3
