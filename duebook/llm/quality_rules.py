@@ -6,6 +6,7 @@ The ratio is the importance weight of Xie et al., "Data Selection for Language M
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ WINDOW_WORDS = 8
 # Where the whole corpus is like the trusted part, scores scatter around zero; the margin keeps such documents.
 THRESHOLD = -0.2
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
 _WORD_OR_PUNCTUATION = r"[^\s\p{Punct}]+|\p{Punct}+"
 # Weights are whole thousandths of a nat, so that their sum does not depend on the order of adding.
 _UNITS_PER_NAT = 1000
@@ -109,21 +110,43 @@ def _surplus(items: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Only texts that have such a window are sorted."""
+    """How many words lie in a window that occurs twice or more. Hashes find the suspects, and their words decide."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(WINDOW_WORDS)))
+        return F.struct(window.alias("value"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
 
-    def counted(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        return F.when(_surplus(windows) > 0, let(let(F.sort_array(placed), repeated_starts), covered))
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, at: F.struct(value.alias("value"), at.alias("start")))
+        suspects = _twin_starts(placed)
+        return F.when(_surplus(hashes) > 0, let(_twin_starts(F.transform(suspects, spelt_out)), covered))
+
+    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), counted)), F.lit(0))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, from those of windows half as long."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        count = F.size(hashes) - step
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, step + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, WINDOW_WORDS - width):
+        hashes, width = let(hashes, partial(widened, step=step)), width + step
+    return hashes
+
+
+def _twin_starts(windows: Column) -> Column:
+    """In order, the ``start`` of each window whose ``value`` another window has too."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(window: Column, at: Column) -> Column:
+            return window["value"].isin(F.get(ordered, at - 1)["value"], F.get(ordered, at + 1)["value"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, counted)), F.lit(0))
+    return let(F.sort_array(windows), with_twins)
