@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from duebook.llm.batches import byte_buffer
@@ -86,31 +87,26 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, runs: pa.Array):
         data, offsets = byte_buffer(runs)
-        starts, ends, ids = _edges(vocabulary, data, np.repeat(offsets[1:], np.diff(offsets)))
-        origins = np.repeat(offsets[:-1], np.diff(offsets))[starts]
-        order = np.argsort((ends - origins) << 32 | ends, kind="stable")
-        sources, depths = np.where(starts == origins, 0, starts)[order], (ends - origins)[order]
-        ends, ids = ends[order], ids[order]
-
+        sources, ends, ids, layers = _layered_edges(vocabulary, data, offsets.astype(np.int32))
         forward = np.concatenate([[0], np.full(len(data), -np.inf)])
         arriving = vocabulary.scores[ids]
-        for first, last in itertools.pairwise([*np.flatnonzero(np.diff(depths, prepend=0)).tolist(), len(ids)]):
+        for first, last in itertools.pairwise(layers):
             arriving[first:last] += forward[sources[first:last]]
             np.maximum.at(forward, ends[first:last], arriving[first:last])
-        losses = forward[ends] - arriving
+        losses = np.subtract(forward[ends], arriving, out=arriving)
 
-        best = np.zeros(len(forward), np.int64)
-        np.maximum.at(best, ends[losses == 0], np.flatnonzero(losses == 0))
+        edges, best = np.arange(len(ids), dtype=np.int32), np.zeros(len(forward), np.int32)
+        np.maximum.at(best, ends, edges * (losses == 0))
         path = _traced_back(offsets[1:], sources, best)
-        detours, others = np.full(len(forward), np.inf), best[ends] != np.arange(len(ends))
-        np.minimum.at(detours, ends[others], losses[others])
+        detours = np.full(len(forward), np.inf)
+        np.minimum.at(detours, ends, np.where(best[ends] == edges, np.inf, losses))
 
-        self.ids = ids[best[path]].astype(np.int32)
+        self.ids = ids[best[path]]
         self.id_offsets = np.searchsorted(path, offsets, side="right")
         self.scores = forward[offsets[1:]]
         self.margins = np.minimum.reduceat(detours[path], self.id_offsets[:-1])
-        first_edges = np.full(len(forward), len(ids))
-        np.minimum.at(first_edges, ends, np.arange(len(ids)))
+        first_edges = np.full(len(forward), len(ids), np.int32)
+        np.minimum.at(first_edges, ends, edges)
         self._graph = [memoryview(part) for part in (offsets[1:], first_edges, np.bincount(ends), sources, ids, losses)]
 
     def best_paths(self, runs: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
@@ -138,23 +134,31 @@ class Lattice:
                 heapq.heappush(agenda, (loss + losses[edge], next(newest), at, sources[edge], (at, ids[edge], tail)))
 
 
-def _edges(vocabulary: Vocabulary, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+def _layered_edges(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tuple:
+    """Source node, end node and id of all edges, and the bounds of the layers that end equally far into their runs."""
+    starts, ends, ids = _edges(vocabulary, data, np.repeat(offsets[1:], np.diff(offsets)))
+    origins = np.repeat(offsets[:-1], np.diff(offsets))[starts]
+    depths = ends - origins
+    order = np.argsort(depths.astype(np.int64) << 32 | ends, kind="stable")
+    layers = np.cumsum(np.bincount(depths)).tolist()
+    return np.where(starts == origins, 0, starts)[order], ends[order], ids[order], layers
+
+
+def _edges(vocabulary: Vocabulary, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Start, end and id of every piece in the runs, found by walking the trie from all bytes at once."""
-    starts, states, size = np.arange(len(data)), np.zeros(len(data), np.int32), 0
-    found = [np.empty((3, 0), np.int64)]
+    characters = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32)
+    has_piece, found = np.zeros(len(data) + 1, bool), []
+    starts, states, size = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), 0
     while starts.size:
-        wanted = 256 * states + data[starts + size]
-        steps = np.searchsorted(vocabulary.steps[:-1], wanted).astype(np.int32)
-        known, ids, size = vocabulary.steps[steps] == wanted, vocabulary.step_ids[steps], size + 1
-        complete, going = known & (ids >= 0), known & (starts + size < limits[starts])
-        found.append(np.stack([starts[complete], starts[complete] + size, ids[complete]]))
+        steps = pc.index_in(256 * states + data[starts + size], pa.array(vocabulary.steps)).fill_null(-1).to_numpy()
+        known, ids, size = steps >= 0, vocabulary.step_ids[steps], size + 1
+        complete, going = np.flatnonzero(known & (ids >= 0)), np.flatnonzero(known & (starts + size < limits[starts]))
+        firsts = starts[complete]
+        found.append(np.stack([firsts, firsts + size, ids[complete]]))
+        has_piece[characters[firsts[characters[firsts] == characters[firsts + size - 1]]]] = True
         starts, states = starts[going], steps[going] + 1
-    starts, ends, ids = np.hstack(found)
-    characters = np.cumsum(data & 0xC0 != 0x80)
-    has_piece = np.zeros(len(data) + 1, bool)
-    has_piece[characters[starts[characters[starts] == characters[ends - 1]]]] = True
     rest = np.flatnonzero(~has_piece[characters])
-    return np.append(starts, rest), np.append(ends, rest + 1), np.append(ids, vocabulary.byte_ids[data[rest]])
+    return np.hstack([*found, np.stack([rest, rest + 1, vocabulary.byte_ids[data[rest]]], dtype=np.int32)])
 
 
 def _traced_back(nodes: np.ndarray, sources: np.ndarray, best: np.ndarray) -> np.ndarray:

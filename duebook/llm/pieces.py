@@ -62,12 +62,12 @@ def segmentations(encoded: DataFrame) -> DataFrame:
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of an array of piece ids. Control pieces and ids outside the vocabulary give nothing."""
     table = constant_array([base64.b64encode(piece).decode() for piece in vocabulary.pieces], "binary")
-    joined = F.array_join(F.transform(ids, lambda piece: F.get(table.cast("array<string>"), piece)), "")
+    parts = let(table.cast("array<string>"), lambda texts: F.transform(ids, lambda piece: F.get(texts, piece)))
 
     def without_leading_space(text: Column) -> Column:
         return F.when(text.startswith(" "), F.substr(text.cast("binary"), F.lit(2)).cast("string")).otherwise(text)
 
-    return F.make_valid_utf8(let(joined, without_leading_space))
+    return F.make_valid_utf8(let(F.array_join(parts, ""), without_leading_space))
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
@@ -82,23 +82,27 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4)
 def _encode_chunks(batches: Iterable[pa.RecordBatch], shared: Broadcast, n_best: int) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(**shared.value)
     for chunk in text_chunks(batches):
-        data, offsets = byte_buffer(chunk["text"])
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        runs, distinct = distinct_slices(data, cuts)
-        lattice, first_runs = Lattice(vocabulary, distinct), np.searchsorted(cuts, offsets)
-        sizes, margins = np.diff(lattice.id_offsets)[runs], lattice.margins[runs]
-        places = offsets_of(sizes)
-        ids = pa.ListArray.from_arrays(places[first_runs], lattice.ids[ranges(lattice.id_offsets[runs], sizes)])
-        scores = np.diff(np.append(0, np.cumsum(lattice.scores[runs]))[first_runs])
-        alternatives = [
-            _alternatives(lattice, runs[first:last], margins[first:last], places[first:last], score, n_best)
-            for (first, last), score in zip(pairwise(first_runs.tolist()), scores.tolist())
-        ]
-        found = {"ids": ids, "score": scores, "alternatives": pa.array(alternatives, _ALTERNATIVES)}
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], **found})
+        yield _encoded(chunk, vocabulary, n_best)
+
+
+def _encoded(chunk: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
+    data, offsets = byte_buffer(chunk["text"])
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    runs, distinct = distinct_slices(data, cuts)
+    lattice, first_runs = Lattice(vocabulary, distinct), np.searchsorted(cuts, offsets)
+    sizes, margins = np.diff(lattice.id_offsets)[runs], lattice.margins[runs]
+    places = offsets_of(sizes)
+    ids = pa.ListArray.from_arrays(places[first_runs], lattice.ids[ranges(lattice.id_offsets[runs], sizes)])
+    scores = np.diff(np.append(0, np.cumsum(lattice.scores[runs]))[first_runs])
+    alternatives = [
+        _alternatives(lattice, runs[first:last], margins[first:last], places[first:last], score, n_best)
+        for (first, last), score in zip(pairwise(first_runs.tolist()), scores.tolist())
+    ]
+    found = {"ids": ids, "score": scores, "alternatives": pa.array(alternatives, _ALTERNATIVES)}
+    return pa.record_batch({"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], **found})
 
 
 def _alternatives(lattice: Lattice, runs, margins, places, score: float, n_best: int) -> list[tuple]:
