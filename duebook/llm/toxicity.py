@@ -38,7 +38,10 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_insults: int = 5000) -> ToxicityModel:
-    """Learn from at most ``max_labelled`` documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or not."""
+    """Learn from at most ``max_labelled`` documents that ``labels`` (``doc_id``, ``label``) marks toxic (1) or not.
+
+    The model keeps the ``max_insults`` words and stems with the most evidence, which bounds its size.
+    """
     labelled = labelled_texts(docs, labels, max_labelled)
     insults = _learn_insults(labelled, max_insults)
     weights = fit_logistic(_matched(labelled, insults), _features(), ToxicityModel.weights)

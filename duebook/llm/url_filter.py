@@ -15,6 +15,7 @@ from duebook.workspace import materialize
 UNWANTED_WORDS = """adult porn xxx escort casino bet bets betting poker slots pills viagra
     ads adserver tracker spam phishing malware warez""".split()
 
+# No domain name has more labels, so no longer one can be listed.
 _MAX_LABELS = 127
 
 
