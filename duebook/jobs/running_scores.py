@@ -20,15 +20,15 @@ def _bigints(*names: str) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 
 
-def _pin_rules(folder: VersionedFolder, rules: Rules) -> None:
-    """Note the rules on first use and refuse others later, under which the stored counters would be wrong."""
-    label = "_".join(str(setting) for setting in astuple(rules))
+def _pin_settings(folder: VersionedFolder, *settings: object) -> None:
+    """Note the settings on first use and refuse others later, under which the stored counters would be misread."""
+    label = "_".join(map(str, settings))
     pinned = folder.committed()
     if not pinned:
         with folder.new_version(label=label):
             return
     if pinned[0].label != label:
-        raise ValueError(f"These scores were begun under other rules ({pinned[0].label}); use a new output folder")
+        raise ValueError(f"These scores were begun under other rules or partitions ({pinned[0].label}); use a new folder")
 
 
 class RunningScores:
@@ -36,18 +36,26 @@ class RunningScores:
 
     Three rules only need a delivery's counters added to the customer's. The fourth also needs to know
     whether a month was funded before, because its short payment and its balance may arrive years apart;
-    for that, each delivery's activity per customer and month is kept.
+    for that, each delivery's activity per customer and month is kept. The default partitions suit large
+    deliveries; small batches read less with single months and some ``buckets`` of customers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = AS_CODED, buckets: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Rules = AS_CODED,
+        months_per_part: int = 12,
+        buckets: int | None = None,
+    ) -> None:
         rules.require_additive()
-        _pin_rules(VersionedFolder(spark, f"{path}/rules"), rules)
+        _pin_settings(VersionedFolder(spark, f"{path}/rules"), *astuple(rules), months_per_part, buckets)
         self._rules = rules
         activity = _bigints(*(name for name in COUNTERS if name != "funded"), "funding_needed", BALANCE)
         totals = _bigints("previous_points", "sum_points")
         months = f"customer_id string, due_month date, {activity}"
         customers = f"customer_id string, {_bigints(*COUNTERS)}, {totals}"
-        self._activity = MonthlyLog(spark, f"{path}/activity", months, CUSTOMER_MONTH, "due_month")
+        self._activity = MonthlyLog(spark, f"{path}/activity", months, CUSTOMER_MONTH, "due_month", months_per_part)
         self._scores = KeyedTable(spark, f"{path}/scores", customers, ["customer_id"], buckets=buckets)
         self._changes = LogTable(spark, f"{path}/changes", f"delivery int, customer_id string, {totals}")
 

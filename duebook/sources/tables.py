@@ -90,14 +90,21 @@ class LogTable(_Table):
 class MonthlyLog(LogTable):
     """A log that is looked up by ``keys``, one of which is a ``month``.
 
-    It is partitioned by month and sorted by key, so a delivery reads back only the months it touches. After
-    ``max_changes`` appends, their many small files are compacted into a new full version.
+    It is partitioned into spans of ``months_per_part``, which may not change later, and sorted by key, so a delivery
+    reads back only the spans it touches. After ``max_changes`` appends, their small files are compacted.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], month: str, max_changes: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        month: str,
+        months_per_part: int = 1,
+        max_changes: int = 50,
     ) -> None:
-        super().__init__(spark, path, schema, keys, month_number(month))
+        super().__init__(spark, path, schema, keys, F.floor((month_number(month) - 1) / months_per_part))
         self.max_changes = max_changes
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:

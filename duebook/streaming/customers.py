@@ -19,7 +19,7 @@ class LiveScorecard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = AS_CODED, buckets: int = 16) -> None:
         super().__init__(spark, folder)
-        self._scores = RunningScores(spark, folder, rules, buckets)
+        self._scores = RunningScores(spark, folder, rules, months_per_part=1, buckets=buckets)
 
     def writer(self, installments: DataFrame, account_months: DataFrame) -> DataStreamWriter:
         statements = cleaning.dated_statements(account_months)
