@@ -28,7 +28,7 @@ def _pin_settings(folder: VersionedFolder, *settings: object) -> None:
         with folder.new_version(label=label):
             return
     if pinned[0].label != label:
-        raise ValueError(f"These scores were begun under other rules or partitions ({pinned[0].label}); use a new folder")
+        raise ValueError(f"These scores began under other rules or partitions ({pinned[0].label}); use a new folder")
 
 
 class RunningScores:
