@@ -5,8 +5,9 @@ The ratio is the importance weight of Xie et al., "Data Selection for Language M
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+import re
+import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ WINDOW_WORDS = 8
 THRESHOLD = -0.2
 
 _WORD = r"\S+"
-_WORD_OR_PUNCTUATION = r"[^\s\p{Punct}]+|\p{Punct}+"
+# Java looks up a class that lists its characters in one table, which is faster than a union of named classes.
+_WORD_OR_PUNCTUATION = f"[^{re.escape(string.whitespace + string.punctuation)}]+|[{re.escape(string.punctuation)}]+"
 # Weights are whole thousandths of a nat, so that their sum does not depend on the order of adding.
 _UNITS_PER_NAT = 1000
 _PSEUDO_COUNT = 10
@@ -70,7 +72,7 @@ def _judged(texts: DataFrame, weights: Sequence[int], threshold: float) -> DataF
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
         "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _surplus),
         "n_repeat_words": _repeated_words(words),
     }
@@ -87,12 +89,14 @@ def _judged(texts: DataFrame, weights: Sequence[int], threshold: float) -> DataF
 def _ngram_buckets(text: Column, buckets: int) -> Column:
     """The hash bucket of every token and pair of tokens. Case is kept and runs of punctuation are tokens."""
 
-    def hashed(tokens: Column) -> Column:
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        pairs = F.transform(tokens, lambda token, at: F.pmod(F.hash(token, F.get(tokens, at + 1)), buckets))
+    def bucketed(hashes: Column) -> Column:
+        singles = F.transform(hashes, lambda one: F.pmod(one, buckets))
+        seconds = F.slice(hashes, 2, F.size(hashes))
+        pairs = F.transform(seconds, lambda second, at: F.pmod(F.hash(F.get(hashes, at), second), buckets))
         return F.concat(singles, pairs)
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 0), hashed)
+    tokens = F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 0)
+    return let(F.transform(tokens, lambda token: F.hash(token)), bucketed)
 
 
 def _log_ratio(text: Column, weights: Sequence[int]) -> Column:
@@ -112,41 +116,38 @@ def _surplus(items: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Hashes find the suspects, and their words decide."""
 
-    def spelt_out(start: Column) -> Column:
+    def spelt_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**31 - 1).cast("int")
         window = F.concat_ws(" ", *(F.get(words, start + shift) for shift in range(WINDOW_WORDS)))
-        return F.struct(window.alias("value"), start.alias("start"))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS))))
 
     def counted(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda value, at: F.struct(value.alias("value"), at.alias("start")))
-        suspects = _twin_starts(placed)
-        return F.when(_surplus(hashes) > 0, let(_twin_starts(F.transform(suspects, spelt_out)), covered))
+        # Half a hash and the start make one number, and numbers sort much faster than structs.
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        suspects = _with_twins(placed, lambda number: F.shiftright(number, 32))
+        repeated = _with_twins(F.transform(suspects, spelt_out), lambda window: window["words"])
+        return F.when(_surplus(hashes) > 0, let(F.sort_array(repeated["start"]), covered))
 
     return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(_window_hashes(words), counted)), F.lit(0))
 
 
 def _window_hashes(words: Column) -> Column:
-    """A hash of each window, from those of windows half as long."""
+    """A hash of every second word of each window, which is enough to tell nearly all windows apart."""
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    shifts = range(0, WINDOW_WORDS, 2)
+    return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + shift) for shift in shifts)))
 
-    def widened(hashes: Column, step: int) -> Column:
-        count = F.size(hashes) - step
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, step + 1, count), lambda a, b: F.xxhash64(a, b))
 
-    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
-    while step := min(width, WINDOW_WORDS - width):
-        hashes, width = let(hashes, partial(widened, step=step)), width + step
-    return hashes
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their sort order, another item has too."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
 
-def _twin_starts(windows: Column) -> Column:
-    """In order, the ``start`` of each window whose ``value`` another window has too."""
+        return F.filter(ordered, has_twin)
 
-    def with_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["value"].isin(F.get(ordered, at - 1)["value"], F.get(ordered, at + 1)["value"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    return let(F.sort_array(windows), with_twins)
+    return let(F.sort_array(items), among)

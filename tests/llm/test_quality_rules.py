@@ -49,7 +49,7 @@ def test_ratio_is_the_mean_log_ratio_of_the_two_multinomials(spark):
 
     def features(text):
         tokens = text.split()
-        return [tuple(tokens[at : at + n]) for n in (1, 2) for at in range(len(tokens))]
+        return [tuple(tokens[at : at + n]) for n in (1, 2) for at in range(len(tokens) - n + 1)]
 
     target, raw = Counter(features(texts[0])), Counter(feature for text in texts for feature in features(text))
     scale = target.total() / raw.total()
