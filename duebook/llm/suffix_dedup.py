@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import MIXER, byte_buffer
-from duebook.llm.corpus import between_spans, doc_id, merged_spans, ordinal, shuffles_released
+from duebook.llm.corpus import between_spans, doc_id, merged_spans, ordinal, session_setting, shuffles_released
 from duebook.llm.suffix_sort import common_prefixes, multikey_quicksort
 from duebook.workspace import materialize
 
@@ -58,7 +58,9 @@ def remove_repeats(
     if not _LEAD <= length <= _STRETCH:
         raise ValueError(f"length must be from {_LEAD} to {_STRETCH} bytes")
     texts = docs.select(doc_id(), ordinal(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = _repeated_windows(texts.drop("doc_id"), _Context(length), bucket_suffixes, max_buckets)
+    # A batch is held in the JVM, in the worker, and once more with padding.
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
+        found = _repeated_windows(texts.drop("doc_id"), _Context(length), bucket_suffixes, max_buckets)
     joined = texts.join(merged_spans(found, "ordinal"), "ordinal", "left")
     spans = F.coalesce("spans", F.array())
     kept = F.array_join(between_spans(F.col("text"), spans), "").cast("binary")
@@ -88,7 +90,8 @@ class _Context:
         """Bytes that none of a suffix's windows covers are zeroed, so that they compress to nothing."""
         rows = sliding_window_view(padded, self.before + self.after)[anchors - self.before]
         columns = np.arange(-self.before, self.after, dtype=np.int16)
-        rows *= (columns >= -places["most"][:, None]) & (columns < (self.length - places["least"])[:, None])
+        rows *= columns >= -places["most"][:, None]
+        rows *= columns < (self.length - places["least"])[:, None]
         return rows
 
 
