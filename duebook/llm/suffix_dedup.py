@@ -5,19 +5,20 @@ hash begin. That depends on nothing outside the window, so equal windows have th
 and it is enough to sort the suffixes that begin at anchors, about one in forty. Each carries the bytes that its
 windows cover, and equality is decided on those bytes, never on a hash.
 
-1. Splitters sampled from all suffixes cut their order into buckets of equal size. Position breaks ties, so a
-   passage that is repeated everywhere is spread over as many buckets as it fills.
-2. A bucket sorts its suffixes by multikey quicksort, and then the bytes before them backwards. Two windows are
+1. Splitters sampled from all suffixes cut their order into ranges of equal size, one for each task. Position
+   breaks ties, so a passage that is repeated everywhere is spread over as many ranges as it fills.
+2. A range too large for memory is cut into buckets by its own part of the sample, without another shuffle.
+3. A bucket sorts its suffixes by multikey quicksort, and then the bytes before them backwards. Two windows are
    equal when both orders keep them together for long enough.
-3. Suffixes that begin like a splitter may have equals beyond it. The windows of these that came first in their
-   own bucket are compared across the boundaries.
+4. Suffixes that begin like a bucket's first or last may have equals beyond it. The windows of these that came
+   first in their own bucket are compared across the boundaries.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,12 @@ _SAMPLES_PER_BUCKET = 32
 # The windows of a suffix begin from ``least`` to ``most`` bytes before its anchor.
 _PLACE = np.dtype([("ordinal", "<i8"), ("anchor", "<i4"), ("least", "<i2"), ("most", "<i2")])
 _KEY = np.dtype(f"S{_LEAD + 16}")
+_BLOCKS = "bucket int, rows binary, places binary"
 _FOUND = "ordinal long, start int, end int, window binary"
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, bucket_suffixes: int = 2**17, max_buckets: int = 2**17
+    docs: DataFrame, length: int = 100, bucket_suffixes: int = 2**17, max_ranges: int = 2**13
 ) -> DataFrame:
     """Cut each byte that lies in ``length`` bytes which also begin earlier, in a lower ``doc_id`` or the same text.
 
@@ -52,15 +54,15 @@ def remove_repeats(
     no rows. Rows without an id come after all others. Rows that share an id are one document: neither is
     earlier than the other, and they lose the same spans.
 
-    A task sorts ``bucket_suffixes`` suffixes, in about 1 KB of memory each. At most ``max_buckets`` splitters
-    are broadcast; a corpus that needs more is sorted in several passes, each over a share of the anchors.
+    A task sorts ``bucket_suffixes`` suffixes at a time, in about 1 KB of memory each. At most ``max_ranges``
+    splitters of 40 bytes are broadcast. The corpus is read three times, whatever its size.
     """
     if not _LEAD <= length <= _STRETCH:
         raise ValueError(f"length must be from {_LEAD} to {_STRETCH} bytes")
     texts = docs.select(doc_id(), ordinal(), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     # A batch is held in the JVM, in the worker, and once more with padding.
     with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"):
-        found = _repeated_windows(texts.drop("doc_id"), _Context(length), bucket_suffixes, max_buckets)
+        found = _repeated_windows(texts.drop("doc_id"), _Context(length), bucket_suffixes, max_ranges)
     joined = texts.join(merged_spans(found, "ordinal"), "ordinal", "left")
     spans = F.coalesce("spans", F.array())
     kept = F.array_join(between_spans(F.col("text"), spans), "").cast("binary")
@@ -95,26 +97,30 @@ class _Context:
         return rows
 
 
-def _repeated_windows(texts: DataFrame, context: _Context, bucket_suffixes: int, max_buckets: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, context: _Context, bucket_suffixes: int, max_ranges: int) -> DataFrame:
     """``ordinal``, ``start`` and ``end`` of overlapping spans that together cover all repeated windows."""
-    spark = texts.sparkSession
     stride = max(bucket_suffixes // _SAMPLES_PER_BUCKET, 1)
-    sample = texts.mapInArrow(partial(_sample_keys, context=context, stride=stride), "key binary, lane long")
-    sample = materialize(sample, "suffix-sample")
-    passes = max(math.ceil(sample.count() / (_SAMPLES_PER_BUCKET * max_buckets)), 1)
-    results = []
-    for share in range(passes):
-        keys = sample.where(F.col("lane") % passes == share).orderBy(F.xxhash64("key"))
-        keys = keys.limit(_SAMPLES_PER_BUCKET * max_buckets).toArrow()["key"].combine_chunks()
-        chosen = np.sort(byte_buffer(keys)[0].view(_KEY))[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
-        shared = {"context": context, "splitters": spark.sparkContext.broadcast(chosen.copy())}
-        packed = texts.mapInArrow(
-            partial(_pack_buckets, share=share, passes=passes, **shared), "bucket int, rows binary, places binary"
-        )
-        found = packed.repartitionById(len(chosen) + 1, "bucket").mapInArrow(partial(_sort_bucket, **shared), _FOUND)
-        with shuffles_released(spark):
-            results.append(materialize(found, "suffix-repeats"))
-    return _across_boundaries(reduce(DataFrame.union, results))
+    sample = texts.mapInArrow(partial(_sample_keys, context=context, stride=stride), "key binary")
+    blocks = _in_buckets(texts, materialize(sample, "suffix-sample"), context, max_ranges)
+    with shuffles_released(texts.sparkSession):
+        found = materialize(blocks.mapInArrow(partial(_sort_buckets, context=context), _FOUND), "suffix-repeats")
+    return _across_boundaries(found)
+
+
+def _in_buckets(texts: DataFrame, sample: DataFrame, context: _Context, max_ranges: int) -> DataFrame:
+    """Blocks of all suffixes. Each partition holds one range, with the blocks of a bucket next to each other."""
+    wanted = _SAMPLES_PER_BUCKET * max_ranges
+    buckets_per_range = max(math.ceil(sample.count() / wanted), 1)
+    drawn = sample.where(F.xxhash64("key") % buckets_per_range == 0).orderBy(F.xxhash64("key")).limit(wanted)
+    chosen = _splitters(byte_buffer(drawn.toArrow()["key"].combine_chunks())[0])
+    ranges, splitters = len(chosen) + 1, texts.sparkSession.sparkContext.broadcast(chosen)
+    blocks = texts.mapInArrow(partial(_pack_ranges, context=context, splitters=splitters), _BLOCKS)
+    if buckets_per_range == 1:
+        return blocks.repartitionById(ranges, "bucket")
+    keys = sample.mapInArrow(partial(_place_keys, splitters=splitters), "bucket int, key binary")
+    keys_first = blocks.unionByName(keys, allowMissingColumns=True).repartitionById(ranges, "bucket")
+    keys_first = keys_first.sortWithinPartitions(F.col("key").isNull())
+    return keys_first.mapInArrow(partial(_split_range, context=context), _BLOCKS).sortWithinPartitions("bucket")
 
 
 def _across_boundaries(found: DataFrame) -> DataFrame:
@@ -164,12 +170,13 @@ def _within_documents(anchors, first_windows, last_windows, offsets, ordinals, l
     return anchors[has_windows], places[has_windows]
 
 
-def _sort_keys(padded: np.ndarray, anchors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's leading bytes followed by its position, and a hash of the leading bytes that picks its pass."""
-    leads = sliding_window_view(padded, _LEAD)[anchors]
-    tie_breaks = np.column_stack([places["ordinal"], places["anchor"]]).astype(">i8").view(np.uint8)
-    lanes = (leads.view(np.uint64).sum(axis=1) * MIXER >> 32).astype(np.int64)
-    return np.hstack([leads, tie_breaks]), lanes
+def _sort_keys(leads: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each suffix's leading bytes followed by its position."""
+    return np.hstack([leads, np.column_stack([places["ordinal"], places["anchor"]]).astype(">i8").view(np.uint8)])
+
+
+def _splitters(sampled_keys: np.ndarray) -> np.ndarray:
+    return np.sort(sampled_keys.view(_KEY))[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET].copy()
 
 
 def _binary_rows(rows: np.ndarray) -> pa.Array:
@@ -181,56 +188,79 @@ def _sample_keys(batches: Iterable[pa.RecordBatch], context: _Context, stride: i
     for padded, anchors, places in _suffixes(batches, context):
         lots = (places["ordinal"].astype(np.uint64) * MIXER + places["anchor"].astype(np.uint64)) * MIXER
         drawn = (lots >> 32) % stride == 0
-        keys, lanes = _sort_keys(padded, anchors[drawn], places[drawn])
-        yield pa.record_batch({"key": _binary_rows(keys), "lane": lanes})
+        keys = _sort_keys(sliding_window_view(padded, _LEAD)[anchors[drawn]], places[drawn])
+        yield pa.record_batch({"key": _binary_rows(keys)})
 
 
-def _pack_buckets(
-    batches: Iterable[pa.RecordBatch], context: _Context, splitters: Broadcast, share: int, passes: int
-) -> Iterator[pa.RecordBatch]:
-    """One compressed row for each bucket and group of suffixes, which shuffles far less than a row per suffix."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    for padded, anchors, places in _suffixes(batches, context):
-        keys, lanes = _sort_keys(padded, anchors, places)
-        buckets = np.searchsorted(splitters.value, keys.view(_KEY).ravel())
-        order = np.argsort(buckets, kind="stable")
-        order = order[lanes[order] % passes == share]
-        buckets, places = buckets[order], places[order]
-        rows = context.rows(padded, anchors[order], places)
-        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-        parts = [slice(*ends) for ends in pairwise([*firsts.tolist(), len(order)])]
-        yield pa.record_batch(
-            {
-                "bucket": pa.array(buckets[firsts], pa.int32()),
-                "rows": pa.array([compress(rows[part]) for part in parts], pa.binary()),
-                "places": pa.array([compress(places[part].tobytes()) for part in parts], pa.binary()),
-            }
-        )
-
-
-def _sort_bucket(
+def _place_keys(batches: Iterable[pa.RecordBatch], splitters: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets = np.searchsorted(splitters.value, byte_buffer(batch["key"])[0].view(_KEY))
+        yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "key": batch["key"]})
+
+
+def _pack_ranges(
     batches: Iterable[pa.RecordBatch], context: _Context, splitters: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Sort one bucket and pass on the suffixes that begin like a neighbour or like one of its two splitters."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    unpacked, bucket = {"rows": bytearray(), "places": bytearray()}, None
-    for batch in batches:
-        bucket = batch["bucket"][0].as_py()
-        for name, buffer in unpacked.items():
-            for blob in batch[name].to_pylist():
-                buffer += decompress(blob)
-    if bucket is None:
-        return
-    places = np.frombuffer(unpacked.pop("places"), _PLACE)
-    rows = np.frombuffer(unpacked.pop("rows"), np.uint8).reshape(len(places), -1)
-    order = multikey_quicksort(rows[:, context.before :])
-    suffixes = rows[order, context.before :]
-    ahead = common_prefixes(suffixes)
-    bounds = splitters.value[max(bucket - 1, 0) : bucket + 1].astype(f"S{_LEAD}")
-    at_boundary = np.isin(suffixes[:, :_LEAD].copy().view(bounds.dtype).ravel(), bounds)
-    kept = at_boundary | (ahead >= _LEAD) | (np.roll(ahead, -1) >= _LEAD)
-    rows, places = rows[order[kept]], places[order[kept]]
-    yield from _compare_windows(rows, places, ahead[kept], at_boundary[kept], context)
+    for padded, anchors, places in _suffixes(batches, context):
+        yield _packed(context.rows(padded, anchors, places), places, splitters.value, context)
+
+
+def _split_range(batches: Iterable[pa.RecordBatch], context: _Context) -> Iterator[pa.RecordBatch]:
+    """Repack the blocks of one range by the sampled keys that come before them."""
+    splitters = np.empty(0, _KEY)
+    for are_keys, records in groupby(_records(batches), lambda record: record["key"] is not None):
+        if are_keys:
+            splitters = _splitters(np.frombuffer(b"".join(record["key"] for record in records), np.uint8))
+        else:
+            for rows, places in _unpacked(records, _PACKED_SUFFIXES):
+                yield _packed(rows, places, splitters, context)
+
+
+def _packed(rows: np.ndarray, places: np.ndarray, splitters: np.ndarray, context: _Context) -> pa.RecordBatch:
+    """One compressed block for each bucket that the suffixes fall into, which is far less than a row per suffix."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    keys = _sort_keys(rows[:, context.before : context.before + _LEAD], places)
+    buckets = np.searchsorted(splitters, keys.view(_KEY).ravel())
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+    parts = [order[start:end] for start, end in pairwise([*firsts.tolist(), len(order)])]
+    return pa.record_batch(
+        {
+            "bucket": pa.array(buckets[order[firsts]], pa.int32()),
+            "rows": pa.array([compress(rows.take(part, axis=0)) for part in parts], pa.binary()),
+            "places": pa.array([compress(places.take(part).tobytes()) for part in parts], pa.binary()),
+        }
+    )
+
+
+def _unpacked(blocks: Iterable[dict], group_suffixes: float = math.inf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and places that the blocks hold, in groups of about ``group_suffixes``."""
+    decompress, blocks = zstandard.ZstdDecompressor().decompress, iter(blocks)
+    while True:
+        rows, places = bytearray(), bytearray()
+        while len(places) < group_suffixes * _PLACE.itemsize and (block := next(blocks, None)):
+            rows += decompress(block["rows"])
+            places += decompress(block["places"])
+        if not places:
+            return
+        yield np.frombuffer(rows, np.uint8).reshape(len(places) // _PLACE.itemsize, -1), np.frombuffer(places, _PLACE)
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
+
+
+def _sort_buckets(batches: Iterable[pa.RecordBatch], context: _Context) -> Iterator[pa.RecordBatch]:
+    """Sort one bucket after another, and compare the suffixes that begin like a neighbour or lie at either end."""
+    for _, blocks in groupby(_records(batches), lambda block: block["bucket"]):
+        [(rows, places)] = _unpacked(blocks)
+        order = multikey_quicksort(rows[:, context.before :])
+        ahead = common_prefixes(rows[order, context.before :])
+        leads = np.cumsum(ahead < _LEAD)
+        at_boundary = (leads == leads[0]) | (leads == leads[-1])
+        kept = at_boundary | (ahead >= _LEAD) | (np.roll(ahead, -1) >= _LEAD)
+        rows, places = rows[order[kept]], places[order[kept]]
+        yield from _compare_windows(rows, places, ahead[kept], at_boundary[kept], context)
 
 
 def _compare_windows(rows, places, ahead, at_boundary, context: _Context) -> Iterator[pa.RecordBatch]:

@@ -59,12 +59,27 @@ def test_odd_periodic_and_long_texts(spark):
     assert_exact(spark, [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000, "\0" * 300, "ab " * 900, long, long[50_000:90_000] + "x"])
 
 
-@pytest.mark.parametrize("length, max_buckets", [(100, 1000), (24, 1000), (45, 8)])
-def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, length, max_buckets):
+@pytest.mark.parametrize("length, max_ranges", [(100, 1000), (24, 1000), (45, 8), (100, 1)])
+def test_a_passage_that_fills_many_buckets_is_compared_across_them(spark, length, max_ranges):
     rng, passage = random.Random(3), prose(3, 14)
     edges = ["".join(rng.choices("ab", k=12)) * 3 for _ in range(25)]
     texts = [rng.choice(edges) + passage + rng.choice(edges) for _ in range(200)]
-    assert_exact(spark, texts, length, bucket_suffixes=2048 if length == 24 else 96, max_buckets=max_buckets)
+    assert_exact(spark, texts, length, bucket_suffixes=2048 if length == 24 else 96, max_ranges=max_ranges)
+
+
+def test_a_corpus_with_many_buckets_to_a_range_is_still_read_three_times(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    texts = [f"{prose(at, 100)} {prose(1000 + at % 7, 40)}" for at in range(150)]
+    docs = documents(spark, texts).coalesce(2)
+    found = by_id(remove_repeats(docs.mapInArrow(counted, docs.schema), bucket_suffixes=64, max_ranges=3))
+    assert [(found[at].spans, found[at].kept) for at in sorted(found)] == list(brute_force(texts))
+    assert rows_read.value == 3 * len(texts)
 
 
 def test_rows_without_an_id_come_last_and_repeated_rows_do_not_cut_each_other(spark):
