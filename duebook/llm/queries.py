@@ -100,7 +100,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by the crawl policy or else by a list of the domains with unwanted names."""
     pages = read_table(spark, folder, "pages")
-    return url_filter.judge(pages, url_filter.flagged_domains(pages), URL_RULES)
+    return url_filter.judge(pages, url_filter.flagged_domains(pages), url_filter.rule_table(spark, URL_RULES))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

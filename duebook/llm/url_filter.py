@@ -1,13 +1,17 @@
-"""Allowing or blocking web pages by URL, in Spark expressions alone: hand-written rules first, then a blocklist."""
+"""Allowing or blocking web pages by URL, in Spark expressions alone: rules first, then a blocklist.
+
+Every rule and list entry is a key, such as ``block example.org/es/`` or ``list casino.net``. A page spells out all
+keys that would apply to it, and a Bloom filter cascade over the keys of all pages tells which of them exist.
+"""
 
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.bloom_cascade import build_cascade, is_listed
-from duebook.llm.corpus import let
+from duebook.llm.corpus import constant_array, let
 from duebook.operators.relational import lookup_join, matching, with_columns_once
 from duebook.workspace import materialize
 
@@ -17,36 +21,39 @@ UNWANTED_WORDS = """adult porn xxx escort casino bet bets betting poker slots pi
 
 # No domain name has more labels, so no longer one can be listed.
 _MAX_LABELS = 127
+_VERDICTS = ("allow", "block")
+_LIST = "list"
 
 
-def judge(
-    pages: DataFrame, blocklist: DataFrame, rules: Mapping[str, str], max_cascade_keys: int = 1_000_000
-) -> DataFrame:
+def judge(pages: DataFrame, blocklist: DataFrame, rules: DataFrame, max_cascade_keys: int = 1_000_000) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule``, ``verdict`` and the blocklist entry ``listed_as``.
 
-    ``rules`` maps a host and path prefix, such as ``example.org/es/``, to ``allow`` or ``block``. A rule covers
-    subdomains too, and the longest that fits decides. Other pages are blocked if ``blocklist`` has, in its column
-    ``key``, their lower-case domain, a parent domain, or their domain and exact path; ``listed_as`` is the longest.
+    ``rules`` has a host and path prefix, such as ``example.org/es/``, in ``rule``, and ``allow`` or ``block`` in
+    ``verdict``. A rule covers subdomains too. The longest that fits decides, and of equally long ones a blocking
+    one. Other pages are blocked if ``blocklist`` has, in its column ``key``, their lower-case domain, a parent
+    domain, or their domain and exact path; ``listed_as`` is the longest.
 
-    The list becomes a Bloom filter cascade over the keys of ``pages``, so pages are judged exactly, with no join
-    or shuffle. A list of more than ``max_cascade_keys`` would make too large a plan and is joined instead, with
-    the same result. A URL that is null or lacks ``://`` has an empty host and path and is allowed. Rows are
-    judged whatever their ids; null and repeated list entries are ignored, and an empty list blocks nothing.
+    Pages are judged exactly, with no join or shuffle. More than ``max_cascade_keys`` rules and entries would make
+    too large a plan and are joined instead, with the same result. A URL that is null or lacks ``://`` has an empty
+    host and path and is allowed. Rows are judged whatever their ids. Null, empty and repeated rules and entries
+    are ignored, as are other verdicts, and without any every page is allowed.
     """
-    located = _located(pages)
-    keyed = located.select("host", "path", F.explode(_keys()).alias("key"))
-    listed = materialize(blocklist.select("key").where(F.col("key") != "").distinct(), "blocklist")
-    if listed.count() <= max_cascade_keys:
-        cascade = build_cascade(listed, keyed.select("key"))
-        located = located.withColumn("listed_as", F.get(F.filter(_keys(), lambda key: is_listed(key, cascade)), 0))
-    else:
-        hits = matching(keyed, listed, ["key"]).groupBy("host", "path")
-        located = lookup_join(located, hits.agg(F.max_by("key", F.length("key")).alias("listed_as")), ["host", "path"])
-    verdicts = F.map_from_arrays(*(F.lit(list(part)).cast("array<string>") for part in (rules, rules.values())))
+    rules = rules.where(F.col("verdict").isin(*_VERDICTS) & (F.col("rule") != ""))
+    entries = blocklist.where(F.col("key") != "").select(_key(F.lit(_LIST), F.col("key")))
+    listed = rules.select(_key(F.col("verdict"), F.col("rule")).alias("key")).union(entries)
+    keys = F.concat(_rule_keys(rules), _list_keys())
+    found = _with_hits(_located(pages), keys, materialize(listed.distinct(), "url-keys"), max_cascade_keys)
+    found = found.withColumns({"decisive": _longest_hit(*_VERDICTS), "listed_as": _longest_hit(_LIST)["rule"]})
     by_list = F.when(F.col("listed_as").isNull(), "allow").otherwise("block")
-    verdict = F.coalesce(F.try_element_at(verdicts, "rule"), by_list)
-    ruled = located.withColumn("rule", _longest_rule(rules))
-    return ruled.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "listed_as")
+    verdict = F.coalesce("decisive.kind", by_list).alias("verdict")
+    return found.select("page_id", "host", "path", "decisive.rule", verdict, "listed_as")
+
+
+def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
+    """Hand-written rules, each mapped to its verdict, as the table that ``judge`` takes."""
+    rules = [{"rule": rule, "verdict": verdict} for rule, verdict in verdicts.items()]
+    rows = constant_array(rules, "struct<rule: string, verdict: string>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows))
 
 
 def flagged_domains(pages: DataFrame, words: Sequence[str] = tuple(UNWANTED_WORDS)) -> DataFrame:
@@ -67,21 +74,56 @@ def _domain() -> Column:
     return F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", "")
 
 
+def _last_labels(domain: Column, labels: Column) -> Column:
+    return F.call_function("substring_index", domain, F.lit("."), -labels)
+
+
 def _with_parents(domain: Column) -> Column:
     depth = F.least(F.size(F.split(domain, r"\.")), F.lit(_MAX_LABELS))
-    from_the_right = F.sequence(-depth, F.lit(-1))
-    return F.transform(from_the_right, lambda labels: F.call_function("substring_index", domain, F.lit("."), labels))
+    return F.transform(F.sequence(F.lit(1), depth), lambda labels: _last_labels(domain, labels))
+
+
+def _key(kind: Column, *parts: Column) -> Column:
+    return F.concat(kind, F.lit(" "), *parts)
+
 
+def _list_keys() -> Column:
+    """All that a list entry could say to name a page."""
+    names = let(_domain(), lambda domain: F.array_append(_with_parents(domain), F.concat(domain, "path")))
+    return F.transform(names, lambda name: _key(F.lit(_LIST), name))
+
+
+def _rule_keys(rules: DataFrame) -> Column:
+    """A page's host and path cut to each shape that rules have: a verdict, so many labels and so long a path.
+
+    The number of shapes is bounded by the longest host and path among the rules, however many rules there are.
+    """
+    host = F.substring_index("rule", "/", 1)
+    labels, chars = F.size(F.split(host, r"\.")), F.length("rule") - F.length(host)
+    shapes = sorted(rules.select("verdict", labels.alias("labels"), chars.alias("chars")).distinct().collect())
+
+    def cut_to(shape: Column) -> Column:
+        return _key(shape["verdict"], _last_labels(F.col("host"), shape["labels"]), F.left("path", shape["chars"]))
+
+    shape_type = "struct<verdict: string, labels: int, chars: int>"
+    return F.transform(constant_array([shape.asDict() for shape in shapes], shape_type), cut_to)
+
+
+def _with_hits(located: DataFrame, keys: Column, listed: DataFrame, max_cascade_keys: int) -> DataFrame:
+    """Add ``hits``, those of a page's ``keys`` that are listed."""
+    universe = located.select("host", "path", F.explode(keys).alias("key"))
+    if listed.count() <= max_cascade_keys:
+        cascade = build_cascade(listed, universe.select("key"))
+        return with_columns_once(located, hits=F.filter(keys, lambda key: is_listed(key, cascade)))
+    hits = matching(universe, listed, ["key"]).groupBy("host", "path").agg(F.collect_set("key").alias("hits"))
+    return lookup_join(located, hits, ["host", "path"])
 
-def _keys() -> Column:
-    """All that a list entry could say to name a page, longest first."""
-    return let(_domain(), lambda domain: F.array_prepend(_with_parents(domain), F.concat(domain, "path")))
 
+def _longest_hit(*kinds: str) -> Column:
+    """The ``kind`` and ``rule`` of the longest hit of these kinds, or null."""
 
-def _longest_rule(rules: Mapping[str, str]) -> Column:
-    def fitting(rule: str) -> Column:
-        host, slash, path = rule.partition("/")
-        on_host = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-        return F.when(on_host & F.col("path").startswith(slash + path), rule)
+    def parsed(key: Column) -> Column:
+        kind, rule = (F.get(F.split(key, " ", 2), at) for at in (0, 1))
+        return F.struct(F.length(rule).alias("chars"), kind.alias("kind"), rule.alias("rule"))
 
-    return F.coalesce(*map(fitting, sorted(rules, key=lambda rule: (-len(rule), rule))), F.lit(None).cast("string"))
+    return F.array_max(F.filter(F.transform("hits", parsed), lambda hit: hit["kind"].isin(*kinds)))

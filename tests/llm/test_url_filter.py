@@ -1,3 +1,4 @@
+import random
 import re
 
 import duckdb
@@ -11,6 +12,7 @@ from duebook.llm.queries_sql import URL_VERDICTS
 from tests.llm.texts import table
 
 PAGES = {"page_id": pa.int64(), "url": pa.string()}
+RULES = {"rule": pa.string(), "verdict": pa.string()}
 
 # Made-up addresses, with their host, path, rule, verdict and list entry.
 EXPECTED = {
@@ -46,13 +48,40 @@ def test_rules_come_before_the_list(spark, max_cascade_keys):
     keys = ["casino.net", "casino.net", "spam.com", "nocasino.net/bad", "unseen.io", "", None]
     blocklist = table(spark, {"key": pa.string()}, [(key,) for key in keys])
     pages = table(spark, PAGES, list(enumerate(EXPECTED)))
-    found = url_filter.judge(pages, blocklist, queries.URL_RULES, max_cascade_keys)
+    found = url_filter.judge(pages, blocklist, url_filter.rule_table(spark, queries.URL_RULES), max_cascade_keys)
     assert [row[1:] for row in sorted(found.collect())] == list(EXPECTED.values())
 
 
+@pytest.mark.parametrize("max_cascade_keys", [1000, 0])
+def test_many_overlapping_rules_match_brute_force(spark, max_cascade_keys):
+    rng = random.Random(1)
+
+    def address(labels: int, chars: int) -> tuple[str, str]:
+        path = "/" + "".join(rng.choices("x/é ", k=chars))
+        return ".".join(rng.choices(["a", "b", "ab", "ba", "c"], k=labels)), path[:chars]
+
+    def decided(host: str, path: str) -> tuple:
+        fitting = [(on + under, verdict) for (on, under), verdict in rules if fits(host, path, on, under)]
+        return max(fitting, key=lambda fit: (len(fit[0]), fit[1], fit[0]), default=(None, "allow"))
+
+    def fits(host: str, path: str, on: str, under: str) -> bool:
+        return f".{host}".endswith(f".{on}") and path.startswith(under)
+
+    rules = [(address(rng.randint(2, 3), rng.randint(0, 5)), rng.choice(["allow", "block"])) for _ in range(400)]
+    addresses = [address(rng.randint(1, 4), rng.randint(0, 7)) for _ in range(2000)]
+    ignored = [(None, "block"), ("", "block"), ("a", None), ("b", "list")]
+    found = url_filter.judge(
+        table(spark, PAGES, [(at, f"http://{host}{path}") for at, (host, path) in enumerate(addresses)]),
+        table(spark, {"key": pa.string()}, []),
+        table(spark, RULES, [("".join(rule), verdict) for rule, verdict in rules] + ignored),
+        max_cascade_keys,
+    )
+    assert [(row.rule, row.verdict) for row in sorted(found.collect())] == [decided(*page) for page in addresses]
+
+
 def test_no_rules_and_an_empty_list_allow_every_row(spark):
     pages = table(spark, PAGES, [(None, "http://casino.net/")] * 2)
-    found = url_filter.judge(pages, table(spark, {"key": pa.string()}, []), {})
+    found = url_filter.judge(pages, table(spark, {"key": pa.string()}, []), url_filter.rule_table(spark, {}))
     assert found.collect() == [(None, "casino.net", "/", None, "allow", None)] * 2
 
 
