@@ -78,7 +78,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         partial(_aligned, matching=matching),
         f"{ROW_KEY}, item_id long, score long, similarity double, start long, end long",
     )
-    best = F.max_by(F.struct("score", "similarity", "start", "end"), F.struct("score", "similarity", -F.col("start")))
+    merit = F.struct("score", "similarity", -F.col("start"), -F.col("end"))
+    best = F.max_by(F.struct("score", "similarity", "start", "end"), merit)
     return aligned.groupBy("key", "item_id").agg(best.alias("best")).select("key", "item_id", "best.*")
 
 
@@ -169,7 +170,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch], screen: Broadcast) -> Iterat
 def _seeded_passages(
     batches: Iterable[pa.RecordBatch], screen: Broadcast, n: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """The text within ``reach`` words of a seed. Seeds whose surroundings overlap share one passage."""
+    """The text within ``reach`` words of a seed. Seeds that lie close together share one passage."""
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         ngrams = ngram_hashes(words.hashes(), n).view(np.int64)
@@ -178,8 +179,7 @@ def _seeded_passages(
         if not hits.size:
             continue
         texts = words.texts_of(hits)
-        apart = (np.diff(texts) > 0) | (np.diff(hits) > 2 * reach)
-        cuts = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(hits)]])
+        cuts = _passage_cuts(hits, words.first_words[texts + 1], 2 * reach)
         texts = texts[cuts[:-1]]
         starts = words.starts[np.maximum(hits[cuts[:-1]] - reach, words.first_words[texts])]
         ends = words.ends[np.minimum(hits[cuts[1:] - 1] + reach, words.first_words[texts + 1] - 1)]
@@ -193,6 +193,19 @@ def _seeded_passages(
         )
 
 
+def _passage_cuts(hits: np.ndarray, text_ends: np.ndarray, span: int) -> np.ndarray:
+    """Cut ordered hits into groups that lie in one text and within ``span`` words of their first.
+
+    A passage is aligned with every item that seeds it. Without the bound, a text that quotes a whole benchmark
+    would be one passage, and would cost the square of the benchmark's size.
+    """
+    following = np.searchsorted(hits, np.minimum(hits + span + 1, text_ends))
+    cuts = [0]
+    while cuts[-1] < len(hits):
+        cuts.append(following[cuts[-1]])
+    return np.array(cuts)
+
+
 def _aligned(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words, leaks = Words.of(chunk["text"]), []

@@ -62,6 +62,16 @@ def test_an_edited_leak_in_a_third_of_all_texts_is_still_found(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(text for at, text in enumerate(texts) if at % 3)
 
 
+def test_a_text_that_quotes_a_whole_benchmark_is_aligned_in_short_passages(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("duebook.workspace.shared_folder", lambda spark: str(tmp_path))
+    items = [" ".join(re.findall(r"\w+", prose(at, 20))) for at in range(500)]
+    text = "\n".join(items)
+    [found] = decontamination.judge(documents(spark, [text]), benchmark(spark, list(enumerate(items)))).collect()
+    assert [(leak.item_id, text[leak.start : leak.end]) for leak in found.leaks] == list(enumerate(items))
+    [stored] = tmp_path.glob("seeded-passages-*")
+    assert max(len(passage.split()) for passage in pq.read_table(stored)["text"].to_pylist()) < 250
+
+
 def test_an_item_of_common_words_keeps_its_rarest_seeds(spark):
     item = "to be or not to be"
     matching = decontamination.Matching(rarity_bits=1000)
