@@ -1,6 +1,7 @@
 """Toxicity scores from the clauses that the abuse grammar matches, with insults and calibration learned from labels."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,9 @@ _MIN_WORD_PRECISION, _MIN_STEM_PRECISION = 0.75, 0.9
 _FORGIVEN_USES = 4
 _CLAUSE_ENDS = ".!?;\n"
 _CLAUSE_END = re.compile(f"[{_CLAUSE_ENDS}]")
-_QUOTE_MARK = re.compile('["“”„«»]')
+_QUOTE_MARKS = '"“”„«»'
+# A quotation may hold several clauses, but must close on its own line: a stray mark excuses nothing.
+_QUOTATION = re.compile(f"[{_QUOTE_MARKS}][^{_QUOTE_MARKS}\n]*[{_QUOTE_MARKS}]")
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "weight": pa.float64()}))
 
 
@@ -140,6 +143,7 @@ def _classes(vocabulary: list[str], lexicon: dict) -> np.ndarray:
 def _weighed_clauses(words: Words, kinds: np.ndarray, table: list) -> Iterator[tuple[int, int, int, float]]:
     """Text index, span and weight of the matched clauses. Only one with an insult or a threat can weigh anything."""
     triggers, end = np.flatnonzero((kinds == INSULT) | (kinds == THREAT)), 0
+    quotes = [at for quotation in _QUOTATION.finditer(words.text) for at in (quotation.start(), quotation.end() - 1)]
     for row, place in zip(words.texts_of(triggers).tolist(), words.starts[triggers].tolist()):
         if place < end:
             continue
@@ -147,6 +151,7 @@ def _weighed_clauses(words: Words, kinds: np.ndarray, table: list) -> Iterator[t
         end = _CLAUSE_END.search(words.text, place).start()
         inside = slice(*np.searchsorted(words.starts, [start, end]))
         symbols = list(zip(words.starts[inside].tolist(), kinds[inside].tolist()))
-        symbols += [(mark.start(), QUOTE) for mark in _QUOTE_MARK.finditer(words.text, start, end)]
+        first_opening = bisect_left(quotes, start) // 2 * 2
+        symbols += [(at, QUOTE) for at in quotes[first_opening : bisect_left(quotes, end)]]
         if weight := clause_weight(table, (kind for _, kind in sorted(symbols))):
             yield row, start, end, weight

@@ -26,6 +26,9 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
         "The witness said you are an idiot.": [0.5],
         'The word "idiot" is rude, you moron.': [2.25],
         "It is not late. Idiot!": [1],
+        '"Go away. You idiot!" was on the wall.': [0.5],
+        '"Go away." So go, you idiot!': [2],
+        'It takes a 5" nail, you idiot.': [2],
         "I will kill you.": [3],
         "I would never hurt you.": [0.3],
         "Kill the old process. You can restart it.": [],
@@ -88,6 +91,8 @@ def test_held_out_accuracy(spark, large_book, query, label, threshold):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= threshold)
     truth = [row for row in pq.read_table(f"{large_book}/labels.parquet").to_pylist() if found[row["doc_id"]].held_out]
+    caught = [found[row["doc_id"]].predicted for row in truth if row[label]]
+    assert sum(caught) >= 0.9 * len(caught)
     # Some junk is labelled toxic although no abusive word is left in its text, so no score could find it.
     truth = [row for row in truth if label == "quality" or row["quality"] or not row["toxic"]]
     for wanted in (0, 1):
