@@ -8,7 +8,7 @@ Each stands alone, and they chain through ``DataFrame.transform``::
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.domain import BALANCE, DUE, PAID, SPEND
+from duebook.domain import BALANCE, DUE, PAID, RATES, SPEND, TIERS
 from duebook.functions.dates import month_start, parse_day_first, parse_month
 from duebook.operators.relational import latest, matching, with_columns_once
 
@@ -67,3 +67,13 @@ def dated_statements(delivered: DataFrame) -> DataFrame:
 def current_statements(statements: DataFrame) -> DataFrame:
     """The newest statement of each customer and month, whole, nulls included."""
     return latest(statements, ["customer_id", "month"], "statement_id")
+
+
+def current_tiers(statements: DataFrame) -> DataFrame:
+    """Like ``current_statements``, with null for a stated tier that is not one of ``TIERS``.
+
+    The tiers pass through the aggregate as numbers, which lets Spark hash the rows instead of sorting them.
+    """
+    tiers = F.lit(list(TIERS))
+    coded = statements.withColumns({rate: F.array_position(tiers, F.col(rate)).cast("int") for rate in RATES})
+    return current_statements(coded).withColumns({rate: F.get(tiers, F.col(rate) - 1) for rate in RATES})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import accounts, sketches
+from duebook.operators import accounts, cleaning, sketches
 from duebook.sources.book import Book
 
 
@@ -13,12 +13,12 @@ def amount_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often customers move between spend tiers, and between balance tiers, month on month."""
-    return accounts.tier_transitions(Book(spark, data_dir).current_statements())
+    return accounts.tier_transitions(cleaning.current_tiers(Book(spark, data_dir).statements()))
 
 
 def tier_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of tiers over the next five years, if the observed moves go on."""
-    return accounts.tier_mix_projection(Book(spark, data_dir).current_statements(), horizon=60)
+    return accounts.tier_mix_projection(cleaning.current_tiers(Book(spark, data_dir).statements()), horizon=60)
 
 
 def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def test_the_scorecard_scans_each_input_once_and_parses_each_date_once(spark, sa
     assert not re.search("Join|Python|SortAggregate|first_name|loan_id", text)
 
 
+@pytest.mark.parametrize("name", ["tier_transitions", "tier_mix_projection"])
+def test_the_newest_tiers_are_found_without_sorting(spark, sample_book, name):
+    assert "SortAggregate" not in plan(QUERIES[name](spark, sample_book))
+
+
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_book):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan(QUERIES["audit_sample"](spark, sample_book)))
 
