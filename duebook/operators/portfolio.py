@@ -15,28 +15,31 @@ from duebook.operators.scoring import CUSTOMER_MONTH, payment_counters
 def rollup(installments: DataFrame) -> DataFrame:
     """Collections by category and by due month, year or all time, with exact distinct customers.
 
-    Each customer's subtotals are formed within one task and then simply counted. Grouping sets with a
-    distinct count would shuffle every customer month once per level.
+    A customer counts towards a period only in their first month within it, which their previous month reveals.
+    Customers then add up like the amounts, so the subtotals hold one entry per result row, not one per customer
+    and level. Grouping sets with a distinct count would shuffle every customer month once per level.
     """
     amounts = ("total_due", "total_paid", "missed", "late", "short_paid")
+    overall = Window.partitionBy("customer_id").orderBy("due_month")
+    in_category = Window.partitionBy("customer_id", "category").orderBy("due_month")
     cells = (
         installments.groupBy("customer_id", reporting_category().alias("category"), "due_month")
         .agg(*payment_counters(), F.count_if(is_short()).alias("short_paid"))
-        .repartition("customer_id")
+        .withColumn("previous_overall", F.lag("due_month").over(overall))
+        .withColumn("previous_in_category", F.lag("due_month").over(in_category))
     )
+    scopes = [(F.col("category"), F.col("previous_in_category")), ("All", F.col("previous_overall"))]
     periods = [(F.col("due_month"), None), (None, F.trunc("due_month", "year")), (None, None)]
     levels = rows_of(
-        {"category": category, "due_month": month, "due_year": year}
-        for category in (F.col("category"), "All")
+        {"category": category, "due_month": month, "due_year": year, "previous": previous}
+        for category, previous in scopes
         for month, year in periods
     )
-    level = ("category", "due_month", "due_year")
+    first_in_period = F.col("previous").isNull() | (F.col("previous") < F.coalesce("due_month", "due_year"))
     totals = (
-        cells.select("customer_id", levels, "installment_count", *amounts)
-        .groupBy("customer_id", *level)
-        .agg(*sums("installment_count", *amounts))
-        .groupBy(*level)
-        .agg(*sums("installment_count", *amounts), F.count("*").alias("customers"))
+        cells.select(levels, "installment_count", *amounts)
+        .groupBy("category", "due_month", "due_year")
+        .agg(*sums("installment_count", *amounts), F.count_if(first_in_period).alias("customers"))
     )
     period = F.coalesce(F.date_format("due_month", "yyyy-MM"), F.date_format("due_year", "yyyy"), F.lit("All"))
     return totals.select(

@@ -24,6 +24,13 @@ def plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def group_counts(step) -> list[int]:
+    """How many groups each aggregate formed, at or below a step of a plan that has run."""
+    own = [step.metrics().apply("numOutputRows").value()] if step.nodeName().endswith("Aggregate") else []
+    below = step.children()
+    return own + [count for index in range(below.size()) for count in group_counts(below.apply(index))]
+
+
 def test_the_scorecard_scans_each_input_once_and_parses_each_date_once(spark, sample_book, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     text = plan(QUERIES["scorecard"](spark, sample_book))
@@ -36,6 +43,14 @@ def test_the_newest_tiers_are_found_without_sorting(spark, sample_book, name):
     assert "SortAggregate" not in plan(QUERIES[name](spark, sample_book))
 
 
+def test_the_rollup_holds_no_group_per_customer_and_subtotal(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    installments = [installment(f"C{number}", month) for number in range(200) for month in (1, 2)]
+    totals = QUERIES["portfolio_rollup"](spark, write_book(tmp_path, installments=installments))
+    assert [row["customers"] for row in totals.collect()] == [200] * 8
+    assert max(group_counts(totals._jdf.queryExecution().executedPlan())) == len(installments)
+
+
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_book):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan(QUERIES["audit_sample"](spark, sample_book)))
 

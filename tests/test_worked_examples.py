@@ -19,6 +19,42 @@ def loan(customer: str, *payments: int, year: int = 2021) -> list[dict]:
     return [installment(customer, month, paid, year=year) for month, paid in enumerate(payments, 1)]
 
 
+def test_the_rollup_counts_a_customer_once_in_each_period_and_category(run):
+    installments = [
+        installment("C1", 1),
+        installment("C1", 1, loan_id="second-car"),
+        installment("C1", 3),
+        installment("C1", 3, loan_id="studies", loan_category="Student"),
+        installment("C1", 1, year=2022, loan_id="studies", loan_category="Student"),
+        installment("C1", 3, year=2022),
+        installment("C2", 3),
+        installment("C3", 3, year=2022, loan_category=None),
+    ]
+    assert [row[:4] for row in run("portfolio_rollup", installments=installments)] == [
+        ("All", "2021", 5, 2),
+        ("All", "2021-01", 2, 1),
+        ("All", "2021-03", 3, 2),
+        ("All", "2022", 3, 2),
+        ("All", "2022-01", 1, 1),
+        ("All", "2022-03", 2, 2),
+        ("All", "All", 8, 3),
+        ("Auto", "2021", 4, 2),
+        ("Auto", "2021-01", 2, 1),
+        ("Auto", "2021-03", 2, 2),
+        ("Auto", "2022", 1, 1),
+        ("Auto", "2022-03", 1, 1),
+        ("Auto", "All", 5, 2),
+        ("Other", "2022", 1, 1),
+        ("Other", "2022-03", 1, 1),
+        ("Other", "All", 1, 1),
+        ("Student", "2021", 1, 1),
+        ("Student", "2021-03", 1, 1),
+        ("Student", "2022", 1, 1),
+        ("Student", "2022-01", 1, 1),
+        ("Student", "All", 2, 1),
+    ]
+
+
 def test_payments_settle_the_oldest_debt_first(run):
     assert run("installment_settlement", installments=loan("C1", 130, -20, 120, 0)) == [
         ("loan-C1", date(2021, 1, 22), date(2021, 1, 10), 0, 0),
