@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.domain import CATEGORIES, DUE, PAID, TIER_BANDS
+from duebook.domain import CATEGORIES, DUE, OTHER_CATEGORY, PAID, TIER_BANDS
 
 
 def is_missed() -> Column:
@@ -35,7 +35,7 @@ def one_of(column: str, symbols: Sequence[str], otherwise: str | None = None) ->
 
 def reporting_category() -> Column:
     """The loan category, with unknown and missing ones gathered under ``Other``."""
-    return one_of("loan_category", CATEGORIES, "Other")
+    return one_of("loan_category", CATEGORIES, OTHER_CATEGORY)
 
 
 def amount_tier(amount: str, bands: Mapping[str, tuple[int, int]] = TIER_BANDS) -> Column:

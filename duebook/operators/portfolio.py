@@ -5,50 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.domain import BALANCE, PAID, RATES, SPEND, TIERS
-from duebook.functions.arrays import rows_of
+from duebook.domain import BALANCE, PAID, RATES, REPORTING_CATEGORIES, SPEND, TIERS
 from duebook.functions.loans import is_missed, is_short, one_of, payment_delay, reporting_category
 from duebook.operators.relational import sums
 from duebook.operators.scoring import CUSTOMER_MONTH, payment_counters
 
 
+def _with_previous_months(cells: DataFrame) -> DataFrame:
+    """Add the month of the customer's previous cell, overall and in the same category, both from one sort."""
+    earlier = Window.partitionBy("customer_id").orderBy("due_month").rowsBetween(Window.unboundedPreceding, -1)
+    members = (F.col("category") == category for category in REPORTING_CATEGORIES)
+    by_category = (F.when(member, F.max(F.when(member, F.col("due_month"))).over(earlier)) for member in members)
+    return cells.withColumns(
+        {"previous_overall": F.max("due_month").over(earlier), "previous_in_category": F.coalesce(*by_category)}
+    )
+
+
 def rollup(installments: DataFrame) -> DataFrame:
     """Collections by category and by due month, year or all time, with exact distinct customers.
 
     A customer counts towards a period only in their first month within it, which their previous month reveals.
-    Customers then add up like the amounts, so the subtotals hold one entry per result row, not one per customer
-    and level. Grouping sets with a distinct count would shuffle every customer month once per level.
+    Customers then add up like the amounts, so the subtotals are formed from one row per category and month.
+    Grouping sets with a distinct count would shuffle every customer month once per level.
     """
     amounts = ("total_due", "total_paid", "missed", "late", "short_paid")
-    overall = Window.partitionBy("customer_id").orderBy("due_month")
-    in_category = Window.partitionBy("customer_id", "category").orderBy("due_month")
-    cells = (
-        installments.groupBy("customer_id", reporting_category().alias("category"), "due_month")
-        .agg(*payment_counters(), F.count_if(is_short()).alias("short_paid"))
-        .withColumn("previous_overall", F.lag("due_month").over(overall))
-        .withColumn("previous_in_category", F.lag("due_month").over(in_category))
+    cells = installments.groupBy("customer_id", reporting_category().alias("category"), "due_month").agg(
+        *payment_counters(), F.count_if(is_short()).alias("short_paid")
     )
-    scopes = [(F.col("category"), F.col("previous_in_category")), ("All", F.col("previous_overall"))]
-    periods = [(F.col("due_month"), None), (None, F.trunc("due_month", "year")), (None, None)]
-    levels = rows_of(
-        {"category": category, "due_month": month, "due_year": year, "previous": previous}
+    scopes = [(F.col("category"), F.col("previous_in_category")), (F.lit("All"), F.col("previous_overall"))]
+    periods = [
+        (F.date_format("due_month", "yyyy-MM"), F.col("due_month")),
+        (F.date_format("due_month", "yyyy"), F.trunc("due_month", "year")),
+        (F.lit("All"), F.lit(None)),
+    ]
+    levels = (
+        F.struct(
+            category.alias("category"),
+            period.alias("due_period"),
+            F.count_if(previous.isNull() | (previous < start)).alias("customers"),
+        )
         for category, previous in scopes
-        for month, year in periods
+        for period, start in periods
     )
-    first_in_period = F.col("previous").isNull() | (F.col("previous") < F.coalesce("due_month", "due_year"))
-    totals = (
-        cells.select(levels, "installment_count", *amounts)
-        .groupBy("category", "due_month", "due_year")
-        .agg(*sums("installment_count", *amounts), F.count_if(first_in_period).alias("customers"))
+    months = (
+        _with_previous_months(cells)
+        .groupBy("category", "due_month")
+        .agg(F.array(*levels).alias("levels"), *sums("installment_count", *amounts))
     )
-    period = F.coalesce(F.date_format("due_month", "yyyy-MM"), F.date_format("due_year", "yyyy"), F.lit("All"))
-    return totals.select(
-        "category",
-        period.alias("due_period"),
-        "installment_count",
-        "customers",
-        *amounts,
-        F.try_divide("total_paid", "total_due").alias("collection_rate"),
+    return (
+        months.select(F.inline("levels"), "installment_count", *amounts)
+        .groupBy("category", "due_period")
+        .agg(*sums("installment_count", "customers", *amounts))
+        .withColumn("collection_rate", F.try_divide("total_paid", "total_due"))
     )
 
 

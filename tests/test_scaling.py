@@ -24,11 +24,16 @@ def plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def output_counts(step, kind: str) -> list[int]:
+    """How many rows each step of one kind gave, at or below a step of a plan that has run."""
+    own = [step.metrics().apply("numOutputRows").value()] if step.nodeName().endswith(kind) else []
+    below = step.children()
+    return own + [count for index in range(below.size()) for count in output_counts(below.apply(index), kind)]
+
+
 def group_counts(step) -> list[int]:
     """How many groups each aggregate formed, at or below a step of a plan that has run."""
-    own = [step.metrics().apply("numOutputRows").value()] if step.nodeName().endswith("Aggregate") else []
-    below = step.children()
-    return own + [count for index in range(below.size()) for count in group_counts(below.apply(index))]
+    return output_counts(step, "Aggregate")
 
 
 def test_the_scorecard_scans_each_input_once_and_parses_each_date_once(spark, sample_book, configure):
@@ -51,6 +56,15 @@ def test_the_rollup_holds_no_group_per_customer_and_subtotal(spark, tmp_path, co
     assert max(group_counts(totals._jdf.queryExecution().executedPlan())) == len(installments)
 
 
+def test_the_rollup_neither_copies_customer_months_nor_sorts_them_twice(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    installments = [installment(f"C{number}", month) for number in range(200) for month in (1, 2)]
+    totals = QUERIES["portfolio_rollup"](spark, write_book(tmp_path, installments=installments))
+    assert sorted(row["installment_count"] for row in totals.collect()) == [200] * 4 + [400] * 4
+    assert max(output_counts(totals._jdf.queryExecution().executedPlan(), "Generate")) == len(installments)
+    assert plan(totals).count("Sort [customer_id") == 1
+
+
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_book):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan(QUERIES["audit_sample"](spark, sample_book)))
 
