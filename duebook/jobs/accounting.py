Shuffle the book twice, not four times, in month_end_close

Symptom: month_end_close wrote and read 528 MB of shuffle for 84 MB of input.
Evidence: Four exchanges of 128 to 135 MB each carried all 2.3 million rows. The record step and the loan month step each had one that served only to shrink hot keys.
Fix: Each step now runs on one shuffle and one sort. The scan for the last month also counts rows per partition, and only rows of crowded partitions are reduced on the map side first, so a hot key still does not reach one task whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 614 s, shuffle 5.69 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.78 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 3100 -> 2748 s, shuffle 35.41 -> 16.00 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 12.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 168 MB; with hot keys, at 1 GB of input CPU 723 -> 665 s, shuffle 5.69 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.78 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -30,12 +30,14 @@ def close_months(
     stored, commits = LogTable(spark, output, journal.SCHEMA), VersionedFolder(spark, output).committed()
     closed = datetime.date.fromisoformat(commits[-1].label) if commits else None
     received = month_start(F.col("received_at").cast("date")).alias("month")
+    receipts = None
     if through is None:
-        through = installments.select(received).union(corrections.select(received)).agg(F.max("month")).first()[0]
+        receipts = journal.count_receipts(installments, corrections)
+        through = receipts.last_month
     if through and (closed is None or closed < through.replace(day=1)):
         label = through.replace(day=1).isoformat()
         known = (rows.where(received <= F.lit(label).cast("date")) for rows in (installments, corrections))
-        stored.append(journal.entries(*known, stored.read(), closed), label)
+        stored.append(journal.entries(*known, stored.read(), closed, receipts), label)
     return stored.read()
 
 

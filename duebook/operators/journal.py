@@ -2,39 +2,74 @@
 
 Any number of months is closed in one pass. A record's changes become *holdings*: spans of closes during which it
 stands for a loan's due month. Both steps aggregate on months, so no record or loan month, however often it is
-delivered, grows beyond the size of the calendar.
+delivered, grows beyond the size of the calendar. Each step shuffles the book once.
 """
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.domain import DUE, PAID
 from duebook.functions.arithmetic import zero_if_null
-from duebook.functions.dates import month_start
+from duebook.functions.dates import month_start, parse_month
+from duebook.operators import skew
 from duebook.operators.cleaning import PAYMENT_COLUMNS, complete_installments
 from duebook.operators.corrections import is_known_change
 from duebook.operators.relational import with_columns_once
 
 SCHEMA = "close_month date, loan_id string, due_month date, entry string, due_change bigint, paid_change bigint"
+_RECORD = ("record_id",)
 _LOAN_MONTH = ("loan_id", "due_month")
 
 
+@dataclass(frozen=True)
+class Receipts:
+    """The last month in which a row was received, and the partitions that hot records and hot loan months crowd."""
+
+    last_month: datetime.date | None
+    crowded_by_record: list[int]
+    crowded_by_loan_month: list[int]
+
+
+def count_receipts(installments: DataFrame, corrections: DataFrame) -> Receipts:
+    """What a close needs to know in advance, from one scan that collects two counts per shuffle partition."""
+    spark = installments.sparkSession
+    received = month_start(F.col("received_at").cast("date")).alias("month")
+    columns = ("record_id", "loan_id", parse_month("due_date").alias("due_month"), received)
+    partitions = F.array(skew.partition_of(spark, _RECORD), skew.partition_of(spark, _LOAN_MONTH))
+    counts = (
+        installments.select(*columns)
+        .union(corrections.select(*columns))
+        .select("month", F.posexplode(partitions).alias("step", "partition"))
+        .groupBy("step", "partition")
+        .agg(F.count("*").alias("size"), F.max("month").alias("month"))
+        .collect()
+    )
+    sizes = ({row.partition: row.size for row in counts if row.step == step} for step in range(2))
+    last_month = max((row.month for row in counts if row.month), default=None)
+    return Receipts(last_month, *(skew.crowded_partitions(spark, step_sizes) for step_sizes in sizes))
+
+
 def entries(
-    installments: DataFrame, corrections: DataFrame, posted: DataFrame, closed: datetime.date | None
+    installments: DataFrame,
+    corrections: DataFrame,
+    posted: DataFrame,
+    closed: datetime.date | None,
+    receipts: Receipts | None = None,
 ) -> DataFrame:
     """The entries of every close after the month ``closed``, up to which the journal ``posted`` is final.
 
     The first open month starts from the journal's own balances, so a row that turns up with a receipt time in a
-    closed month is posted there instead of being lost.
+    closed month is posted there instead of being lost. The ``receipts`` are counted here unless the caller has
+    them already; they shape the plan, never the entries.
     """
     first_open = F.add_months(F.lit(closed and closed.isoformat()).cast("date"), 1)
-    holdings = _holdings(installments, corrections, first_open)
+    holdings = _holdings(installments, corrections, first_open, receipts or count_receipts(installments, corrections))
     if closed:
         holdings = holdings.unionByName(_balances(posted, first_open))
-    span = F.struct("record_id", DUE, PAID, "since", "until")
-    spans = holdings.groupBy(*_LOAN_MONTH).agg(F.collect_list(span).alias("spans"))
+    spans = _spans_per_loan_month(holdings)
     closes = spans.withColumn("close_month", F.explode(F.array_compact(F.array_union("spans.since", "spans.until"))))
     close = F.col("close_month")
     sides = with_columns_once(closes, old=_held_at(F.add_months(close, -1)), new=_held_at(close))
@@ -50,7 +85,7 @@ def entries(
     )
 
 
-def _holdings(installments: DataFrame, corrections: DataFrame, first_open: Column) -> DataFrame:
+def _holdings(installments: DataFrame, corrections: DataFrame, first_open: Column, receipts: Receipts) -> DataFrame:
     """For each loan month and span of closes from ``since`` up to ``until``, the newest record held just so long."""
     values = F.struct("loan_id", *PAYMENT_COLUMNS)
     since = F.greatest(month_start(F.col("received_at").cast("date")), first_open).alias("since")
@@ -64,12 +99,34 @@ def _holdings(installments: DataFrame, corrections: DataFrame, first_open: Colum
     changed = states(
         corrections.where(is_known_change()), F.col("correction_id"), F.when(F.col("change_type") == "upsert", values)
     )
-    monthly = delivered.union(changed).groupBy("record_id", "since").agg(F.max("state").alias("state"))
+    monthly = skew.reduce_within(delivered.union(changed), _RECORD, _state_per_month, receipts.crowded_by_record)
     history = Window.partitionBy("record_id").orderBy("since")
     in_force = monthly.withColumns({"state": F.max("state").over(history), "until": F.lead("since").over(history)})
     records = complete_installments(in_force.select("record_id", "since", "until", "state.record.*"))
-    newest = (F.max_by(name, "record_id").alias(name) for name in ("record_id", DUE, PAID))
-    return records.groupBy(*_LOAN_MONTH, "since", "until").agg(*newest)
+    spans = records.select(*_LOAN_MONTH, "since", "until", "record_id", DUE, PAID)
+    return skew.reduce_within(spans, _LOAN_MONTH, _newest_per_span, receipts.crowded_by_loan_month)
+
+
+def _state_per_month(states: DataFrame) -> DataFrame:
+    return states.groupBy("record_id", "since").agg(F.max("state").alias("state"))
+
+
+def _newest_per_span(spans: DataFrame) -> DataFrame:
+    keys = (*_LOAN_MONTH, "since", "until")
+    newest = F.max_by(F.struct("record_id", DUE, PAID), "record_id")
+    return spans.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+
+
+def _spans_per_loan_month(holdings: DataFrame) -> DataFrame:
+    """One row per loan month, with its holdings as ``spans``.
+
+    A window can use the order that the holdings already have, where a grouped list would sort them twice more.
+    """
+    in_order = Window.partitionBy(*_LOAN_MONTH).orderBy("since", "until")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = F.collect_list(F.struct("record_id", DUE, PAID, "since", "until")).over(whole)
+    listed = holdings.select(*_LOAN_MONTH, spans.alias("spans"), F.row_number().over(in_order).alias("place"))
+    return listed.where(F.col("place") == 1).drop("place")
 
 
 def _balances(posted: DataFrame, first_open: Column) -> DataFrame:

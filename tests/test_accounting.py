@@ -39,6 +39,32 @@ def test_the_journal_follows_restatements_deletes_and_backdated_rows(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_the_journal_of_null_keys_and_ids_repeated_with_other_values(spark, tmp_path, copies):
+    first = installment("A", paid=40)
+    odd = [
+        *[first] * copies,
+        first | {"payment_amount_in_usd": 60},
+        first | {"payment_amount_in_usd": 50, "received_at": datetime(2021, 2, 1)},
+        first | {"loan_id": "loan-B", "received_at": datetime(2021, 3, 1)},
+        *[installment(paid=10, loan_id=None) for _ in range(copies)],
+        installment(paid=30, loan_id=None, received_at=datetime(2021, 2, 1)),
+        installment("no id", record_id=None),
+        installment("no receipt", received_at=None),
+        installment("no date", due_date=None),
+    ]
+    folder = write_book(tmp_path / "book", installments=odd + [installment(f"C{n}", month=6) for n in range(200)])
+    journal = rows(close(spark, folder, tmp_path / "out").where("month(due_month) = 1"))
+    assert [(closed.month, loan, *rest) for closed, loan, _, *rest in journal] == [
+        (1, None, "added", 100, 10),
+        (1, "loan-A", "added", 100, 60),
+        (1, "loan-no id", "added", 0, 0),
+        (2, None, "restated", 0, 20),
+        (3, "loan-A", "removed", -100, -60),
+        (3, "loan-B", "added", 100, 40),
+    ]
+
+
 def test_closing_in_steps_with_a_stop_posts_each_month_once(spark, awkward_book, tmp_path):
     close(spark, awkward_book, tmp_path, date(2022, 12, 31))
     with stopped_at_commit(1):

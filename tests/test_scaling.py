@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from duebook import workspace
 from duebook.jobs import exports, maintenance
 from duebook.layouts import LOANS
-from duebook.operators import components, scoring
+from duebook.operators import components, journal, scoring
 from duebook.operators.relational import lookup_join
-from duebook.plans import feeds_sql, updates_sql
+from duebook.plans import accounting_sql, feeds_sql, updates_sql
 from duebook.plans.catalog import QUERIES
 from duebook.sources.book import Book
 from tests.books import installment, statement, write_book
@@ -36,6 +36,13 @@ def group_counts(step) -> list[int]:
     return output_counts(step, "Aggregate")
 
 
+def shuffled(step, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """The rows, or another metric, of each shuffle at or below a step of a plan that has run; the last comes first."""
+    own = [step.metrics().apply(metric).value()] if step.nodeName() == "Exchange" else []
+    below = step.children()
+    return own + [count for index in range(below.size()) for count in shuffled(below.apply(index), metric)]
+
+
 def test_the_scorecard_scans_each_input_once_and_parses_each_date_once(spark, sample_book, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     text = plan(QUERIES["scorecard"](spark, sample_book))
@@ -65,6 +72,24 @@ def test_the_rollup_neither_copies_customer_months_nor_sorts_them_twice(spark, t
     assert plan(totals).count("Sort [customer_id") == 1
 
 
+@pytest.mark.parametrize("hot", ["nothing", "copies", "corrections", "restatements"])
+def test_a_close_shuffles_the_book_twice_and_shrinks_a_hot_key_first(spark, tmp_path, configure, hot):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    usual = [installment(f"C{number}", month) for number in range(200) for month in (1, 2)]
+    repeats = {"copies": usual[:1] * 2000, "restatements": [installment("C0", paid=paid) for paid in range(2000)]}
+    upserts = [usual[0] | {"correction_id": number, "change_type": "upsert"} for number in range(2000)]
+    tables = {
+        "installments": usual + repeats.get(hot, []),
+        "installment_corrections": upserts if hot == "corrections" else [],
+    }
+    folder = write_book(tmp_path, **tables)
+    entries = journal.entries(*map(Book(spark, folder).table, tables), spark.createDataFrame([], journal.SCHEMA), None)
+    assert_matches_sql(entries, accounting_sql.MONTH_END_CLOSE, folder)
+    records, loan_months = len({row["record_id"] for row in tables["installments"]}), len(usual)
+    extra = sum(shuffled(entries._jdf.queryExecution().executedPlan())) - records - loan_months
+    assert 0 <= extra < loan_months / 2
+
+
 def test_the_audit_sample_is_cut_before_its_shuffle(spark, sample_book):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan(QUERIES["audit_sample"](spark, sample_book)))
 
