Read only the start of each file to find its CSV header

Symptom: load_csv_by_header read every delivered line twice.
Evidence: A first text scan passed all 1,778,794 lines through an Arrow function and a sort to keep 59 header lines; a second scan then parsed the same lines.
Fix: Tasks open each file and stop at its first non-blank line. Folders with compressed files, or in a store that Arrow cannot open, are still scanned for their headers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.69 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4070 -> 3856 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.64 -> 16.15 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 940 -> 900 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.69 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from duebook.functions.text import WHITE_SPACE, is_blank
+from duebook.sources.files import first_lines
 from duebook.workspace import materialize
 
 # Only Spark's CSV sink writes a header per file. Setting all its special characters to the line feed, which no
@@ -68,6 +69,26 @@ def data_lines(reader: DataFrameReader | DataStreamReader, path: str, header: bo
     return lines.select(file_name("file_path").alias("file_name"), "raw_line")
 
 
+def _headers(lines: DataFrame, path: str, from_header: dict[str, Column]) -> DataFrame:
+    """Each file's ``header``, stored. It opens a split that starts at or before the byte ``header_split``.
+
+    Headers are taken from the start of each file. Only if some file is left unread are the ``lines`` scanned for them.
+    """
+    files = Observation()
+    # Stored as one small file per task, the headers would look too large to broadcast.
+    starts = first_lines(lines.sparkSession, path).hint("rebalance")
+    starts = starts.observe(files, F.count_if("unread").alias("unread"))
+    # A line that starts right on the border between two splits is read with the earlier one.
+    split = F.greatest(F.col("offset") - 1, F.lit(0)).alias("header_split")
+    headers = starts.where(F.col("line").isNotNull()).select("file_path", split, F.col("line").alias("header"))
+    stored = materialize(headers.withColumns(from_header), "headers")
+    if not files.get["unread"]:
+        return stored
+    first = F.min(F.struct(F.col("file_block_start").alias("header_split"), F.col("raw_line").alias("header")))
+    headers = lines.where("opens_split").groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
+    return materialize(headers.withColumns(from_header), "headers")
+
+
 def lines_under_headers(spark: SparkSession, path: str, **from_header: Column) -> DataFrame:
     """``file_name``, ``raw_line`` and ``is_header`` of non-blank lines, of which a file's first is its header.
 
@@ -75,10 +96,8 @@ def lines_under_headers(spark: SparkSession, path: str, **from_header: Column) -
     broadcast to its lines if Spark finds them small.
     """
     lines = _with_split_openers(_read_lines(spark.read, path).where(~is_blank("raw_line")))
-    first = F.min(F.struct(F.col("file_block_start").alias("header_split"), F.col("raw_line").alias("header")))
-    headers = lines.where("opens_split").groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
-    joined = lines.join(materialize(headers.withColumns(from_header), "headers"), "file_path")
-    is_header = F.col("opens_split") & (F.col("file_block_start") == F.col("header_split"))
+    joined = lines.join(_headers(lines, path, from_header), "file_path")
+    is_header = F.col("opens_split") & (F.col("file_block_start") <= F.col("header_split"))
     name = file_name("file_path").alias("file_name")
     return joined.select(name, "raw_line", is_header.alias("is_header"), *from_header)
 

@@ -1,9 +1,14 @@
 """The jobs that read and write text files. Every line here, damaged or not, is made up for the test."""
 
+import bz2
+import codecs
+import gzip
+import uuid
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.jobs import exports, feed_audit, loads, reports
 from duebook.layouts import LOANS, SPENDING
@@ -168,6 +173,70 @@ def test_columns_are_found_by_header_name(spark, output, tmp_path):
     assert [reason for (reason,) in rows(load.quarantined, "reason")] == reasons
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the scans of an action's jobs gave."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_loading_by_header_reads_each_line_once(spark, output, tmp_path):
+    folder = write_file(tmp_path / "in" / "loans.csv", [LOANS.header, *[LOAN_LINES[1]] * 1000])
+    assert 1000 < rows_read(spark, lambda: loads.load_csv_by_header(spark, folder, output)) < 1010
+
+
+def test_headers_found_by_many_tasks_reach_the_lines_without_a_shuffle(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": "12k"})
+    for number in range(24):
+        folder = write_file(tmp_path / f"{number}.csv", [LOANS.header, *[LOAN_LINES[1]] * 100])
+    lines = text.lines_under_headers(spark, folder, above=F.col("header"))
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def marked_lines(spark, folder) -> list[tuple]:
+    """File name, line, whether it is the header, and the header of each line, byte for byte."""
+    lines = text.lines_under_headers(spark, str(folder), above=F.col("header").cast("binary"))
+    return rows(lines.withColumn("raw_line", F.col("raw_line").cast("binary")))
+
+
+def test_the_header_is_found_wherever_the_splits_fall(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8", "spark.sql.files.maxPartitionNum": "8"})
+    header = b" id,\xff\r"
+    starts = [b"\n" * count for count in (0, 1, 7, 8, 9, 16, 17)] + [codecs.BOM_UTF8, codecs.BOM_UTF8 + b" \v\f\r\n"]
+    files = {f"{number} 100%+é.csv": start + header + b"\n1\n\n1\n" + header for number, start in enumerate(starts)}
+    others = {"empty": b"", "blank": b" \n\t\n", "mark": codecs.BOM_UTF8, "control": b"\n\x1c"}
+    for name, content in (files | others).items():
+        (tmp_path / name).write_bytes(content)
+    each = [(header, True), (b"1", False), (b"1", False), (header, False)]
+    expected = [(name, *line, header) for name in files for line in each] + [("control", b"\x1c", True, b"\x1c")]
+    assert marked_lines(spark, tmp_path) == sorted(expected)
+
+
+@pytest.mark.parametrize("name, codec", [("b.gz", gzip), ("b.GZIP", gzip), ("b.bz2", bz2)])
+def test_the_header_of_a_compressed_file_is_found(spark, tmp_path, name, codec):
+    (tmp_path / "a").write_bytes(b"id\n")
+    (tmp_path / name).write_bytes(codec.compress(b"\nmonth\n1\n"))
+    expected = [("a", b"id", True, b"id"), (name, b"1", False, b"month"), (name, b"month", True, b"month")]
+    assert marked_lines(spark, tmp_path) == expected
+
+
+def test_the_header_is_found_in_a_store_that_only_spark_reads(spark, configure, tmp_path):
+    configure({"fs.viewfs.mounttable.feeds.link./in": tmp_path.as_uri()})
+    (tmp_path / "a").write_bytes(b"id\n1\n")
+    assert marked_lines(spark, "viewfs://feeds/in") == [("a", b"1", False, b"id"), ("a", b"id", True, b"id")]
+
+
+def test_a_folder_without_files_has_no_lines(spark, tmp_path):
+    assert marked_lines(spark, tmp_path) == []
+
+
 def test_reject_report_places_each_line(spark, loans, spend, output):
     report = feed_audit.reject_report(spark, loans, spend, output)
     assert rows(report.rejected_lines, "feed", "line_no", "reason") == [
