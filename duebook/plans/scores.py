@@ -40,7 +40,9 @@ def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard without the points that copies, superseded records and unregistered ids bring."""
     book = Book(spark, data_dir)
     installments = (
-        book.table("installments").transform(cleaning.complete_installments).transform(cleaning.current_installments)
+        book.table("installments")
+        .transform(cleaning.complete_installments)
+        .transform(cleaning.current_installments, only=["customer_id", *cleaning.PAYMENT_COLUMNS])
     )
     statements = (
         book.table("account_months").transform(cleaning.dated_statements).transform(cleaning.current_statements)

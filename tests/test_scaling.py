@@ -50,6 +50,12 @@ def test_the_scorecard_scans_each_input_once_and_parses_each_date_once(spark, sa
     assert not re.search("Join|Python|SortAggregate|first_name|loan_id", text)
 
 
+def test_the_cleaned_scorecard_shuffles_each_record_id_once(spark, sample_book):
+    text = plan(QUERIES["cleaned_scorecard"](spark, sample_book))
+    feeding = re.search(r"Exchange hashpartitioning\(loan_id.*\n(.*)", text)[1]
+    assert feeding.count("record_id") == 1
+
+
 @pytest.mark.parametrize("name", ["tier_transitions", "tier_mix_projection"])
 def test_the_newest_tiers_are_found_without_sorting(spark, sample_book, name):
     assert "SortAggregate" not in plan(QUERIES[name](spark, sample_book))
