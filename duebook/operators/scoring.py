@@ -55,20 +55,24 @@ def month_activity(
     rules: Rules = AS_CODED,
     extra: Sequence[Column] = (),
     scenario: Sequence[str] = (),
+    statements_are_current: bool = False,
 ) -> DataFrame:
     """Payment counters, the least funding needed and the highest balance, per customer and month.
 
     Months with only a statement are included. Stacking both inputs under one aggregate does the work of
     a join without its sorts. ``extra`` are further aggregates over the installments' columns, which are
     null in the stacked statement rows. ``scenario`` names further grouping columns that both inputs have.
+
+    If the ``statements_are_current``, they are one per customer and month and already partitioned by these keys.
+    Stacking would shuffle them again, so they are joined instead, which leaves out months with only a statement.
     """
-    stacked = installments.unionByName(known_balances(statements, *scenario), allowMissingColumns=True)
-    return stacked.groupBy(*CUSTOMER_MONTH, *scenario).agg(
-        *payment_counters(rules),
-        F.min(rules.funding_needed()).alias("funding_needed"),
-        F.max(BALANCE).alias(BALANCE),
-        *extra,
-    )
+    keys, balances = [*CUSTOMER_MONTH, *scenario], known_balances(statements, *scenario)
+    payments = [*payment_counters(rules), F.min(rules.funding_needed()).alias("funding_needed")]
+    if statements_are_current:
+        # Statements grow with the book, so they are never broadcast or made the build side of a hash join.
+        return installments.groupBy(*keys).agg(*payments, *extra).join(balances.hint("merge"), keys, "left")
+    stacked = installments.unionByName(balances, allowMissingColumns=True)
+    return stacked.groupBy(*keys).agg(*payments, F.max(BALANCE).alias(BALANCE), *extra)
 
 
 def month_facts(
@@ -77,20 +81,27 @@ def month_facts(
     rules: Rules = AS_CODED,
     extra: Sequence[Column] = (),
     scenario: Sequence[str] = (),
+    statements_are_current: bool = False,
 ) -> DataFrame:
     """``COUNTERS`` and the highest balance for each customer and ``due_month`` with installments."""
-    months = month_activity(installments, statements, rules, extra, scenario).where(F.col("installment_count") > 0)
+    activity = month_activity(installments, statements, rules, extra, scenario, statements_are_current)
+    months = activity.where(F.col("installment_count") > 0)
     return months.withColumn("funded", is_funded(F.col("funding_needed"), F.col(BALANCE)))
 
 
-def customer_counters(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
+def customer_counters(
+    installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED, statements_are_current: bool = False
+) -> DataFrame:
     """``COUNTERS`` over each customer's whole history, with whatever the custom rules measure."""
     rules.require_free_names([*installments.columns, *COUNTERS, "funding_needed", BALANCE])
     earned = {rule.name: rule.earned() for rule in rules.row_rules}
     measures = [value.alias(name) for rule in rules.history_rules for name, value in rule.measures.items()]
     judged, by_month = installments.withColumns(earned), rules.count_shortfalls_by == "month"
     if by_month or measures:
-        months = month_facts(judged, statements, rules, sums(*earned))
+        if statements_are_current and not measures:
+            # Only a short payment has to meet its month's balance, so a customer's other payments share one row.
+            judged = judged.withColumn("due_month", F.when(is_short(), F.col("due_month")))
+        months = month_facts(judged, statements, rules, sums(*earned), statements_are_current=statements_are_current)
         counters = months.groupBy("customer_id").agg(*sums(*COUNTERS, *earned), *measures)
     else:
         counters = judged.groupBy("customer_id").agg(*payment_counters(rules), *sums(*earned))
@@ -148,9 +159,16 @@ def points_from_counters(counters: DataFrame, keys: Sequence[str], rules: Rules
     return counters.select(*keys, *measures, *per_rule, row_total(points.values()).alias("sum_points"))
 
 
-def scorecard(installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED) -> DataFrame:
-    """Points per rule and in total for every customer with installments, all loans taken together."""
-    return points_from_counters(customer_counters(installments, statements, rules), ["customer_id"], rules)
+def scorecard(
+    installments: DataFrame, statements: DataFrame, rules: Rules = AS_CODED, statements_are_current: bool = False
+) -> DataFrame:
+    """Points per rule and in total for every customer with installments, all loans taken together.
+
+    Set ``statements_are_current`` only if they come from ``cleaning.current_statements``. That saves shuffling them
+    a second time; a null customer id then finds no balance.
+    """
+    counters = customer_counters(installments, statements, rules, statements_are_current)
+    return points_from_counters(counters, ["customer_id"], rules)
 
 
 def scorecard_of_activity(activity: DataFrame, rules: Rules = AS_CODED) -> DataFrame:

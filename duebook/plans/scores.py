@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.domain import BALANCE
 from duebook.functions.arithmetic import row_total
 from duebook.operators import cleaning, corrections, identity, report, score_analysis, scoring, single_rules
 from duebook.operators.extra_rules import chronic_shortfall, late_and_well_short
@@ -45,10 +46,13 @@ def cleaned_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(cleaning.current_installments, only=["customer_id", *cleaning.PAYMENT_COLUMNS])
     )
     statements = (
-        book.table("account_months").transform(cleaning.dated_statements).transform(cleaning.current_statements)
+        book.table("account_months")
+        .transform(cleaning.dated_statements)
+        .transform(cleaning.current_statements, only=[BALANCE])
     )
+    scores = scoring.scorecard(installments, statements, statements_are_current=True)
     # The register keeps or drops whole customers, so it is cheapest to apply when each is a single row.
-    return scoring.scorecard(installments, statements).transform(cleaning.registered_only, book.table("borrowers"))
+    return scores.transform(cleaning.registered_only, book.table("borrowers"))
 
 
 def repaired_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """The cleaning steps and the scorecard that chains them. All rows, damaged or not, are made up for the test."""
 
+import pytest
+
 from duebook.domain import BALANCE
-from duebook.operators import cleaning
+from duebook.operators import cleaning, scoring
+from duebook.operators.extra_rules import chronic_shortfall
+from duebook.operators.rules import AS_CODED, DOCUMENTED
 from duebook.plans import scores
 from duebook.sources.book import Book
 from tests.books import installment, statement, write_book
@@ -16,6 +20,14 @@ def test_naming_the_columns_picks_the_same_records(spark, awkward_book):
     assert rows(statements) == rows(book.current_statements(), "customer_id", "month", BALANCE)
 
 
+@pytest.mark.parametrize("history_rule", [False, True])
+def test_current_statements_score_the_same_joined_as_stacked(spark, awkward_book, history_rule):
+    rules = AS_CODED.plus(chronic_shortfall("chronic", months=2, points=2)) if history_rule else DOCUMENTED
+    book = Book(spark, awkward_book)
+    inputs = book.current_installments(), book.current_statements(), rules
+    assert rows(scoring.scorecard(*inputs, statements_are_current=True)) == rows(scoring.scorecard(*inputs))
+
+
 def test_the_cleaned_scorecard_of_null_keys_copies_and_restatements(spark, tmp_path):
     short = [installment(customer, month, paid=0) for customer in ("A", "B", "gone", None) for month in (1, 2, 3)]
     installments = [

@@ -56,6 +56,23 @@ def test_the_cleaned_scorecard_shuffles_each_record_id_once(spark, sample_book):
     assert feeding.count("record_id") == 1
 
 
+def test_the_cleaned_scorecard_shuffles_only_short_months_a_second_time(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    months = [(f"C{number}", month) for number in range(50) for month in range(1, 13)]
+    usual = [installment(name, month, paid=5 if month == 1 else 100) for name, month in months]
+    many_loans = [installment("C0", paid=5, loan_id=str(number)) for number in range(600)]
+    tables = {
+        "installments": usual + many_loans,
+        "account_months": [statement(name, month) for name, month in months],
+        "borrowers": [{"customer_id": f"C{number}"} for number in range(50)],
+    }
+    scores = QUERIES["cleaned_scorecard"](spark, write_book(tmp_path, **tables))
+    assert len(scores.collect()) == 50
+    again = sum(shuffled(scores._jdf.queryExecution().executedPlan())) - sum(map(len, tables.values()))
+    assert again < len(months)
+    assert "SortMergeJoin" in plan(scores)
+
+
 @pytest.mark.parametrize("name", ["tier_transitions", "tier_mix_projection"])
 def test_the_newest_tiers_are_found_without_sorting(spark, sample_book, name):
     assert "SortAggregate" not in plan(QUERIES[name](spark, sample_book))
